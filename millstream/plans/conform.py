@@ -17,6 +17,78 @@ PRESS_MACHINE = "pl00000-l00-press"
 WRAPPER_MACHINE = "pl00000-l00-wrapper"
 PRESS_VIBRATION = "pl00000-l00-press-vibration"
 
+R = common.READINGS_PREFIX_SQL
+C = common.CONFORMED_PREFIX_SQL
+_FOLDED = (
+    f"{R}, folded AS (SELECT key, lower(sensor) AS sensor, lower(machine) AS machine, units, time, value, "
+    "timestamp FROM readings)"
+)
+_KNOWN = f"{_FOLDED}, known AS (SELECT * FROM folded WHERE sensor IN (SELECT sensor FROM sensors))"
+_COLS = "key, sensor, machine, units, time, value, timestamp"
+
+# Reference SQL (DuckDB, over tables registered under their names).
+SENSOR_CATALOG_SQL = "SELECT sensor, machine, units, mean, stddev FROM sensors"
+FILTER_KNOWN_SQL = f"{_KNOWN} SELECT {_COLS} FROM known"
+FILTER_MACHINE_SQL = f"{_FOLDED} SELECT {_COLS} FROM folded WHERE machine = 'pl00000-l00-press'"
+FILTER_SENSOR_SQL = f"{_FOLDED} SELECT {_COLS} FROM folded WHERE sensor = 'pl00000-l00-press-vibration'"
+FILTER_PAIR_SQL = (
+    f"{_FOLDED} SELECT {_COLS} FROM folded "
+    "WHERE machine = 'pl00000-l00-press' AND sensor = 'pl00000-l00-press-vibration'"
+)
+PAIRS_VALID_SQL = f"""{_KNOWN} SELECT {_COLS} FROM known k
+WHERE EXISTS (SELECT 1 FROM sensors c WHERE c.sensor = k.sensor AND c.machine = k.machine)"""
+PAIRS_REJECTED_SQL = f"""{_KNOWN} SELECT {_COLS} FROM known k
+WHERE NOT EXISTS (SELECT 1 FROM sensors c WHERE c.sensor = k.sensor AND c.machine = k.machine)"""
+CATALOG_ENRICH_SQL = f"""{_FOLDED}
+SELECT f.key, f.sensor, f.machine, f.units, f.time, f.value, f.timestamp, c.mean, c.stddev, c.plant
+FROM folded f LEFT JOIN sensors c ON f.sensor = c.sensor"""
+MACHINE_EXPAND_SQL = """
+SELECT f.feed_id, c.machine, c.sensor, c.units FROM feeds f JOIN sensors c ON lower(f.machine) = c.machine"""
+FEEDS_UNION_SQL = f"""{_FOLDED}
+SELECT {_COLS} FROM folded WHERE machine = 'pl00000-l00-press'
+UNION ALL SELECT {_COLS} FROM folded WHERE machine = 'pl00000-l00-wrapper'
+UNION ALL SELECT {_COLS} FROM folded WHERE sensor = 'pl00000-l00-press-vibration'"""
+_SELECTORS = """
+sel AS (
+    SELECT feed_id, lower(machine) AS m, lower(sensor) AS s,
+           lower(machine) IS NULL OR lower(machine) = 'all' AS ma,
+           lower(sensor) IS NULL OR lower(sensor) = 'all' AS sa
+    FROM feeds
+),
+chosen AS (
+    SELECT sel.feed_id, c.sensor, c.machine FROM sel
+    JOIN sensors c ON (sel.ma OR c.machine = sel.m) AND (sel.sa OR c.sensor = sel.s)
+)"""
+FEED_SELECTION_SQL = f"WITH {_SELECTORS} SELECT feed_id, sensor, machine FROM chosen"
+FEED_VALIDATION_SQL = f"""WITH {_SELECTORS},
+counted AS (SELECT feed_id, count(*) AS n FROM chosen GROUP BY feed_id),
+judged AS (
+    SELECT sel.feed_id,
+           CASE WHEN NOT sel.sa AND c.sensor IS NULL THEN 'unknown_sensor'
+                WHEN NOT sel.sa AND NOT sel.ma AND c.machine <> sel.m THEN 'invalid_pair'
+                WHEN coalesce(k.n, 0) = 0 THEN 'empty' ELSE 'ok' END AS status,
+           coalesce(k.n, 0) AS n
+    FROM sel LEFT JOIN sensors c ON sel.s = c.sensor LEFT JOIN counted k ON sel.feed_id = k.feed_id
+)
+SELECT feed_id, status, CASE WHEN status = 'ok' THEN n ELSE 0 END AS n_sensors FROM judged"""
+CONFORM_READINGS_SQL = f"""{C}
+SELECT key, sensor, machine, units, time, value, timestamp, label, mean, stddev, plant FROM valid"""
+REJECT_READINGS_SQL = f"""{C}
+SELECT key, sensor, machine, units, time, value, timestamp, reason FROM tagged WHERE reason IS NOT NULL"""
+UNKNOWN_SENSOR_NAMES_SQL = f"""{_FOLDED}
+SELECT sensor, count(*) AS n, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM folded WHERE sensor IS NOT NULL AND sensor NOT IN (SELECT sensor FROM sensors) GROUP BY sensor"""
+SILENT_SENSORS_SQL = f"""{C}
+SELECT sensor, machine FROM sensors WHERE sensor NOT IN (SELECT sensor FROM valid)"""
+UNIT_MISMATCH_SQL = f"""{C}
+SELECT sensor, units, any_value(catalog_units) AS catalog_units, count(*) AS n
+FROM valid WHERE units IS DISTINCT FROM catalog_units GROUP BY sensor, units"""
+WRONG_MACHINE_RATE_SQL = f"""{_KNOWN}
+SELECT c.machine, count(*) AS n,
+       count(*) FILTER (WHERE k.machine IS NULL OR k.machine <> c.machine) AS wrong,
+       count(*) FILTER (WHERE k.machine IS NULL OR k.machine <> c.machine) / count(*) AS rate
+FROM known k JOIN sensors c ON k.sensor = c.sensor GROUP BY c.machine"""
+
 
 def _folded(spark: SparkSession, tables: str) -> DataFrame:
     return normalize_names(common.readings(spark, tables))

@@ -22,6 +22,38 @@ from millstream.session import run_folder
 
 DECODED_VIEW = "decoded_readings"
 
+R = common.READINGS_PREFIX_SQL
+
+# Reference SQL (DuckDB, over tables registered under their names).
+TOPIC_SCAN_SQL = 'SELECT key, value, topic, partition, "offset", timestamp, timestampType FROM envelopes'
+ENVELOPE_DECODE_SQL = "SELECT decode(key) AS key, decode(value) AS value, timestamp FROM envelopes"
+PAYLOAD_PARSE_SQL = f'{R} SELECT partition, "offset", sensor, machine, units, time, value FROM readings'
+PAYLOAD_MALFORMED_SQL = f"""{R}
+SELECT partition, "offset", body,
+       CASE WHEN body IS NULL OR body = '' THEN 'no_body'
+            WHEN sensor IS NULL AND machine IS NULL AND units IS NULL AND time IS NULL AND value IS NULL
+            THEN 'unparsed' ELSE 'missing_field' END AS problem
+FROM readings
+WHERE sensor IS NULL OR machine IS NULL OR units IS NULL OR time IS NULL OR value IS NULL"""
+READING_FLATTEN_SQL = f"{R} SELECT key, sensor, machine, units, time, value, timestamp FROM readings"
+NAMES_NORMALIZE_SQL = (
+    f"{R} SELECT key, lower(sensor) AS sensor, lower(machine) AS machine, units, time, value, timestamp FROM readings"
+)
+SENSOR_LABEL_SQL = f"{R} SELECT key, units, key || ' (' || units || ')' AS label FROM readings"
+EVENT_TIME_SQL = f"""{R}
+SELECT partition, "offset", timestamp AS envelope_time,
+       timezone('UTC', make_timestamp(time * 1000)) AS payload_time
+FROM readings"""
+EVENT_TIME_RESCALED_SQL = """
+SELECT partition, "offset", timestamp,
+       timezone('UTC', make_timestamp((epoch_us(timestamp) // 1000000) * 1000)) AS rescaled
+FROM envelopes"""
+KEY_PAYLOAD_MISMATCH_SQL = f'{R} SELECT partition, "offset", key, sensor FROM readings WHERE key IS DISTINCT FROM sensor'
+LABELLED_SERIES_REFERENCE_SQL = f"{R} SELECT timestamp, key || ' (' || units || ')' AS key, value FROM readings"
+INGEST_ENVELOPES_SQL = f"""{R}
+SELECT key, sensor, machine, units, time, value, timestamp, key || ' (' || units || ')' AS label FROM readings"""
+SENSOR_AVERAGE_SQL = f"{R} SELECT key || ' (' || units || ')' AS key, avg(value) AS value FROM readings GROUP BY 1"
+
 # The labelled series as SQL over the decoded-readings view.
 LABELLED_SERIES_SQL = f"""
 SELECT timestamp, concat(key, ' (', units, ')') AS key, value

@@ -11,6 +11,26 @@ from millstream.plans import common
 from millstream.session import run_folder
 from millstream.sources.topic import read_envelopes, write_envelopes
 
+# Reference SQL (DuckDB, over tables registered under their names).
+EPOCH_MILLIS_SQL = "SELECT sensor, taken, (epoch_us(taken) + 500) // 1000 AS time FROM samples"
+MESSAGE_KEY_SQL = r"SELECT sensor, encode(regexp_replace(sensor, '[^\x00-\x7F]', '', 'g')) AS key FROM samples"
+# A value whose shortest decimal form ends in a third-decimal tie (x.yyy5) is
+# the double nearest to that tie; it rounds away from zero.  Other values
+# round to the nearest third decimal.
+VALUE_ROUND_SQL = """
+WITH d AS (
+    SELECT sensor, value, TRY_CAST(value AS DECIMAL(38, 17)) AS dv FROM samples
+),
+m AS (
+    SELECT *, floor(dv * 1000) / 1000 + 0.0005 AS mid FROM d
+)
+SELECT sensor, value,
+       CASE WHEN value IS NULL OR isnan(value) OR isinf(value) OR dv IS NULL THEN value
+            WHEN CAST(mid AS DOUBLE) = value
+            THEN CAST(CASE WHEN value > 0 THEN mid + 0.0005 ELSE mid - 0.0005 END AS DOUBLE)
+            ELSE CAST(round(dv, 3) AS DOUBLE) END AS rounded
+FROM m"""
+
 
 def sample_epoch_millis(spark: SparkSession, tables: str) -> DataFrame:
     """Each gateway sample's instant as the nearest epoch millisecond."""

@@ -11,6 +11,51 @@ from millstream.operators import quality, sketch
 from millstream.operators.stats import value_quantiles
 from millstream.plans import common
 
+R = common.READINGS_PREFIX_SQL
+
+# Reference SQL (DuckDB, over tables registered under their names).
+DUPLICATE_ENVELOPES_SQL = """
+SELECT topic, partition, "offset", count(*) AS copies
+FROM envelopes GROUP BY key, value, topic, partition, "offset", timestamp, timestampType
+HAVING count(*) > 1"""
+RETRIED_RECORDS_SQL = """
+WITH once AS (SELECT DISTINCT * FROM envelopes)
+SELECT decode(key) AS key, decode(value) AS value, timestamp, min("offset") AS first_offset,
+       count(DISTINCT (partition, "offset")) AS sends
+FROM once GROUP BY key, value, timestamp HAVING count(DISTINCT (partition, "offset")) > 1"""
+DEDUPLICATED_AVERAGE_SQL = f"""
+WITH envelope_rows AS (
+    SELECT DISTINCT key, value, timestamp, NULL AS topic, NULL AS partition, NULL AS "offset" FROM envelopes
+), {common.DECODED_READINGS_SQL}
+SELECT key || ' (' || units || ')' AS key, avg(value) AS value, count(*) AS n FROM readings GROUP BY 1"""
+LATE_ARRIVALS_SQL = """
+WITH marked AS (
+    SELECT partition, "offset", timestamp,
+           max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
+    FROM envelopes
+)
+SELECT partition, "offset", timestamp, high_mark, epoch_ms(high_mark) - epoch_ms(timestamp) AS lag_ms
+FROM marked WHERE timestamp < high_mark - INTERVAL 1 MINUTE"""
+NULL_LABEL_ROWS_SQL = f"""{R}
+SELECT CASE WHEN key IS NULL THEN 'no_key' ELSE 'no_units' END AS cause, count(*) AS n, count(value) AS n_values
+FROM readings WHERE key IS NULL OR units IS NULL GROUP BY 1"""
+CLOCK_SKEW_SQL = f"""{R},
+skews AS (SELECT key, epoch_ms(timestamp) - time AS skew_ms FROM readings WHERE time IS NOT NULL)
+SELECT key, count(*) AS n, min(skew_ms) AS min_skew_ms, max(skew_ms) AS max_skew_ms,
+       count(*) FILTER (WHERE abs(skew_ms) > 60000) AS over_minute
+FROM skews GROUP BY key"""
+HOT_KEYS_SQL = """
+WITH counts AS (SELECT decode(key) AS key, count(*) AS n FROM envelopes GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, key ASC NULLS FIRST) AS INTEGER) AS rank, key, n,
+       n / (SELECT count(*) FROM envelopes) AS share
+FROM counts ORDER BY n DESC, key ASC NULLS FIRST LIMIT 10"""
+READING_RATE_SQL = """
+SELECT decode(key) AS key,
+       timezone('UTC', make_timestamp((epoch_us(timestamp) // 3600000000) * 3600000000)) AS hour_start,
+       count(*) AS n
+FROM envelopes GROUP BY 1, 2"""
+
 
 def duplicate_envelopes(spark: SparkSession, tables: str) -> DataFrame:
     """Topic positions stored more than once in the archive."""

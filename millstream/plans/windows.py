@@ -20,6 +20,52 @@ from millstream.session import run_folder
 WINDOW = "10 minutes"
 SLIDE = "5 minutes"
 
+R = common.READINGS_PREFIX_SQL
+C = common.CONFORMED_PREFIX_SQL
+# DuckDB: each reading in its two 10-minute windows starting every 5 minutes.
+_SLIDING = f"""{R},
+series AS (SELECT epoch_us(timestamp) AS us, key || ' (' || units || ')' AS key, value FROM readings),
+placed AS (
+    SELECT (us // 300000000 - k) * 300000000 AS ws, key, value
+    FROM series, (VALUES (0), (1)) AS shift(k)
+)"""
+_WINDOW_COLS = (
+    "timezone('UTC', make_timestamp(ws)) AS window_start, "
+    "timezone('UTC', make_timestamp(ws + 600000000)) AS window_end"
+)
+
+# Reference SQL (DuckDB, over tables registered under their names).
+SLIDING_AVERAGE_SQL = f"{_SLIDING} SELECT {_WINDOW_COLS}, key, avg(value) AS value FROM placed GROUP BY ws, key"
+TUMBLING_AVERAGE_SQL = f"""{R},
+placed AS (
+    SELECT (epoch_us(timestamp) // 600000000) * 600000000 AS ws, key || ' (' || units || ')' AS key, value
+    FROM readings
+)
+SELECT {_WINDOW_COLS}, key, avg(value) AS value FROM placed GROUP BY ws, key"""
+WINDOW_RECORD_COUNTS_SQL = f"""{_SLIDING}
+SELECT timezone('UTC', make_timestamp(ws)) AS window_start, key, count(*) AS n, count(value) AS n_values
+FROM placed GROUP BY ws, key"""
+WINDOW_MEAN_OF_MEANS_SQL = f"""{_SLIDING},
+windows AS (SELECT ws, key, avg(value) AS value FROM placed GROUP BY ws, key)
+SELECT key, avg(value) AS value FROM windows GROUP BY key"""
+PAYLOAD_TIME_AVERAGE_SQL = f"""{R},
+placed AS (
+    SELECT (time * 1000 // 300000000 - k) * 300000000 AS ws, key || ' (' || units || ')' AS key, value
+    FROM readings, (VALUES (0), (1)) AS shift(k) WHERE time IS NOT NULL
+)
+SELECT {_WINDOW_COLS}, key, avg(value) AS value, count(*) AS n FROM placed GROUP BY ws, key"""
+MACHINE_AVERAGE_SQL = f"""{C}
+SELECT machine, units, avg(value) AS value, count(*) AS n, count(DISTINCT sensor) AS n_sensors
+FROM valid GROUP BY machine, units"""
+HOURLY_MACHINE_AVERAGE_SQL = f"""{C}
+SELECT timezone('UTC', make_timestamp((epoch_us(timestamp) // 3600000000) * 3600000000)) AS hour_start,
+       machine, sensor, avg(value) AS value, count(*) AS n
+FROM valid GROUP BY 1, machine, sensor"""
+PLANT_DAILY_AVERAGE_SQL = f"""{C}
+SELECT plant, sensor, CAST(timezone('UTC', timestamp) AS DATE) AS day, avg(value) AS value,
+       min(value) AS min_value, max(value) AS max_value, count(*) AS n
+FROM valid WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY plant, sensor, 3"""
+
 
 def _label_series(spark: SparkSession, tables: str) -> DataFrame:
     return common.labelled(spark, tables).select("timestamp", F.col("label").alias("key"), "value", "time")
