@@ -14,22 +14,23 @@ from millstream.sources.topic import read_envelopes, write_envelopes
 # Reference SQL (DuckDB, over tables registered under their names).
 EPOCH_MILLIS_SQL = "SELECT sensor, taken, (epoch_us(taken) + 500) // 1000 AS time FROM samples"
 MESSAGE_KEY_SQL = r"SELECT sensor, encode(regexp_replace(sensor, '[^\x00-\x7F]', '', 'g')) AS key FROM samples"
-# A value whose shortest decimal form ends in a third-decimal tie (x.yyy5) is
-# the double nearest to that tie; it rounds away from zero.  Other values
-# round to the nearest third decimal.
+# The rounded magnitude is k/1000 or (k+1)/1000 with k = floor(|value|*1000).
+# It rounds up when |value| is at or above the double nearest the midpoint
+# (k + 0.5)/1000: a value equal to that double has the midpoint as its
+# shortest decimal form, a tie, which goes away from zero.  Magnitudes of
+# 1e17 and more are whole numbers and stay as they are.
 VALUE_ROUND_SQL = """
 WITH d AS (
-    SELECT sensor, value, TRY_CAST(value AS DECIMAL(38, 17)) AS dv FROM samples
+    SELECT sensor, value, abs(value) AS a, sign(value) AS sg FROM samples
 ),
-m AS (
-    SELECT *, floor(dv * 1000) / 1000 + 0.0005 AS mid FROM d
+k AS (
+    SELECT *, CASE WHEN a < 1e17 THEN TRY_CAST(floor(a * 1000) AS DECIMAL(38, 0)) END AS k FROM d
 )
 SELECT sensor, value,
-       CASE WHEN value IS NULL OR isnan(value) OR isinf(value) OR dv IS NULL THEN value
-            WHEN CAST(mid AS DOUBLE) = value
-            THEN CAST(CASE WHEN value > 0 THEN mid + 0.0005 ELSE mid - 0.0005 END AS DOUBLE)
-            ELSE CAST(round(dv, 3) AS DOUBLE) END AS rounded
-FROM m"""
+       CASE WHEN value IS NULL OR isnan(value) OR isinf(value) OR a >= 1e17 THEN value
+            ELSE sg * CAST((k + CASE WHEN a >= CAST((k + 0.5) / 1000 AS DOUBLE) THEN 1 ELSE 0 END)
+                           / 1000 AS DOUBLE) END AS rounded
+FROM k"""
 
 
 def sample_epoch_millis(spark: SparkSession, tables: str) -> DataFrame:
