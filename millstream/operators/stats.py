@@ -104,28 +104,43 @@ def ewma(
 
     ``e1 = v1`` and ``ek = alpha*vk + (1-alpha)*e(k-1)``, so the last value is
     ``(1-alpha)**n * v1 + sum_k alpha*(1-alpha)**r_k * v_k`` with ``r_k`` the
-    number of readings after ``k``.  ``r_k`` comes from a rank inside a
-    bounded time bucket plus the number of readings in later buckets (a small
-    per-bucket table), so no sensor is sorted in a single task.
+    number of readings after ``k``.  The sum is built in two levels so no
+    sensor is sorted in a single task: readings are ranked inside bounded
+    time buckets and folded into one weighted partial sum per bucket; the
+    small per-bucket table then discounts each bucket by the readings of
+    the later buckets.
     """
+    keep = 1.0 - alpha
     rows = valid.where(F.col("time").isNotNull() & is_number("value")).select(
         "sensor", "time", "value", floor_div("time", bucket_ms).alias("_b")
     )
     in_bucket = Window.partitionBy("sensor", "_b").orderBy("time", "value")
-    rows = rows.withColumn("_j", F.row_number().over(in_bucket))
-    sizes = rows.groupBy("sensor", "_b").agg(F.count(F.lit(1)).alias("_m"))
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.select(
+        "sensor",
+        "_b",
+        "time",
+        "value",
+        (F.count(F.lit(1)).over(whole_bucket) - F.row_number().over(in_bucket)).alias("_r"),
+    )
+    buckets = ranked.groupBy("sensor", "_b").agg(
+        F.sum(F.lit(alpha) * F.pow(F.lit(keep), F.col("_r")) * F.col("value")).alias("_part"),
+        F.min_by("value", F.struct("time", "value")).alias("_first"),
+        F.max("time").alias("_last"),
+        F.count(F.lit(1)).alias("_m"),
+    )
     later = Window.partitionBy("sensor").orderBy(F.col("_b").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    sizes = sizes.withColumn("_after", F.coalesce(F.sum("_m").over(later), F.lit(0)))
-    ranked = rows.join(bounded_broadcast(sizes), ["sensor", "_b"], "inner")
-    r = F.col("_after") + F.col("_m") - F.col("_j")
-    keep = 1.0 - alpha
-    g = ranked.groupBy("sensor").agg(
-        F.sum(F.lit(alpha) * F.pow(F.lit(keep), r) * F.col("value")).alias("_tail"),
-        F.min_by("value", F.struct("time", "value")).alias("_first"),
-        F.max("time").alias("last_time"),
-        F.count(F.lit(1)).alias("n"),
+    after = F.coalesce(F.sum("_m").over(later), F.lit(0))
+    weighted = buckets.select(
+        "sensor", "_b", "_first", "_last", "_m", (F.pow(F.lit(keep), after) * F.col("_part")).alias("_w")
+    )
+    g = weighted.groupBy("sensor").agg(
+        F.sum("_w").alias("_tail"),
+        F.min_by("_first", "_b").alias("_first"),
+        F.max("_last").alias("last_time"),
+        F.sum("_m").alias("n"),
     )
     value = F.pow(F.lit(keep), F.col("n")) * F.col("_first") + F.col("_tail")
     return g.select("sensor", value.alias("ewma"), "last_time", "n")
