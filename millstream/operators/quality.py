@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.decode import parse_payload, sensor_label
@@ -52,14 +52,43 @@ def duplicate_envelopes(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def content_hash() -> Column:
+    """64-bit hash of an envelope's key and body bytes (equal content, equal hash)."""
+    return F.xxhash64(F.col("key"), F.col("value"))
+
+
+def repeated_content(envelopes: DataFrame, distinct_positions: bool = False) -> DataFrame:
+    """``(timestamp, _h)`` groups holding more than one row: the only candidates for repeats.
+
+    Only the timestamp, the content hash and the position are shuffled, not
+    the bodies.  Rows with equal key, body and timestamp always share a
+    group, so every repeat is among the candidates; a hash collision only
+    adds a candidate, which the exact comparison then rejects.  With
+    ``distinct_positions``, copies at one topic position count once.
+    """
+    slim = envelopes.select("timestamp", content_hash().alias("_h"), "partition", "offset")
+    if distinct_positions:
+        slim = slim.dropDuplicates(["timestamp", "_h", "partition", "offset"])
+    return (
+        slim.groupBy("timestamp", "_h")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("timestamp", "_h")
+    )
+
+
 def retried_records(envelopes: DataFrame) -> DataFrame:
     """Records sent more than once: equal key, body and timestamp at several offsets.
 
-    Exact repeats (the same topic position) collapse first; NULL keys and
-    bodies compare equal as grouping keys.
+    Exact repeats (the same topic position) count once; NULL keys and bodies
+    compare equal as grouping keys.  Bodies are compared only for rows whose
+    content hash and timestamp occur at more than one position.
     """
-    positions = envelopes.dropDuplicates(["topic", "partition", "offset"])
-    grouped = positions.groupBy("key", "value", "timestamp").agg(
+    hashed = envelopes.select("key", "value", "timestamp", "partition", "offset", content_hash().alias("_h"))
+    candidates = hashed.join(
+        repeated_content(envelopes, distinct_positions=True), ["timestamp", "_h"], "left_semi"
+    )
+    grouped = candidates.groupBy("timestamp", "_h", "key", "value").agg(
         F.min("offset").alias("first_offset"),
         F.count_distinct("partition", "offset").alias("sends"),
     )
@@ -96,7 +125,7 @@ def late_arrivals(
         Window.partitionBy(*part, "_block").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     )
     rows = rows.withColumn("_in_block_max", F.max("timestamp").over(within))
-    joined = rows.join(bounded_broadcast(blocks), [*part, "_block"], "left")
+    joined = rows.join(blocks, [*part, "_block"], "left")
     high = F.greatest(F.col("_prior_max"), F.col("_in_block_max"))
     out = joined.select("partition", "offset", "timestamp", high.alias("high_mark"))
     return out.where(F.col("timestamp") < F.col("high_mark") - allowed_us).select(
