@@ -21,6 +21,7 @@ from millstream.operators.catalog import (
     valid_readings,
 )
 from millstream.operators.feeds import feed_selection, feed_validation
+from millstream.operators.views import query_view
 
 __all__ = [
     "average_by",
@@ -31,6 +32,7 @@ __all__ = [
     "feed_validation",
     "known_sensors",
     "merge_feeds",
+    "query_view",
     "rejected_readings",
     "select_readings",
     "sensors_of",

@@ -16,6 +16,7 @@ from millstream.functions.names import normalize_names
 from millstream.operators.aggregate import average_by
 from millstream.operators.quality import key_payload_mismatch as _mismatch
 from millstream.operators.quality import malformed_payloads
+from millstream.operators.views import query_view
 from millstream.plans import common
 from millstream.schemas import ENVELOPE_SCHEMA, READING_FIELDS
 from millstream.session import run_folder
@@ -124,8 +125,7 @@ def key_payload_mismatch(spark: SparkSession, tables: str) -> DataFrame:
 
 def labelled_series(spark: SparkSession, tables: str) -> DataFrame:
     """SQL over the decoded-readings view: ``timestamp, key (label), value``."""
-    common.readings(spark, tables).createOrReplaceTempView(DECODED_VIEW)
-    return spark.sql(LABELLED_SERIES_SQL)
+    return query_view(common.readings(spark, tables), DECODED_VIEW, LABELLED_SERIES_SQL)
 
 
 def ingest_envelopes(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from millstream.functions.decode import decode_readings, with_label
 from millstream.operators.aggregate import average_by
+from millstream.operators.views import query_view
 from millstream.schemas import ENVELOPE_SCHEMA
 from millstream.session import run_folder
 from millstream.sources.topic import read_envelope_stream
 from millstream.streaming import jobs
-from millstream.streaming.runner import await_caught_up, dropped_by_watermark, to_console
-from millstream.streaming.sinks import read_latest_version
+from millstream.streaming.runner import await_caught_up, dropped_by_watermark, start_query, to_console
+from millstream.streaming.sinks import read_batch_folders, read_latest_version, snapshot_sink
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
 CATCH_UP = {"availableNow": True}
@@ -145,16 +146,28 @@ def test_console_sink_runs_a_complete_aggregate(spark, feed):
 
 def test_conform_stream_splits_every_row_once(spark, feed):
     catalog = spark.createDataFrame(
-        [("mass", "press", "kg", 10.0, 1.0, "north")], "sensor string, machine string, units string, mean double, stddev double, plant string"
+        [("mass", "press", "kg", 10.0, 1.0, "north")],
+        "sensor string, machine string, units string, mean double, stddev double, plant string",
     )
     feed.add([_record(0, 1.0), _record(1, 2.0, sensor="Mass"), _record(2, 3.0, sensor="ghost")])
     feed.add([(b"mass", b"not json", "readings", 0, 9, T0, 0)])
     folder = _folder(spark)
     await_caught_up(jobs.run_conform(feed.stream(), catalog, folder, CATCH_UP))
-    from millstream.streaming.sinks import read_batch_folders
-
     valid = read_batch_folders(spark, f"{folder}/valid").collect()
     rejected = read_batch_folders(spark, f"{folder}/quarantine").collect()
     assert sorted(r["value"] for r in valid) == [1.0, 2.0]
     assert sorted(r["reason"] for r in rejected) == ["unknown_sensor", "unknown_sensor"]
     assert len(valid) + len(rejected) == feed.n
+
+
+def test_sql_over_a_streaming_view(spark, feed):
+    feed.add([_record(m, float(m)) for m in range(4)])
+    feed.add([_record(5, 10.0, units="g")])
+    readings = decode_readings(feed.stream())
+    sql = "SELECT concat(key, ' (', units, ')') AS key, avg(value) AS value FROM stream_readings GROUP BY 1"
+    agg = query_view(readings, "stream_readings", sql)
+    assert agg.isStreaming
+    folder = _folder(spark)
+    q = start_query(agg, snapshot_sink(f"{folder}/table"), checkpoint=f"{folder}/checkpoint", trigger=CATCH_UP)
+    await_caught_up(q)
+    assert _means(read_latest_version(spark, f"{folder}/table")) == {"mass (kg)": 1.5, "mass (g)": 10.0}
