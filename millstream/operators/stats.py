@@ -8,7 +8,7 @@ iterative clipping keeps its rows distributed between rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.encode import floor_div
@@ -151,30 +151,41 @@ def sigma_clipped_mean(
 ) -> DataFrame:
     """Robust mean per sensor: drop values beyond ``k`` population sigmas until none drop.
 
-    Each round is one aggregation over the rows still kept, joined with the
-    per-sensor statistics of the previous round.  A sensor is final after the
-    first round that drops nothing; ``rounds`` counts that round too.  The
-    kept rows are checkpointed every round, so lineage stays short.
+    The numeric readings are checkpointed once.  After that, each round is one
+    pass over them joined with a small per-sensor state: the bounds of all
+    earlier rounds and the current mean and sigma.  A reading is still kept
+    while no earlier bound dropped it, so the kept set is never written out
+    again.  A sensor is final after the first round that drops nothing;
+    ``rounds`` counts that round too.  Only the per-sensor state is
+    checkpointed each round, which keeps lineage short.
     """
     rows = valid.where(is_number("value")).select("sensor", "value").checkpoint()
-    stats = (
+    no_bounds = F.array().cast("array<struct<m:double,s:double>>")
+    state = (
         rows.groupBy("sensor")
         .agg(F.avg("value").alias("m"), F.stddev_pop("value").alias("s"), F.count(F.lit(1)).alias("n"))
+        .select("sensor", no_bounds.alias("past"), "m", "s", "n")
         .checkpoint()
     )
+    v = F.col("value")
+
+    def beyond(m: Column, sd: Column) -> Column:
+        return F.abs(v - m) > F.lit(k) * sd
+
     done: list[DataFrame] = []
     for rnd in range(1, max_rounds + 1):
-        joined = rows.join(bounded_broadcast(stats), "sensor").withColumn(
-            "_keep", F.abs(F.col("value") - F.col("m")) <= F.lit(k) * F.col("s")
+        joined = rows.join(bounded_broadcast(state), "sensor").where(
+            F.forall("past", lambda b: ~beyond(b["m"], b["s"]))
         )
-        kept = F.when(F.col("_keep"), F.col("value"))
+        kept = F.when(~beyond(F.col("m"), F.col("s")), v)
         summary = (
             joined.groupBy("sensor")
             .agg(
+                F.first("past").alias("past"),
                 F.first("m").alias("m"),
                 F.first("s").alias("s"),
                 F.first("n").alias("n"),
-                F.count(F.when(~F.col("_keep"), 1)).alias("dropped"),
+                F.count(F.when(beyond(F.col("m"), F.col("s")), 1)).alias("dropped"),
                 F.avg(kept).alias("m2"),
                 F.stddev_pop(kept).alias("s2"),
                 F.count(kept).alias("n2"),
@@ -193,12 +204,12 @@ def sigma_clipped_mean(
         active = summary.where(F.col("dropped") > 0)
         if active.isEmpty():
             break
-        stats = active.select("sensor", F.col("m2").alias("m"), F.col("s2").alias("s"), F.col("n2").alias("n"))
-        rows = (
-            joined.where(F.col("_keep"))
-            .join(stats.select("sensor"), "sensor", "left_semi")
-            .select("sensor", "value")
-            .checkpoint()
+        state = active.select(
+            "sensor",
+            F.concat("past", F.array(F.struct("m", "s"))).alias("past"),
+            F.col("m2").alias("m"),
+            F.col("s2").alias("s"),
+            F.col("n2").alias("n"),
         )
     else:
         raise RuntimeError(f"sigma clipping did not settle in {max_rounds} rounds")
