@@ -7,14 +7,11 @@ many raw readings there are.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.encode import floor_div
 from millstream.operators.aggregate import is_number
-from millstream.session import ship_with_tasks
 
 
 def level_shifts(
@@ -76,27 +73,22 @@ def level_shifts(
     )
 
 
-def _holt(group: pd.DataFrame, alpha: float, beta: float, horizon: int, step_us: int) -> pd.DataFrame:
-    """Holt's linear smoothing of one series of window means, then a forecast."""
-    g = group.sort_values("ws")
-    v = g["value"].to_numpy(dtype="float64")
-    level, trend = v[0], 0.0
-    for x in v[1:]:
-        prev = level
-        level = alpha * x + (1.0 - alpha) * (level + trend)
-        trend = beta * (level - prev) + (1.0 - beta) * trend
-    last = int(g["ws"].iloc[-1])
-    steps = np.arange(1, horizon + 1)
-    return pd.DataFrame(
-        {
-            "key": [g["key"].iloc[0]] * horizon,
-            "step": steps.astype("int32"),
-            "ws": last + steps * step_us,
-            "forecast": level + steps * trend,
-            "level": [level] * horizon,
-            "trend": [trend] * horizon,
-            "n_windows": [len(v)] * horizon,
-        }
+def _identity() -> Column:
+    one, zero = F.lit(1.0), F.lit(0.0)
+    return F.struct(
+        one.alias("a11"), zero.alias("a12"), zero.alias("a21"), one.alias("a22"), zero.alias("c1"), zero.alias("c2")
+    )
+
+
+def _then(b11: Column, b12: Column, b21: Column, b22: Column, d1: Column, d2: Column, acc: Column) -> Column:
+    """The affine map ``acc`` followed by ``s -> B s + d``, as one map."""
+    return F.struct(
+        (b11 * acc["a11"] + b12 * acc["a21"]).alias("a11"),
+        (b11 * acc["a12"] + b12 * acc["a22"]).alias("a12"),
+        (b21 * acc["a11"] + b22 * acc["a21"]).alias("a21"),
+        (b21 * acc["a12"] + b22 * acc["a22"]).alias("a22"),
+        (b11 * acc["c1"] + b12 * acc["c2"] + d1).alias("c1"),
+        (b21 * acc["c1"] + b22 * acc["c2"] + d2).alias("c2"),
     )
 
 
@@ -107,27 +99,67 @@ def forecast_windows(
     horizon: int = 3,
     alpha: float = 0.5,
     beta: float = 0.1,
+    bucket_us: int = 86_400_000_000,
 ) -> DataFrame:
     """Forecast each key's next ``horizon`` window means with Holt's linear method.
 
-    ``windows`` holds ``window_start, key, value``.  Each key's series of
-    window means (bounded by the time span over the slide) is smoothed in
-    one pandas call; NULL and NaN means are skipped.
+    ``windows`` holds ``window_start, key, value``; NULL and NaN means are
+    skipped.  One Holt step maps the state ``(level, trend)`` affinely:
+    ``s -> M s + u x`` with ``M = [[1-a, 1-a], [-a*b, 1-a*b]]`` and
+    ``u = (a, a*b)``.  Starting from ``(x1, 0)`` and stepping through every
+    mean, the first included, gives the usual initialisation.  The means of
+    each day fold into one affine map (a bounded, sorted list per key and
+    day), and the day maps are composed in order per key, so no key's whole
+    series is ever gathered and everything stays in JVM expressions.
     """
-    ship_with_tasks(__name__)
+    a, ab = alpha, alpha * beta
+    m11, m12, m21, m22 = (F.lit(v) for v in (1.0 - a, 1.0 - a, -ab, 1.0 - ab))
     series = windows.where(is_number("value")).select(
-        "key", F.unix_micros("window_start").alias("ws"), "value"
+        "key", F.unix_micros("window_start").alias("ws"), "value", floor_div(F.unix_micros("window_start"), bucket_us).alias("_d")
+    )
+    days = series.groupBy("key", "_d").agg(
+        F.array_sort(F.collect_list(F.struct("ws", "value"))).alias("_pts"),
+        F.min_by("value", "ws").alias("_first"),
+        F.max("ws").alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    day_maps = days.select(
+        "key",
+        "_d",
+        "_first",
+        "_last",
+        "_n",
+        F.aggregate(
+            "_pts",
+            _identity(),
+            lambda acc, p: _then(m11, m12, m21, m22, F.lit(a) * p["value"], F.lit(ab) * p["value"], acc),
+        ).alias("_map"),
+    )
+    per_key = day_maps.groupBy("key").agg(
+        F.array_sort(F.collect_list(F.struct("_d", "_map"))).alias("_maps"),
+        F.min_by("_first", "_d").alias("_x1"),
+        F.max("_last").alias("_last"),
+        F.sum("_n").alias("n_windows"),
     )
-    out = series.groupBy("key").applyInPandas(
-        lambda g: _holt(g, alpha, beta, horizon, slide_us),
-        schema="key string, step int, ws long, forecast double, level double, trend double, n_windows long",
+    total = F.aggregate(
+        "_maps",
+        _identity(),
+        lambda acc, d: _then(
+            d["_map"]["a11"], d["_map"]["a12"], d["_map"]["a21"], d["_map"]["a22"], d["_map"]["c1"], d["_map"]["c2"], acc
+        ),
     )
-    return out.select(
+    state = per_key.select("key", "_x1", "_last", "n_windows", total.alias("_t"))
+    level = F.col("_t.a11") * F.col("_x1") + F.col("_t.c1")
+    trend = F.col("_t.a21") * F.col("_x1") + F.col("_t.c2")
+    fitted = state.select("key", "_last", "n_windows", level.alias("level"), trend.alias("trend"))
+    steps = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    ws = F.col("_last") + F.col("step").cast("long") * F.lit(slide_us)
+    return steps.select(
         "key",
-        "step",
-        F.timestamp_micros("ws").alias("window_start"),
-        F.timestamp_micros(F.col("ws") + F.lit(size_us)).alias("window_end"),
-        "forecast",
+        F.col("step").cast("int").alias("step"),
+        F.timestamp_micros(ws).alias("window_start"),
+        F.timestamp_micros(ws + F.lit(size_us)).alias("window_end"),
+        (F.col("level") + F.col("step") * F.col("trend")).alias("forecast"),
         "level",
         "trend",
         "n_windows",

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from millstream.plans import conform, ingest, quality, stats, windows
+from millstream.plans import conform, ingest, quality, stats, trends, windows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -53,6 +53,8 @@ def test_catalog_joins_broadcast_and_leave_readings_unshuffled(spark, tiny, job)
         stats.catalog_drift,
         stats.ewma_per_sensor,
         stats.reporting_gaps,
+        trends.forecast_window_mean,
+        trends.changepoint_detection,
     ],
     ids=lambda j: j.__name__,
 )
