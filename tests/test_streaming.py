@@ -171,3 +171,31 @@ def test_sql_over_a_streaming_view(spark, feed):
     q = start_query(agg, snapshot_sink(f"{folder}/table"), checkpoint=f"{folder}/checkpoint", trigger=CATCH_UP)
     await_caught_up(q)
     assert _means(read_latest_version(spark, f"{folder}/table")) == {"mass (kg)": 1.5, "mass (g)": 10.0}
+
+
+def test_deduplication_holds_across_batches_and_a_restart(spark, feed):
+    retry = _record(3, 7.0, offset=30)
+    copy = _record(3, 7.0, offset=31)  # the same reading sent again at a new offset
+    feed.add([_record(m, float(m), offset=m) for m in range(3)] + [retry])
+    feed.add([copy, _record(0, 0.0, offset=0)])
+    folder = _folder(spark)
+    await_caught_up(jobs.run_deduplicate(feed.stream(), folder, CATCH_UP))
+    feed.add([_record(1, 1.0, offset=1), _record(9, 9.0, offset=40), _record(9, 9.0, sensor="Mass", offset=41)])
+    q = await_caught_up(jobs.run_deduplicate(feed.stream(), folder, CATCH_UP))
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 3
+    table = spark.read.parquet(f"{folder}/table")
+    distinct = feed.table().select("key", "value", "timestamp").distinct().count()
+    assert table.count() == distinct == 6
+
+
+def test_hourly_distinct_keys_resume_from_the_checkpoint(spark, feed):
+    folder = _folder(spark)
+    feed.add([_record(m, 1.0, sensor=f"s{m % 5}") for m in range(0, 50)])
+    await_caught_up(jobs.run_hourly_distinct_keys(feed.stream(), folder, trigger=CATCH_UP))
+    assert spark.read.parquet(f"{folder}/table").count() == 0  # the first hour is still open
+    feed.add([_record(m, 1.0, sensor=f"s{m % 7}") for m in range(50, 130)])
+    await_caught_up(jobs.run_hourly_distinct_keys(feed.stream(), folder, trigger=CATCH_UP))
+    table = spark.read.parquet(f"{folder}/table").collect()
+    hours = {r["hour_start"].replace(tzinfo=dt.timezone.utc): (r["n_keys"], r["n"]) for r in table}
+    # Readings reach 02:09, so the watermark (02:08) has closed the first two hours.
+    assert hours == {T0: (7, 60), T0 + dt.timedelta(hours=1): (7, 60)}
