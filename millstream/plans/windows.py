@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.functions.decode import payload_time
+from millstream.functions.encode import floor_div
 from millstream.operators.aggregate import (
     average_of_windows,
     hour_start,
@@ -36,6 +37,11 @@ _WINDOW_COLS = (
 
 # Reference SQL (DuckDB, over tables registered under their names).
 SLIDING_AVERAGE_SQL = f"{_SLIDING} SELECT {_WINDOW_COLS}, key, avg(value) AS value FROM placed GROUP BY ws, key"
+LABEL_MINUTE_ROLLUP_SQL = f"""{R}
+SELECT key || ' (' || units || ')' AS key,
+       timezone('UTC', make_timestamp(epoch_us(timestamp) // 60000000 * 60000000)) AS minute_start,
+       count(*) AS n, count(value) AS n_values, avg(value) AS value, min(value) AS min_value, max(value) AS max_value
+FROM readings GROUP BY 1, 2"""
 TUMBLING_AVERAGE_SQL = f"""{R},
 placed AS (
     SELECT (epoch_us(timestamp) // 600000000) * 600000000 AS ws, key || ' (' || units || ')' AS key, value
@@ -131,3 +137,21 @@ def plant_daily_average(spark: SparkSession, tables: str) -> DataFrame:
         F.max("value").alias("max_value"),
         F.count(F.lit(1)).alias("n"),
     )
+
+
+def label_minute_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Per label and UTC minute of envelope time: rows, values, mean, min and max.
+
+    The downsampled table dashboards and long-term storage keep instead of
+    raw readings: one partial aggregate per task, then one shuffle on
+    (label, minute), whose size grows with labels and time span only.
+    """
+    s = _label_series(spark, tables)
+    minute = F.timestamp_micros(floor_div(F.unix_micros("timestamp"), 60_000_000) * F.lit(60_000_000))
+    return s.groupBy("key", minute.alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("value").alias("n_values"),
+        F.avg("value").alias("value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
