@@ -18,13 +18,19 @@ from millstream.functions.decode import sensor_label
 from millstream.plans import common, quality, stats, trends, windows
 
 
+@pytest.fixture(params=["tiny", "odd"])
+def tables(request) -> str:
+    """The generated tables and the small copy with nulls and repeats."""
+    return request.getfixturevalue(request.param)
+
+
 def _valid_numbers(spark, tables) -> pd.DataFrame:
     v = common.valid(spark, tables).where(F.col("value").isNotNull() & ~F.isnan("value"))
     return v.select("sensor", "time", "value", F.unix_micros("timestamp").alias("us")).toPandas()
 
 
-def test_approx_hot_keys_finds_every_heavy_key(spark, tiny):
-    env = common.envelopes(spark, tiny)
+def test_approx_hot_keys_finds_every_heavy_key(spark, tables):
+    env = common.envelopes(spark, tables)
     total = env.count()
     exact = {
         r["key"]: r["n"]
@@ -33,7 +39,7 @@ def test_approx_hot_keys_finds_every_heavy_key(spark, tiny):
         .agg(F.count(F.lit(1)).alias("n"))
         .collect()
     }
-    got = {r["key"]: r["n_est"] for r in quality.approx_hot_keys(spark, tiny).collect()}
+    got = {r["key"]: r["n_est"] for r in quality.approx_hot_keys(spark, tables).collect()}
     share, error = 0.01, 0.0005
     for key, n in exact.items():
         if n >= share * total:
@@ -44,9 +50,9 @@ def test_approx_hot_keys_finds_every_heavy_key(spark, tiny):
         assert exact[key] - error * total <= est <= exact[key]
 
 
-def test_approx_distinct_sensors_close_to_exact(spark, tiny):
-    got = {r["machine"]: (r["n_sensors"], r["n"]) for r in quality.approx_distinct_sensors(spark, tiny).collect()}
-    r = common.readings(spark, tiny).select(F.lower("machine").alias("machine"), F.lower("sensor").alias("sensor"))
+def test_approx_distinct_sensors_close_to_exact(spark, tables):
+    got = {r["machine"]: (r["n_sensors"], r["n"]) for r in quality.approx_distinct_sensors(spark, tables).collect()}
+    r = common.readings(spark, tables).select(F.lower("machine").alias("machine"), F.lower("sensor").alias("sensor"))
     r = r.where(F.col("machine").isNotNull() & F.col("sensor").isNotNull())
     exact = {
         x["machine"]: (x["d"], x["n"])
@@ -58,9 +64,9 @@ def test_approx_distinct_sensors_close_to_exact(spark, tiny):
         assert abs(got[m][0] - d) <= max(1, 0.05 * d)
 
 
-def test_approx_quantiles_within_rank_error(spark, tiny):
-    got = {r["key"]: r for r in quality.approx_value_quantiles(spark, tiny).collect()}
-    r = common.readings(spark, tiny).select(sensor_label("key", "units").alias("key"), "value")
+def test_approx_quantiles_within_rank_error(spark, tables):
+    got = {r["key"]: r for r in quality.approx_value_quantiles(spark, tables).collect()}
+    r = common.readings(spark, tables).select(sensor_label("key", "units").alias("key"), "value")
     rows = r.where(F.col("value").isNotNull() & ~F.isnan("value")).collect()
     by_key: dict = {}
     for x in rows:
@@ -89,9 +95,9 @@ def _clip(values: np.ndarray, k: float = 3.0):
         values = values[keep]
 
 
-def test_sigma_clipped_mean_matches_a_plain_loop(spark, tiny):
-    got = {r["sensor"]: r for r in stats.sigma_clipped_mean(spark, tiny).collect()}
-    pdf = _valid_numbers(spark, tiny)
+def test_sigma_clipped_mean_matches_a_plain_loop(spark, tables):
+    got = {r["sensor"]: r for r in stats.sigma_clipped_mean(spark, tables).collect()}
+    pdf = _valid_numbers(spark, tables)
     assert set(got) == set(pdf["sensor"].unique())
     for sensor, g in pdf.groupby("sensor"):
         m, s, n, rounds = _clip(g["value"].to_numpy())
@@ -101,9 +107,9 @@ def test_sigma_clipped_mean_matches_a_plain_loop(spark, tiny):
         assert (row["n"], row["rounds"]) == (n, rounds)
 
 
-def test_ewma_matches_a_sequential_pass(spark, tiny):
-    got = {r["sensor"]: r for r in stats.ewma_per_sensor(spark, tiny).collect()}
-    pdf = _valid_numbers(spark, tiny).dropna(subset=["time"])
+def test_ewma_matches_a_sequential_pass(spark, tables):
+    got = {r["sensor"]: r for r in stats.ewma_per_sensor(spark, tables).collect()}
+    pdf = _valid_numbers(spark, tables).dropna(subset=["time"])
     assert set(got) == set(pdf["sensor"].unique())
     for sensor, g in pdf.groupby("sensor"):
         g = g.sort_values(["time", "value"])
@@ -139,22 +145,22 @@ def _level_shifts(pdf: pd.DataFrame, span=6, min_effect=1.0, min_rows=10, width=
     return found
 
 
-def test_changepoints_match_a_plain_loop(spark, tiny):
+def test_changepoints_match_a_plain_loop(spark, tables):
     got = sorted(
         (r["sensor"], r["change_at_us"], r["mean_before"], r["mean_after"], r["effect"])
-        for r in trends.changepoint_detection(spark, tiny)
+        for r in trends.changepoint_detection(spark, tables)
         .withColumn("change_at_us", F.unix_micros("change_at"))
         .collect()
     )
-    want = sorted(_level_shifts(_valid_numbers(spark, tiny)))
+    want = sorted(_level_shifts(_valid_numbers(spark, tables)))
     assert [g[:2] for g in got] == [w[:2] for w in want]
     for g, w in zip(got, want):
         assert g[2:] == pytest.approx(w[2:], rel=1e-6, abs=1e-9)
 
 
-def test_forecast_matches_holt_on_window_means(spark, tiny):
-    got = trends.forecast_window_mean(spark, tiny).withColumn("ws", F.unix_micros("window_start")).collect()
-    w = windows.sliding_average(spark, tiny).withColumn("ws", F.unix_micros("window_start")).toPandas()
+def test_forecast_matches_holt_on_window_means(spark, tables):
+    got = trends.forecast_window_mean(spark, tables).withColumn("ws", F.unix_micros("window_start")).collect()
+    w = windows.sliding_average(spark, tables).withColumn("ws", F.unix_micros("window_start")).toPandas()
     w = w[w["value"].notna() & ~np.isnan(w["value"].astype(float))]
     want = {}
     for key, g in w.groupby(w["key"].fillna("<null>")):
