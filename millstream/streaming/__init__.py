@@ -9,7 +9,9 @@ from millstream.streaming.runner import (
 from millstream.streaming.sinks import (
     add_totals,
     batch_folder_sink,
+    changelog_sink,
     read_batch_folders,
+    read_changelog,
     read_latest_version,
     replace_rows,
     snapshot_sink,
@@ -20,8 +22,10 @@ __all__ = [
     "add_totals",
     "await_caught_up",
     "batch_folder_sink",
+    "changelog_sink",
     "dropped_by_watermark",
     "read_batch_folders",
+    "read_changelog",
     "read_latest_version",
     "replace_rows",
     "snapshot_sink",

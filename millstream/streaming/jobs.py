@@ -20,6 +20,7 @@ from millstream.streaming.runner import start_query
 from millstream.streaming.sinks import (
     add_totals,
     batch_folder_sink,
+    changelog_sink,
     replace_rows,
     snapshot_sink,
     versioned_merge_sink,
@@ -71,16 +72,16 @@ def run_windowed_average(
     """Windowed means into a stored window table.
 
     ``append`` writes each window once, after the watermark passes its end
-    (file sink, exactly once); ``update`` rewrites changed windows in a
-    versioned table; ``complete`` stores every window each trigger.
+    (file sink, exactly once); ``update`` appends the windows each trigger
+    changed to a changelog (``read_changelog`` gives the current table);
+    ``complete`` stores every window each trigger.
     """
     df = windowed_stream(envelopes, size, slide, delay)
     table, ck = f"{folder}/table", f"{folder}/checkpoint"
     if mode == "append":
         return start_query(df, "parquet", mode="append", checkpoint=ck, trigger=trigger, path=table)
     if mode == "update":
-        sink = versioned_merge_sink(table, replace_rows(["window_start", "key"]))
-        return start_query(df, sink, mode="update", checkpoint=ck, trigger=trigger)
+        return start_query(df, changelog_sink(table), mode="update", checkpoint=ck, trigger=trigger)
     if mode == "complete":
         return start_query(df, snapshot_sink(table), mode="complete", checkpoint=ck, trigger=trigger)
     raise ValueError(f"unknown output mode {mode!r}")

@@ -146,6 +146,32 @@ def batch_folder_sink(
     return write
 
 
+def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """Append each batch's changed rows as ``path/batch_id=<id>`` (update mode).
+
+    Only the rows a batch revised are written, so a batch costs what it
+    changed, not the size of the table; a replayed batch overwrites its own
+    folder.  ``read_changelog`` gives the current table.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/{_BATCH}{batch_id}")
+
+    return write
+
+
+def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current table of a ``changelog_sink``: each key's row from its newest batch.
+
+    One aggregate over the stored changes; NULL key parts form their own
+    groups, as in the stream.
+    """
+    log = spark.read.option("basePath", path).parquet(path)
+    rest = [c for c in log.columns if c not in (*keys, "batch_id")]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+
 def read_batch_folders(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All batches a ``batch_folder_sink`` output holds, without the batch id."""
     reader = spark.read

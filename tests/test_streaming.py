@@ -22,7 +22,7 @@ from millstream.session import run_folder
 from millstream.sources.topic import read_envelope_stream
 from millstream.streaming import jobs
 from millstream.streaming.runner import await_caught_up, dropped_by_watermark, start_query, to_console
-from millstream.streaming.sinks import read_batch_folders, read_latest_version, snapshot_sink
+from millstream.streaming.sinks import read_batch_folders, read_changelog, read_latest_version, snapshot_sink
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
 CATCH_UP = {"availableNow": True}
@@ -117,7 +117,7 @@ def test_update_mode_drops_a_late_reading_too(spark, feed):
     _late_input(feed)
     folder = _folder(spark)
     await_caught_up(jobs.run_windowed_average(feed.stream(), folder, "update", trigger=CATCH_UP))
-    table = read_latest_version(spark, f"{folder}/table")
+    table = read_changelog(spark, f"{folder}/table", ["window_start", "key"])
     assert _window(table, 0) == 1.0
     # Update mode also keeps the still-open windows, revised in place.
     assert _window(table, 20) == 1.0
