@@ -59,11 +59,27 @@ def flatten_reading(df: DataFrame, payload: str = "payload") -> DataFrame:
     )
 
 
-def decode_readings(envelopes: DataFrame) -> DataFrame:
-    """Envelopes to flat readings: decode, parse and flatten in one projection."""
-    decoded = decode_envelope(envelopes)
-    parsed = decoded.select("key", parse_payload("value").alias("payload"), "timestamp")
-    return flatten_reading(parsed)
+def decode_readings(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """Envelopes to flat readings, with the columns named in ``keep`` beside them.
+
+    The parsed body is expanded as a one-row list rather than projected field by
+    field.  Filters on its fields then stay above the parse, so each body is
+    parsed once and not again for every condition.
+    """
+    body = parse_payload(F.col("value").cast("string"))
+    return envelopes.select(
+        F.col("key").cast("string").alias("key"), F.inline_outer(F.array(body)), "timestamp", *keep
+    )
+
+
+def record_digest(key: str = "key", body: str = "value") -> Column:
+    """A SHA-256 digest that stands for a record's key and body bytes.
+
+    Sizes come first, so NULL, empty and shifted bytes give different digests.
+    """
+    sizes = F.concat_ws(",", *[F.coalesce(F.octet_length(c).cast("string"), F.lit("-")) for c in (key, body)])
+    parts = [F.coalesce(F.col(c).cast("binary"), F.lit("").cast("binary")) for c in (key, body)]
+    return F.unhex(F.sha2(F.concat(sizes.cast("binary"), F.lit(":").cast("binary"), *parts), 256))
 
 
 def sensor_label(key: str | Column = "key", units: str | Column = "units") -> Column:

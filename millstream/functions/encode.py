@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millstream.functions.decode import payload_time
 from millstream.schemas import READING_FIELDS
 
 
@@ -71,12 +72,12 @@ def to_envelopes(
     """Readings (the five body fields) to ``key, value, timestamp`` records.
 
     The key is ``message_key`` of ``key_from``; the record time defaults to
-    the reading's ``time`` read as epoch milliseconds.
+    the reading's ``time`` read as epoch milliseconds (NULL if out of range).
     """
     missing = [c for c in READING_FIELDS if c not in readings.columns]
     if missing:
         raise ValueError(f"readings lack columns {missing}")
-    ts = timestamp if timestamp is not None else F.timestamp_millis(F.col("time"))
+    ts = timestamp if timestamp is not None else payload_time("time")
     return readings.select(
         message_key(key_from).alias("key"),
         encode_reading().alias("value"),

@@ -8,6 +8,8 @@ iterative clipping keeps its rows distributed between rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -146,8 +148,21 @@ def ewma(
     return g.select("sensor", value.alias("ewma"), "last_time", "n")
 
 
+def _centre_and_spread(v: Column, mean: str, sigma: str) -> tuple[Column, Column]:
+    """Mean and population sigma; exactly the value and 0 where all values are equal.
+
+    A computed mean can be off by a last bit, which would put every reading of
+    a stuck sensor beyond zero sigmas.
+    """
+    same = F.min(v) == F.max(v)
+    return (
+        F.when(same, F.min(v)).otherwise(F.avg(v)).alias(mean),
+        F.when(same, F.lit(0.0)).otherwise(F.stddev_pop(v)).alias(sigma),
+    )
+
+
 def sigma_clipped_mean(
-    spark: SparkSession, valid: DataFrame, k: float = 3.0, max_rounds: int = 1000
+    spark: SparkSession, valid: DataFrame, k: float = 3.0
 ) -> DataFrame:
     """Robust mean per sensor: drop values beyond ``k`` population sigmas until none drop.
 
@@ -156,14 +171,15 @@ def sigma_clipped_mean(
     earlier rounds and the current mean and sigma.  A reading is still kept
     while no earlier bound dropped it, so the kept set is never written out
     again.  A sensor is final after the first round that drops nothing;
-    ``rounds`` counts that round too.  Only the per-sensor state is
-    checkpointed each round, which keeps lineage short.
+    ``rounds`` counts that round too.  Every other round drops a reading, so
+    the rounds end by themselves.  Only the per-sensor state is checkpointed
+    each round, which keeps lineage short.
     """
     rows = valid.where(is_number("value")).select("sensor", "value").checkpoint()
     no_bounds = F.array().cast("array<struct<m:double,s:double>>")
     state = (
         rows.groupBy("sensor")
-        .agg(F.avg("value").alias("m"), F.stddev_pop("value").alias("s"), F.count(F.lit(1)).alias("n"))
+        .agg(*_centre_and_spread(F.col("value"), "m", "s"), F.count(F.lit(1)).alias("n"))
         .select("sensor", no_bounds.alias("past"), "m", "s", "n")
         .checkpoint()
     )
@@ -173,7 +189,7 @@ def sigma_clipped_mean(
         return F.abs(v - m) > F.lit(k) * sd
 
     done: list[DataFrame] = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         joined = rows.join(bounded_broadcast(state), "sensor").where(
             F.forall("past", lambda b: ~beyond(b["m"], b["s"]))
         )
@@ -186,8 +202,7 @@ def sigma_clipped_mean(
                 F.first("s").alias("s"),
                 F.first("n").alias("n"),
                 F.count(F.when(beyond(F.col("m"), F.col("s")), 1)).alias("dropped"),
-                F.avg(kept).alias("m2"),
-                F.stddev_pop(kept).alias("s2"),
+                *_centre_and_spread(kept, "m2", "s2"),
                 F.count(kept).alias("n2"),
             )
             .checkpoint()
@@ -211,8 +226,6 @@ def sigma_clipped_mean(
             F.col("s2").alias("s"),
             F.col("n2").alias("n"),
         )
-    else:
-        raise RuntimeError(f"sigma clipping did not settle in {max_rounds} rounds")
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

@@ -19,46 +19,60 @@ def level_shifts(
     bucket_minutes: int = 60,
     span: int = 6,
     min_effect: float = 1.0,
-    min_rows: int = 10,
+    min_certainty: float = 4.0,
 ) -> DataFrame:
     """Instants where a sensor's level shifts and stays shifted.
 
-    Readings are summarised per sensor and time bucket (count, sum, sum of
-    squares).  At every bucket boundary the ``span`` buckets before and the
+    Readings are summarised per sensor and time bucket (count, mean,
+    variance).  At every bucket boundary the ``span`` buckets before and the
     ``span`` buckets from it on are pooled; the effect is the difference of
     the two means in units of their pooled standard deviation.  A boundary
-    is reported where the effect is at least ``min_effect``, both sides hold
-    at least ``min_rows`` readings, and no boundary within ``span`` buckets
-    has a larger effect, so a lasting shift gives one instant and an
-    isolated spike, diluted by the pooling, gives none.
+    is reported where the effect is at least ``min_effect``, the difference is
+    at least ``min_certainty`` standard errors (so few readings need a larger
+    shift), and no boundary within ``span`` buckets has a larger effect.  A
+    lasting shift thus gives one instant and an isolated spike, diluted by the
+    pooling, gives none.
+
+    Bucket means are taken relative to the sensor's own level before they are
+    squared, so small shifts of large values keep their precision.
     """
     width_us = bucket_minutes * 60_000_000
     rows = valid.where(is_number("value"))
     buckets = rows.groupBy("sensor", floor_div(F.unix_micros("timestamp"), width_us).alias("b")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("value").alias("s"),
-        F.sum(F.col("value") * F.col("value")).alias("ss"),
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("var")
+    )
+    level = F.avg("mean").over(Window.partitionBy("sensor"))
+    relative = buckets.withColumn("level", level).select(
+        "sensor",
+        "b",
+        "level",
+        "n",
+        (F.col("n") * (F.col("mean") - F.col("level"))).alias("s"),
+        (F.col("n") * (F.col("var") + F.pow(F.col("mean") - F.col("level"), 2))).alias("ss"),
     )
     order = Window.partitionBy("sensor").orderBy("b")
     before = order.rowsBetween(-span, -1)
     after = order.rowsBetween(0, span - 1)
-    sides = buckets.select(
+    sides = relative.select(
         "sensor",
         "b",
+        "level",
         *[F.sum(c).over(before).alias(f"{c}_0") for c in ("n", "s", "ss")],
         *[F.sum(c).over(after).alias(f"{c}_1") for c in ("n", "s", "ss")],
-    ).where((F.col("n_0") >= min_rows) & (F.col("n_1") >= min_rows))
+    ).where(F.col("n_0") > 0)
     m0 = F.col("s_0") / F.col("n_0")
     m1 = F.col("s_1") / F.col("n_1")
     var0 = F.greatest(F.col("ss_0") / F.col("n_0") - m0 * m0, F.lit(0.0))
     var1 = F.greatest(F.col("ss_1") / F.col("n_1") - m1 * m1, F.lit(0.0))
     pooled = F.sqrt((F.col("n_0") * var0 + F.col("n_1") * var1) / (F.col("n_0") + F.col("n_1")))
+    effect = F.abs(m1 - m0) / F.nullif(pooled, F.lit(0.0))
+    error = F.sqrt(1 / F.col("n_0") + 1 / F.col("n_1"))
     scored = sides.select(
         "sensor",
         "b",
-        m0.alias("mean_before"),
-        m1.alias("mean_after"),
-        F.when(pooled > 0, F.abs(m1 - m0) / pooled).alias("effect"),
+        (F.col("level") + m0).alias("mean_before"),
+        (F.col("level") + m1).alias("mean_after"),
+        F.when(effect >= F.lit(min_certainty) * error, effect).alias("effect"),
     )
     around = Window.partitionBy("sensor").orderBy("b").rowsBetween(-span, span)
     peaks = scored.withColumn("_peak", F.max("effect").over(around))

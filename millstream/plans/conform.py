@@ -172,16 +172,17 @@ def feed_validation(spark: SparkSession, tables: str) -> DataFrame:
     return fd.feed_validation(common.feeds(spark, tables), common.catalog(spark, tables))
 
 
-def write_conformed(tagged: DataFrame, folder: str) -> tuple[str, str]:
+def write_conformed(tagged: DataFrame, folder: str) -> DataFrame:
     """Write valid readings and the quarantine in one pass over the input.
 
-    Rows land in ``folder/status=valid`` and ``folder/status=rejected``;
-    returns the two table paths.
+    Rows land in ``folder/status=valid`` and ``folder/status=rejected``.  The
+    returned table has both; its schema is stated, so either side may be empty.
     """
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     cols = list(dict.fromkeys(common.CONFORMED_COLUMNS + common.REJECTED_COLUMNS))
-    tagged.select(*cols, status.alias("status")).write.partitionBy("status").parquet(folder)
-    return f"{folder}/status=valid", f"{folder}/status=rejected"
+    stored = tagged.select(*cols, status.alias("status"))
+    stored.write.partitionBy("status").parquet(folder)
+    return tagged.sparkSession.read.schema(stored.schema).parquet(folder)
 
 
 def _conform_tables(spark: SparkSession, tables: str, catalog: DataFrame | None = None):
@@ -196,14 +197,12 @@ def conform_readings(spark: SparkSession, tables: str, catalog: DataFrame | None
     ``catalog`` replaces the stored catalog when given.  Returns the valid
     readings table, enriched with mean, stddev and plant.
     """
-    valid_path, _ = _conform_tables(spark, tables, catalog)
-    return spark.read.parquet(valid_path).select(*common.CONFORMED_COLUMNS)
+    return _conform_tables(spark, tables, catalog).where("status = 'valid'").select(*common.CONFORMED_COLUMNS)
 
 
 def reject_readings(spark: SparkSession, tables: str, catalog: DataFrame | None = None) -> DataFrame:
     """The quarantine table: every reading that fails validation, with the reason."""
-    _, rejected_path = _conform_tables(spark, tables, catalog)
-    return spark.read.parquet(rejected_path).select(*common.REJECTED_COLUMNS)
+    return _conform_tables(spark, tables, catalog).where("status = 'rejected'").select(*common.REJECTED_COLUMNS)
 
 
 def unknown_sensor_names(spark: SparkSession, tables: str) -> DataFrame:

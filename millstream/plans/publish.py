@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.functions.encode import encode_reading, epoch_millis, message_key, round_value
+from millstream.functions.decode import payload_time
+from millstream.functions.encode import encode_reading, epoch_millis, message_key, round_value, to_envelopes
 from millstream.operators.catalog import conform, valid_readings
 from millstream.plans import common
 from millstream.session import run_folder
@@ -70,12 +71,7 @@ def payload_encode(spark: SparkSession, tables: str) -> DataFrame:
 
 def sample_envelopes(samples: DataFrame) -> DataFrame:
     """Samples as keyed records: key, JSON body and the reading's instant."""
-    r = _sample_readings(samples)
-    return r.select(
-        message_key("sensor").alias("key"),
-        encode_reading().alias("value"),
-        F.timestamp_millis("time").alias("timestamp"),
-    )
+    return to_envelopes(_sample_readings(samples))
 
 
 def publish_samples(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,14 +88,10 @@ def publish_samples(spark: SparkSession, tables: str) -> DataFrame:
 def conformed_envelopes(valid: DataFrame) -> DataFrame:
     """Valid readings as clean records keyed by folded sensor name.
 
-    The record time is the body time, or the envelope time when that is NULL.
+    The record time is the body time, or the envelope time when that is NULL
+    or beyond what a timestamp can hold.
     """
-    ts = F.coalesce(F.timestamp_millis("time"), F.col("timestamp"))
-    return valid.select(
-        message_key("sensor").alias("key"),
-        encode_reading().alias("value"),
-        ts.alias("timestamp"),
-    )
+    return to_envelopes(valid, timestamp=F.coalesce(payload_time("time"), F.col("timestamp")))
 
 
 def conformed_republish(spark: SparkSession, tables: str) -> DataFrame:

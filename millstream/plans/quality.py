@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.functions.decode import decode_readings, sensor_label
+from millstream.functions.decode import decode_readings, record_digest, sensor_label
 from millstream.functions.names import normalize_names
 from millstream.operators import quality, sketch
 from millstream.operators.stats import value_quantiles
@@ -69,8 +69,9 @@ def retried_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def deduplicated_average(spark: SparkSession, tables: str) -> DataFrame:
     """Mean per label after dropping exact repeats and retried sends."""
-    env = common.envelopes(spark, tables).dropDuplicates(["key", "value", "timestamp"])
-    r = decode_readings(env).select(sensor_label("key", "units").alias("key"), "value")
+    env = common.envelopes(spark, tables).withColumn("digest", record_digest())
+    r = decode_readings(env, "digest").select(sensor_label("key", "units").alias("key"), "value", "timestamp", "digest")
+    r = r.dropDuplicates(["timestamp", "digest"])
     return r.groupBy("key").agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from millstream.schemas import ENVELOPE_SCHEMA
 from millstream.session import path_is_file
@@ -53,10 +54,11 @@ def read_topic_batch(
     topic: str,
     starting_offsets: str = "earliest",
     ending_offsets: str = "latest",
+    **extra: str,
 ) -> DataFrame:
     """Read what the topic retains now as a bounded table of envelopes."""
     reader = spark.read.format("kafka")
-    opts = kafka_read_options(brokers, topic, starting_offsets)
+    opts = kafka_read_options(brokers, topic, starting_offsets, **extra)
     opts["endingOffsets"] = ending_offsets
     for k, v in opts.items():
         reader = reader.option(k, v)
@@ -86,27 +88,36 @@ def read_envelope_stream(
     return reader.parquet(path)
 
 
-def kafka_write_options(brokers: str, topic: str) -> dict[str, str]:
-    """Sink options: every record is acknowledged by all in-sync replicas."""
+def kafka_write_options(brokers: str, topic: str, **extra: str) -> dict[str, str]:
+    """Sink options: every record is acknowledged by all in-sync replicas.
+
+    ``extra`` takes further options by name, such as a broker's security settings.
+    """
     return {
         "kafka.bootstrap.servers": brokers,
         "topic": topic,
         "kafka.acks": "all",
         "kafka.enable.idempotence": "true",
-    }
+    } | {k: str(v) for k, v in extra.items()}
 
 
-def write_topic(envelopes: DataFrame, brokers: str, topic: str) -> None:
+def write_topic(
+    envelopes: DataFrame, brokers: str, topic: str, checkpoint: str | None = None, **extra: str
+) -> StreamingQuery | None:
     """Publish ``key``/``value`` (and ``timestamp`` if present) records to Kafka.
 
+    A stream of records is published continuously: its running query is returned
+    and resumes from ``checkpoint``.
+
     The write job succeeds only once the brokers acknowledged every record;
     Spark's Kafka sink is at-least-once, so a retried task can publish a
     record twice.
     """
-    writer = envelopes.write.format("kafka")
-    for k, v in kafka_write_options(brokers, topic).items():
-        writer = writer.option(k, v)
-    writer.save()
+    options = kafka_write_options(brokers, topic, **extra)
+    if envelopes.isStreaming:
+        return envelopes.writeStream.format("kafka").options(**options, checkpointLocation=checkpoint).start()
+    envelopes.write.format("kafka").options(**options).save()
+    return None
 
 
 def write_envelopes(envelopes: DataFrame, path: str, mode: str = "errorifexists") -> None:

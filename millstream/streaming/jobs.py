@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millstream.functions.decode import decode_readings, with_label
+from millstream.functions.decode import decode_readings, record_digest, with_label
 from millstream.operators.aggregate import average_by, windowed_average, with_lateness
 from millstream.operators.catalog import conform, rejected_readings, valid_readings
 from millstream.streaming.runner import start_query
@@ -142,11 +142,12 @@ def run_reject_counts(
 def run_deduplicate(envelopes: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct (key, value, timestamp) reading once to a clean table.
 
-    The state keeps every reading seen, so a copy is dropped however late it
-    comes; on a large deployment use the RocksDB state store provider.
+    The state keeps a digest and the time of every reading seen, so a copy is
+    dropped however late it comes; on a large deployment use the RocksDB state
+    store provider.
     """
-    distinct = envelopes.dropDuplicates(["key", "value", "timestamp"])
-    clean = with_label(decode_readings(distinct))
+    digested = decode_readings(envelopes.withColumn("digest", record_digest()), "digest")
+    clean = with_label(digested.dropDuplicates(["timestamp", "digest"]).drop("digest"))
     return start_query(
         clean, "parquet", mode="append", checkpoint=f"{folder}/checkpoint", trigger=trigger, path=f"{folder}/table"
     )

@@ -15,6 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millstream.functions.decode import sensor_label
+from millstream.operators import stats as stats_operators
+from millstream.operators.trends import level_shifts
 from millstream.plans import common, quality, stats, trends, windows
 
 
@@ -121,41 +123,35 @@ def test_ewma_matches_a_sequential_pass(spark, tables):
         assert row["n"] == len(g) and row["last_time"] == g["time"].max()
 
 
-def _level_shifts(pdf: pd.DataFrame, span=6, min_effect=1.0, min_rows=10, width=3_600_000_000):
-    found = []
-    for sensor, g in pdf.groupby("sensor"):
-        g = g.assign(b=g["us"] // width)
-        b = g.groupby("b")["value"].agg(["count", "sum", lambda x: (x * x).sum()]).sort_index()
-        b.columns = ["n", "s", "ss"]
-        idx, n, s, ss = list(b.index), b["n"].to_numpy(), b["s"].to_numpy(), b["ss"].to_numpy()
-        scored = []
-        for i in range(len(idx)):
-            lo, hi = max(0, i - span), min(len(idx), i + span)
-            n0, s0, ss0 = n[lo:i].sum(), s[lo:i].sum(), ss[lo:i].sum()
-            n1, s1, ss1 = n[i:hi].sum(), s[i:hi].sum(), ss[i:hi].sum()
-            if n0 < min_rows or n1 < min_rows:
-                continue
-            m0, m1 = s0 / n0, s1 / n1
-            pooled = math.sqrt((n0 * max(ss0 / n0 - m0 * m0, 0) + n1 * max(ss1 / n1 - m1 * m1, 0)) / (n0 + n1))
-            scored.append((idx[i], m0, m1, abs(m1 - m0) / pooled if pooled > 0 else None))
-        for j, (bk, m0, m1, eff) in enumerate(scored):
-            near = [x[3] for x in scored[max(0, j - span) : j + span + 1] if x[3] is not None]
-            if eff is not None and eff >= min_effect and eff == max(near):
-                found.append((sensor, bk * width, m0, m1, eff))
-    return found
-
-
-def test_changepoints_match_a_plain_loop(spark, tables):
-    got = sorted(
-        (r["sensor"], r["change_at_us"], r["mean_before"], r["mean_after"], r["effect"])
-        for r in trends.changepoint_detection(spark, tables)
-        .withColumn("change_at_us", F.unix_micros("change_at"))
-        .collect()
+def test_level_shifts_are_found_where_they_were_placed(spark):
+    # Made-up series with noise of one unit: hour, level and number of readings an hour.
+    noise = np.random.default_rng(7)
+    series = {
+        "large": [(h, 1e8 + (100 if h >= 20 else 0), 30) for h in range(40)],
+        "slow": [(h, 30 if h >= 12 else 10, 1) for h in range(24)],
+        "steady": [(h, 10, 30) for h in range(40)],
+        "spike": [(h, 10, 30) for h in range(40)],
+    }
+    rows = [
+        (sensor, h * 3600 + k * 100, float(level + noise.normal()))
+        for sensor, hours in series.items()
+        for h, level, n in hours
+        for k in range(n)
+    ]
+    rows.append(("spike", 20 * 3600 + 50, 60.0))
+    readings = spark.createDataFrame(rows, "sensor string, s long, value double").select(
+        "sensor", F.timestamp_seconds("s").alias("timestamp"), "value"
     )
-    want = sorted(_level_shifts(_valid_numbers(spark, tables)))
-    assert [g[:2] for g in got] == [w[:2] for w in want]
-    for g, w in zip(got, want):
-        assert g[2:] == pytest.approx(w[2:], rel=1e-6, abs=1e-9)
+    found = {r["sensor"]: r for r in level_shifts(readings).withColumn("s", F.unix_seconds("change_at")).collect()}
+    assert {sensor: r["s"] // 3600 for sensor, r in found.items()} == {"large": 20, "slow": 12}
+    assert found["large"]["shift"] == pytest.approx(100, abs=0.5)
+
+
+def test_a_stuck_sensor_keeps_its_value(spark):
+    rows = [("stuck", 0.1)] * 10 + [("moving", float(v)) for v in [*range(20), 1000]]
+    means = stats_operators.sigma_clipped_mean(spark, spark.createDataFrame(rows, "sensor string, value double"))
+    found = {r["sensor"]: (r["value"], r["n"], r["rounds"]) for r in means.collect()}
+    assert found == {"stuck": (0.1, 10, 1), "moving": (9.5, 20, 2)}
 
 
 def test_forecast_matches_holt_on_window_means(spark, tables):
