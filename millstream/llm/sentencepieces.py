@@ -162,7 +162,8 @@ class PieceCoder:
             new, self.parts.encode_batch_fast(new, add_special_tokens=False), self.reference.encode(plain), strict=True
         ):
             ids = found.ids
-            self.known[part] = (ids, ids == expected)
+            # Alone, a marker can't be told from the one that starts every text.
+            self.known[part] = (ids, ids == (expected or [self.reference.piece_to_id(part)]))
         known = self.known.__getitem__
         encoded = []
         for parts in split:
