@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -140,7 +141,8 @@ class PieceCoder:
         self.reference = SentencePieceProcessor(model_file=path)
         splits = not any(re.search(f"[^{MARKER}]{MARKER}", text) for text, _, _ in self.model.pieces)
         self.part = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+" if splits else r"(?s).+")
-        self.known: dict[str, tuple[list[int], bool]] = {}
+        self.known: dict[str, bytes] = {}  # 32-bit ids of each part
+        self.different: set[str] = set()
         self.octets = [
             bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(MARKER, " ").encode()
             for text, _, kind in self.model.pieces
@@ -162,15 +164,15 @@ class PieceCoder:
             new, self.parts.encode_batch_fast(new, add_special_tokens=False), self.reference.encode(plain), strict=True
         ):
             ids = found.ids
+            self.known[part] = array("i", ids).tobytes()
             # Alone, a marker can't be told from the one that starts every text.
-            self.known[part] = (ids, ids == (expected or [self.reference.piece_to_id(part)]))
+            if ids != (expected or [self.reference.piece_to_id(part)]):
+                self.different.add(part)
         known = self.known.__getitem__
-        encoded = []
-        for parts in split:
-            found = list(map(known, parts))
-            ids = np.array(list(chain.from_iterable(ids for ids, _ in found)), np.int32)
-            encoded.append((ids, all(same for _, same in found)))
-        return encoded
+        return [
+            (np.frombuffer(b"".join(map(known, parts)), np.int32), self.different.isdisjoint(parts if self.different else ()))
+            for parts in split
+        ]
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.octets.__getitem__, ids.tolist())).decode(errors="replace")
