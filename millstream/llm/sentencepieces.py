@@ -139,9 +139,10 @@ class PieceCoder:
         self.tokenizer, self.parts = build_tokenizer(self.model), build_tokenizer(self.model)
         self.parts.normalizer = normalizers.Sequence([])
         self.reference = SentencePieceProcessor(model_file=path)
-        splits = not any(re.search(f"[^{MARKER}]{MARKER}", text) for text, _, _ in self.model.pieces)
-        self.part = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+" if splits else r"(?s).+")
-        self.known: dict[str, bytes] = {}  # 32-bit ids of each part
+        self.splits = not any(re.search(f"[^{MARKER}]{MARKER}", text) for text, _, _ in self.model.pieces)
+        self.part = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+" if self.splits else r"(?s).+")
+        # The 32-bit ids of each part.  With a dummy prefix all parts start with a marker, left out here.
+        self.known: dict[str, bytes] = {}
         self.different: set[str] = set()
         self.octets = [
             bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(MARKER, " ").encode()
@@ -153,20 +154,30 @@ class PieceCoder:
             return self.tokenizer.normalizer.normalize_str(text)
         return MARKER * self.model.dummy_prefix + text.replace(" ", MARKER)
 
+    def _parts(self, text: str) -> list[str]:
+        if not text:
+            return []
+        normal = self._normal(text)
+        if not self.model.dummy_prefix:
+            return self.part.findall(normal)
+        if self.splits and MARKER * 2 not in normal and normal[-1] != MARKER:
+            return normal[1:].split(MARKER)
+        return [part[1:] for part in self.part.findall(normal)]
+
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
         """Ids of each text, and whether the sentencepiece library agrees on all its parts."""
-        split = [self.part.findall(self._normal(text)) if text else [] for text in texts]
+        split = [self._parts(text) for text in texts]
         new = list(set(chain.from_iterable(split)) - self.known.keys())
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, list(set(chain.from_iterable(split)))
-        plain = [part.replace(MARKER, " ")[self.model.dummy_prefix :] for part in new]
-        for part, found, expected in zip(
-            new, self.parts.encode_batch_fast(new, add_special_tokens=False), self.reference.encode(plain), strict=True
-        ):
+        marked = [MARKER + part for part in new] if self.model.dummy_prefix else new
+        coded = self.parts.encode_batch_fast(marked, add_special_tokens=False)
+        plain = self.reference.encode([part.replace(MARKER, " ") for part in new])
+        for part, found, expected in zip(new, coded, plain, strict=True):
             ids = found.ids
             self.known[part] = array("i", ids).tobytes()
             # Alone, a marker can't be told from the one that starts every text.
-            if ids != (expected or [self.reference.piece_to_id(part)]):
+            if ids != (expected or [self.reference.piece_to_id(MARKER)]):
                 self.different.add(part)
         known = self.known.__getitem__
         return [
