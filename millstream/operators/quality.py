@@ -101,23 +101,18 @@ def retried_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(
-    envelopes: DataFrame, allowed: str = "1 minute", block: int = LATE_BLOCK_OFFSETS
-) -> DataFrame:
-    """Records more than ``allowed`` behind the newest earlier record of their partition.
-
-    The high mark of a row is the largest timestamp at a smaller offset of the
-    same topic partition.  A keyed topic can put a third of all records in
-    one partition, so the running maximum is computed in two levels: per
-    block of ``block`` offsets (a bounded window each), plus the maximum of
-    all earlier blocks from a small per-block table.  Exact repeats share
-    their original's offset and are judged like it.
+def earlier_high_marks(envelopes: DataFrame, *keep: str, block: int = LATE_BLOCK_OFFSETS) -> DataFrame:
+    """Each record's position and time with the newest time before it in its partition.
+
+    ``high_mark`` is the largest timestamp at a smaller offset of the same topic
+    partition, NULL for the first record; columns named in ``keep`` stay beside it.  A
+    keyed topic can put a third of all records in one partition, so the running maximum
+    is computed in two levels: per block of ``block`` offsets (a bounded window each),
+    plus the maximum of all earlier blocks from a small per-block table.  Exact repeats
+    share their original's offset and its high mark.
     """
-    allowed_us = F.expr(f"INTERVAL '{allowed}'")
     part = ["topic", "partition"]
-    rows = envelopes.select(*part, "offset", "timestamp").withColumn(
-        "_block", floor_div("offset", block)
-    )
+    rows = envelopes.select(*part, "offset", "timestamp", *keep).withColumn("_block", floor_div("offset", block))
     blocks = rows.groupBy(*part, "_block").agg(F.max("timestamp").alias("_block_max"))
     before = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(*part, "_block", F.max("_block_max").over(before).alias("_prior_max"))
@@ -125,10 +120,18 @@ def late_arrivals(
         Window.partitionBy(*part, "_block").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     )
     rows = rows.withColumn("_in_block_max", F.max("timestamp").over(within))
-    joined = rows.join(blocks, [*part, "_block"], "left")
     high = F.greatest(F.col("_prior_max"), F.col("_in_block_max"))
-    out = joined.select("partition", "offset", "timestamp", high.alias("high_mark"))
-    return out.where(F.col("timestamp") < F.col("high_mark") - allowed_us).select(
+    return rows.join(blocks, [*part, "_block"], "left").select(
+        *part, "offset", "timestamp", *keep, high.alias("high_mark")
+    )
+
+
+def late_arrivals(
+    envelopes: DataFrame, allowed: str = "1 minute", block: int = LATE_BLOCK_OFFSETS
+) -> DataFrame:
+    """Records more than ``allowed`` behind the newest earlier record of their partition."""
+    out = earlier_high_marks(envelopes, block=block)
+    return out.where(F.col("timestamp") < F.col("high_mark") - F.expr(f"INTERVAL '{allowed}'")).select(
         "partition",
         "offset",
         "timestamp",

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millstream.functions.decode import payload_time
+from millstream.functions.decode import decode_readings, with_label
 from millstream.functions.encode import encode_reading, epoch_millis, message_key, round_value, to_envelopes
-from millstream.operators.catalog import conform, valid_readings
 from millstream.plans import common
 from millstream.session import run_folder
 from millstream.sources.topic import read_envelopes, write_envelopes
+from millstream.streaming.jobs import clean_envelopes
 
 # Reference SQL (DuckDB, over tables registered under their names).
 EPOCH_MILLIS_SQL = "SELECT sensor, taken, (epoch_us(taken) + 500) // 1000 AS time FROM samples"
@@ -33,6 +32,15 @@ SELECT sensor, value,
                            / 1000 AS DOUBLE) END AS rounded
 FROM k"""
 
+_SAMPLE_KEY = r"regexp_replace(s.sensor, '[^\x00-\x7F]', '', 'g')"
+PUBLISH_ROUNDTRIP_SQL = f"""
+WITH numbered AS (SELECT *, row_number() OVER () AS i FROM samples),
+rounded AS (SELECT DISTINCT value, rounded FROM ({VALUE_ROUND_SQL}))
+SELECT {_SAMPLE_KEY} AS key, s.sensor, s.machine, s.units, (epoch_us(s.taken) + 500) // 1000 AS time,
+       r.rounded AS value, timezone('UTC', make_timestamp((epoch_us(s.taken) + 500) // 1000 * 1000)) AS timestamp,
+       {_SAMPLE_KEY} || ' (' || s.units || ')' AS label
+FROM numbered s LEFT JOIN rounded r ON r.value IS NOT DISTINCT FROM s.value"""
+
 
 def sample_epoch_millis(spark: SparkSession, tables: str) -> DataFrame:
     """Each gateway sample's instant as the nearest epoch millisecond."""
@@ -85,18 +93,19 @@ def publish_samples(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out).select("key", "value", "timestamp")
 
 
-def conformed_envelopes(valid: DataFrame) -> DataFrame:
-    """Valid readings as clean records keyed by folded sensor name.
+def publish_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish every sample, read the records back and decode them.
 
-    The record time is the body time, or the envelope time when that is NULL
-    or beyond what a timestamp can hold.
+    The result shows what a reader of the topic gets: the samples' texts unchanged, with
+    the published time stamps and rounded values.
     """
-    return to_envelopes(valid, timestamp=F.coalesce(payload_time("time"), F.col("timestamp")))
+    out = run_folder(spark, "publish_roundtrip") + "/envelopes"
+    write_envelopes(sample_envelopes(common.samples(spark, tables)), out)
+    return with_label(decode_readings(read_envelopes(spark, out)))
 
 
 def conformed_republish(spark: SparkSession, tables: str) -> DataFrame:
     """Publish valid, conformed readings to a clean envelope folder and read them back."""
     out = run_folder(spark, "conformed_republish") + "/envelopes"
-    tagged = conform(common.labelled(spark, tables), common.catalog(spark, tables))
-    write_envelopes(conformed_envelopes(valid_readings(tagged)), out)
+    write_envelopes(clean_envelopes(common.envelopes(spark, tables), common.catalog(spark, tables)), out)
     return read_envelopes(spark, out).select("key", "value", "timestamp")

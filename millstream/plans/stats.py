@@ -11,18 +11,18 @@ from millstream.plans import common
 ANOMALY_TRAIN_UNTIL = "2026-03-09 00:00:00+00:00"
 
 C = common.CONFORMED_PREFIX_SQL
-_IN_UNIT = f"{C}, in_unit AS (SELECT * FROM valid WHERE units = catalog_units AND value IS NOT NULL AND NOT isnan(value))"
+IN_UNIT_PREFIX_SQL = f"{C}, in_unit AS (SELECT * FROM valid WHERE units = catalog_units AND value IS NOT NULL AND NOT isnan(value))"
 
 # Reference SQL (DuckDB, over tables registered under their names).
-CATALOG_DRIFT_SQL = f"""{_IN_UNIT}
+CATALOG_DRIFT_SQL = f"""{IN_UNIT_PREFIX_SQL}
 SELECT sensor, avg(value) AS observed, any_value(mean) AS nominal,
        (avg(value) - any_value(mean)) / any_value(stddev) AS drift, count(*) AS n
 FROM in_unit GROUP BY sensor"""
-SENSOR_SPREAD_SQL = f"""{_IN_UNIT}
+SENSOR_SPREAD_SQL = f"""{IN_UNIT_PREFIX_SQL}
 SELECT sensor, stddev_samp(value) AS observed_stddev, any_value(stddev) AS nominal_stddev,
        stddev_samp(value) / any_value(stddev) AS ratio, count(*) AS n
 FROM in_unit GROUP BY sensor"""
-ZSCORE_OUTLIERS_SQL = f"""{_IN_UNIT}
+ZSCORE_OUTLIERS_SQL = f"""{IN_UNIT_PREFIX_SQL}
 SELECT sensor, machine, timestamp, value, (value - mean) / stddev AS z
 FROM in_unit WHERE abs((value - mean) / stddev) > 4"""
 SENSOR_LATEST_SQL = f"""{C},

@@ -74,6 +74,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder its final name in one step, so readers see all of it or nothing."""
+    jvm = spark.sparkContext._jvm
+    hsource, htarget = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = hsource.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(htarget.getParent())
+    if not fs.rename(hsource, htarget):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote earlier in the same run."""
     jvm = spark.sparkContext._jvm

@@ -2,7 +2,6 @@
 
 from millstream.streaming.runner import (
     await_caught_up,
-    dropped_by_watermark,
     start_query,
     to_console,
 )
@@ -10,6 +9,7 @@ from millstream.streaming.sinks import (
     add_totals,
     batch_folder_sink,
     changelog_sink,
+    late_rows_sink,
     read_batch_folders,
     read_changelog,
     read_latest_version,
@@ -23,7 +23,7 @@ __all__ = [
     "await_caught_up",
     "batch_folder_sink",
     "changelog_sink",
-    "dropped_by_watermark",
+    "late_rows_sink",
     "read_batch_folders",
     "read_changelog",
     "read_latest_version",

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millstream.functions.decode import decode_readings, record_digest, with_label
+from millstream.functions.decode import decode_readings, payload_time, record_digest, with_label
+from millstream.functions.encode import to_envelopes
 from millstream.operators.aggregate import average_by, windowed_average, with_lateness
 from millstream.operators.catalog import conform, rejected_readings, valid_readings
 from millstream.streaming.runner import start_query
@@ -21,6 +22,7 @@ from millstream.streaming.sinks import (
     add_totals,
     batch_folder_sink,
     changelog_sink,
+    late_rows_sink,
     replace_rows,
     snapshot_sink,
     versioned_merge_sink,
@@ -41,11 +43,16 @@ def running_average(envelopes: DataFrame) -> DataFrame:
     return average_by(labelled_series(envelopes))
 
 
-def run_running_average(envelopes: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running mean per label in complete mode; each trigger stores the whole result."""
+def run_running_average(
+    envelopes: DataFrame, folder: str, trigger: dict | None = None, show_rows: int = 0
+) -> StreamingQuery:
+    """Running mean per label in complete mode; each trigger stores the whole result.
+
+    Up to ``show_rows`` labels are also printed each time.
+    """
     return start_query(
         running_average(envelopes),
-        snapshot_sink(f"{folder}/table"),
+        snapshot_sink(f"{folder}/table", show_rows),
         mode="complete",
         checkpoint=f"{folder}/checkpoint",
         trigger=trigger,
@@ -87,6 +94,41 @@ def run_windowed_average(
     raise ValueError(f"unknown output mode {mode!r}")
 
 
+def run_late_rows(envelopes: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store what ``run_windowed_average`` drops as late when fed the same batches."""
+    raw = envelopes.select("key", "value", "timestamp")
+    return start_query(raw, late_rows_sink(folder), mode="append", checkpoint=f"{folder}/checkpoint", trigger=trigger)
+
+
+def run_republish(
+    envelopes: DataFrame, catalog: DataFrame, folder: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Publish valid readings as clean records to an envelope folder, as they arrive.
+
+    Spark commits a batch's files in one step and only then marks it done, so a restart
+    neither skips nor repeats a record.  For a Kafka topic, give ``clean_envelopes`` to
+    ``sources.write_topic``.
+    """
+    return start_query(
+        clean_envelopes(envelopes, catalog),
+        "parquet",
+        mode="append",
+        checkpoint=f"{folder}/checkpoint",
+        trigger=trigger,
+        path=f"{folder}/table",
+    )
+
+
+def clean_envelopes(envelopes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Valid readings of raw records as new records keyed by folded sensor name.
+
+    The record time is the body time, or the envelope time when that is NULL or beyond
+    what a timestamp can hold.
+    """
+    valid = valid_readings(conform(with_label(decode_readings(envelopes)), catalog))
+    return to_envelopes(valid, timestamp=F.coalesce(payload_time("time"), F.col("timestamp")))
+
+
 def run_hourly_distinct_keys(
     envelopes: DataFrame, folder: str, delay: str = "1 minute", rsd: float = 0.01, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from millstream.functions.decode import decode_readings, with_label
+from millstream.operators.aggregate import window_column
 from millstream.session import list_subfolders, path_exists, remove_own_folder
 
 _VERSION = "version="
 _BATCH = "batch_id="
+_NO_WATERMARK = -62_135_596_800_000_000  # microseconds at the start of year 1
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -35,15 +38,19 @@ def read_latest_version(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/{_VERSION}{versions[-1]}")
 
 
-def snapshot_sink(path: str) -> Callable[[DataFrame, int], None]:
+def snapshot_sink(path: str, show_rows: int = 0) -> Callable[[DataFrame, int], None]:
     """Store each batch's complete result as a new version of the table at ``path``.
 
     Meant for complete output mode, where every batch carries the whole
-    result; ``read_latest_version`` returns the current one.
+    result; ``read_latest_version`` returns the current one.  Up to ``show_rows`` rows of
+    each version are printed at full width.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{_VERSION}{batch_id}")
+        version = f"{path}/{_VERSION}{batch_id}"
+        batch.write.mode("overwrite").parquet(version)
+        if show_rows:
+            batch.sparkSession.read.schema(batch.schema).parquet(version).show(show_rows, truncate=False)
 
     return write
 
@@ -172,6 +179,55 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
+def late_rows_sink(
+    path: str, size: str = "10 minutes", slide: str | None = "5 minutes", delay: str = "1 minute"
+) -> Callable[[DataFrame, int], None]:
+    """Store the readings that a windowed stream drops as late, batch by batch.
+
+    Takes raw envelopes and applies the stream's own rule: a row is dropped from each
+    of its windows that ended ``delay`` or more before the newest timestamp of all
+    earlier batches.  ``path/late/batch_id=<id>`` gets one row per reading and window,
+    and ``path/marks/batch_id=<id>`` their number with the newest timestamp so far, from
+    which the next batch goes on, also after a restart.  Only late bodies are parsed.
+    """
+    known: dict[int, int | None] = {}
+
+    def stored_mark(spark: SparkSession, batch_id: int) -> int | None:
+        names = [n for n in list_subfolders(spark, f"{path}/marks") if n.startswith(_BATCH)]
+        earlier = [b for b in (int(n[len(_BATCH):]) for n in names) if b < batch_id]
+        if not earlier:
+            return None
+        marks = spark.read.schema("newest_us long").parquet(f"{path}/marks/{_BATCH}{max(earlier)}")
+        return marks.first()["newest_us"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest = known[batch_id - 1] if batch_id - 1 in known else stored_mark(spark, batch_id)
+        seen, dropped = Observation(), Observation()
+        placed = batch.observe(seen, F.max(F.unix_micros("timestamp")).alias("newest_us")).withColumn(
+            "window", window_column("timestamp", size, slide)
+        )
+        # Before any earlier batch there is no watermark, and nothing is late.
+        watermark = F.timestamp_micros(F.lit(_NO_WATERMARK if newest is None else newest)) - F.expr(f"INTERVAL '{delay}'")
+        late = with_label(decode_readings(placed.where(F.col("window.end") <= watermark), "window")).select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.col("label").alias("key"),
+            "value",
+        )
+        late = late.observe(dropped, F.count(F.lit(1)).alias("n"))
+        late.write.mode("overwrite").parquet(f"{path}/late/{_BATCH}{batch_id}")
+        newest = max((m for m in (newest, seen.get["newest_us"]) if m is not None), default=None)
+        mark = spark.range(1, numPartitions=1).select(
+            F.lit(newest).cast("long").alias("newest_us"), F.lit(dropped.get["n"]).alias("n")
+        )
+        mark.write.mode("overwrite").parquet(f"{path}/marks/{_BATCH}{batch_id}")
+        known.clear()
+        known[batch_id] = newest
+
+    return write
+
+
 def read_batch_folders(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All batches a ``batch_folder_sink`` output holds, without the batch id."""
     reader = spark.read

@@ -21,7 +21,7 @@ from millstream.schemas import ENVELOPE_SCHEMA
 from millstream.session import run_folder
 from millstream.sources.topic import read_envelope_stream
 from millstream.streaming import jobs
-from millstream.streaming.runner import await_caught_up, dropped_by_watermark, start_query, to_console
+from millstream.streaming.runner import await_caught_up, start_query, to_console
 from millstream.streaming.sinks import read_batch_folders, read_changelog, read_latest_version, snapshot_sink
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
@@ -103,16 +103,38 @@ def _window(df, start_minute):
 def test_append_mode_drops_a_late_reading_and_emits_closed_windows_once(spark, feed):
     _late_input(feed)
     folder = _folder(spark)
-    q = await_caught_up(jobs.run_windowed_average(feed.stream(), folder, "append", trigger=CATCH_UP))
+    await_caught_up(jobs.run_windowed_average(feed.stream(), folder, "append", trigger=CATCH_UP))
     table = spark.read.parquet(f"{folder}/table")
     assert _window(table, 0) == 1.0
-    assert dropped_by_watermark(q) >= 1
     # Only windows that end at or before the final watermark (00:20) are out.
     ends = {r["window_end"].replace(tzinfo=dt.timezone.utc) for r in table.collect()}
     assert max(ends) <= T0 + dt.timedelta(minutes=20)
     assert table.count() == table.dropDuplicates(["window_start", "key"]).count()
 
 
+def test_late_readings_are_counted_one_by_one_across_a_restart(spark, feed):
+    folder = _folder(spark)
+    feed.add([_record(m, 1.0, offset=m) for m in range(21)])
+    await_caught_up(jobs.run_late_rows(feed.stream(), folder, CATCH_UP))
+    # The restarted query learns the watermark (00:19) from what the first run stored.
+    feed.add([_record(2, 100.0, offset=21 + k) for k in range(50)] + [_record(12, 1.0, offset=80)])
+    await_caught_up(jobs.run_late_rows(feed.stream(), folder, CATCH_UP))
+    late = read_batch_folders(spark, f"{folder}/late").groupBy("window_start", "key").count().collect()
+    starts = {r["window_start"].replace(tzinfo=dt.timezone.utc): r["count"] for r in late}
+    assert starts == {T0 - dt.timedelta(minutes=5): 50, T0: 50, T0 + dt.timedelta(minutes=5): 1}
+    marks = spark.read.parquet(f"{folder}/marks").orderBy("batch_id").collect()
+    assert [m["n"] for m in marks] == [0, 101]
+
+
+def test_running_mean_is_shown_up_to_the_row_limit_at_full_width(spark, feed, capsys):
+    name = "a-sensor-whose-name-is-longer-than-twenty-characters"
+    feed.add([_record(0, 1.0, sensor=f"{name}-{k}") for k in range(3)])
+    await_caught_up(jobs.run_running_average(feed.stream(), _folder(spark), CATCH_UP, show_rows=2))
+    shown = capsys.readouterr().out
+    assert shown.count(f"{name}-") == 2
+    assert "only showing top 2 rows" in shown
+
+
 def test_update_mode_drops_a_late_reading_too(spark, feed):
     _late_input(feed)
     folder = _folder(spark)
