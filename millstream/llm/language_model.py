@@ -1,149 +1,89 @@
 """Language-model scoring: how much better a target model predicts a text than a background model.
 
-Both models are interpolated bigram models with the same smoothing and the same
-vocabulary, the corpus' most frequent words.  The background model counts the whole
-corpus, the target model the documents marked as good.  A document's score is the mean
-difference of the two models' losses (negative log probabilities) over its tokens, so
-texts of any length compare.
-
-Spark counts words, then n-grams, over all texts.  Only the models, whose size the
-vocabulary and the number of bigram bins fix, reach the driver and the workers.
+Both models are interpolated bigram models with the same smoothing over all words of
+the corpus.  The background model counts the whole corpus, the target model all
+documents marked as good.  A document's score is the mean difference of the two models'
+losses (negative log probabilities) over its words, so texts of any length compare.
+
+The models are tables with one row per pair of neighbouring words, and texts are joined
+to them.  Nothing that grows with the corpus reaches the driver or has to fit in a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.tables import documents, labelled_sample, labels, whole_text, words_of
+from millstream.llm.tables import documents, labelled_as, labels, whole_text, words_of
+from millstream.session import bounded_broadcast
 
-VOCABULARY = 50_000
-BIGRAM_BINS = 1 << 20
 # Weight of the bigram estimate; single words have the rest.
 BIGRAM_SHARE = 0.7
-TARGET_ROWS = 50_000
-
-
-class Model(NamedTuple):
-    """Counts of one corpus; the last word stands for all outside the vocabulary."""
+MODELS = ("target", "background")
+# Stands before a text's first word.
+START = 0
 
-    words: np.ndarray
-    bigrams: np.ndarray
-
-    def loss(self, before: np.ndarray, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Negative log probability of each word after the one before it."""
-        single = (self.words[word] + 1) / (self.words.sum() + len(self.words))
-        # Bins can be shared, so a pair counts at most as often as its first word.
-        seen = np.maximum(self.words[before], 1)
-        double = np.minimum(self.bigrams[pair], seen) / seen
-        return -np.log(BIGRAM_SHARE * double + (1 - BIGRAM_SHARE) * single)
-
-
-def _hashed(docs: DataFrame, *columns: str) -> DataFrame:
-    words = F.transform(words_of(F.lower(whole_text())), lambda w: F.xxhash64(w))
-    return docs.select(*columns, words.alias("words"))
 
+def word_pairs(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` with each word's hash (``word``) and that of the word before it (``before``).
 
-def frequent_words(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Sorted 64-bit hashes of the ``size`` words that the corpus uses most."""
-    counts = _hashed(docs).select(F.explode("words").alias("word")).groupBy("word").count()
-    top = counts.orderBy(F.desc("count"), "word").limit(size).select("word").toPandas()
-    return np.sort(top["word"].to_numpy(np.int64))
-
-
-def _numbers(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Place of each word in the vocabulary, or its length for other words."""
-    if not len(vocabulary):
-        return np.zeros(len(words), np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == words, at, len(vocabulary))
-
-
-def _tokens(vocabulary: np.ndarray, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row number, previous word, word and bigram bin of every token of a batch.
-
-    A row's first word follows the word for all others.
+    A text without words gives one row, whose ``word`` is NULL.
     """
-    lengths = np.diff(column.offsets.to_numpy())
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    word = _numbers(vocabulary, column.flatten().to_numpy())
-    before = np.r_[len(vocabulary), word[:-1]] if len(word) else word
-    before[np.r_[0, np.flatnonzero(np.diff(row)) + 1] if len(row) else []] = len(vocabulary)
-    mixed = (before * (len(vocabulary) + 1) + word).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return row, before, word, (mixed >> np.uint64(64 - BIGRAM_BINS.bit_length() + 1)).astype(np.int64)
+    words = F.transform(words_of(F.lower(whole_text())), lambda w: F.xxhash64(w))
+    earlier = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = F.arrays_zip(F.concat(F.array(F.lit(START).cast("long")), earlier).alias("before"), F.col("words").alias("word"))
+    listed = docs.select(*columns, words.alias("words"))
+    return listed.select(*listed.columns[:-1], F.inline(pairs).alias("before", "word"))
 
 
-def train(docs: DataFrame, target: DataFrame, vocabulary: np.ndarray) -> tuple[Model, Model]:
-    """The target model and the background model.
+def train(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``before``, ``word`` and the loss of the word under each model, for every pair in ``docs``.
 
-    The background counts every row of ``docs``; ``target`` lists the ``doc_id`` of
-    the target's rows and is small enough to broadcast.
+    The background counts every row of ``docs``, the target those whose ``doc_id``
+    is in ``target``, which lists each id once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    size = len(vocabulary) + 1
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, size + BIGRAM_BINS), np.int64)
-        for batch in batches:
-            row, _, word, pair = _tokens(shared.value, batch.column(1))
-            chosen = batch.column(0).to_numpy(zero_copy_only=False)[row]
-            for total, part in zip(totals, (chosen, slice(None)), strict=True):
-                total[:size] += np.bincount(word[part], minlength=size)
-                total[size:] += np.bincount(pair[part], minlength=BIGRAM_BINS)
-        found = np.flatnonzero(totals[1])
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (found, *totals[:, found])], ["cell", "target", "every"])
-
-    marked = docs.join(F.broadcast(target.select("doc_id", F.lit(True).alias("chosen"))), "doc_id", "left")
-    counts = (
-        _hashed(marked.withColumn("chosen", F.coalesce("chosen", F.lit(False))), "chosen")
-        .mapInArrow(counted, "cell long, target long, every long")
-        .groupBy("cell")
-        .agg(F.sum("target").alias("target"), F.sum("every").alias("every"))
-        .toArrow()
+    chosen = bounded_broadcast(target.select("doc_id", F.lit(1).alias("chosen")))
+    pairs = (
+        word_pairs(docs.join(chosen, "doc_id", "left"), "chosen")
+        .where("word IS NOT NULL")
+        .groupBy("before", "word")
+        .agg(F.count("chosen").alias("target"), F.count(F.lit(1)).alias("background"))
+    )
+    earlier = pairs.groupBy("before").agg(*[F.sum(m).alias(f"{m}_before") for m in MODELS])
+    single = pairs.groupBy("word").agg(*[F.sum(m).alias(f"{m}_word") for m in MODELS])
+    totals = single.agg(F.count(F.lit(1)).alias("n_words"), *[F.sum(f"{m}_word").alias(f"{m}_all") for m in MODELS])
+
+    def loss(model: str) -> Column:
+        alone = (F.col(f"{model}_word") + 1) / (F.col(f"{model}_all") + F.col("n_words"))
+        after = F.col(model) / F.greatest(F.col(f"{model}_before"), F.lit(1))
+        return -F.log(BIGRAM_SHARE * after + (1 - BIGRAM_SHARE) * alone)
+
+    return (
+        pairs.join(earlier, "before")
+        .join(single, "word")
+        .crossJoin(F.broadcast(totals))
+        .select("before", "word", *[loss(m).alias(f"{m}_loss") for m in MODELS])
     )
-    models = []
-    for name in ("target", "every"):
-        total = np.zeros(size + BIGRAM_BINS, np.float32)
-        total[counts["cell"].to_numpy()] = counts[name].to_numpy()
-        models.append(Model(total[:size], total[size:]))
-    return models[0], models[1]
 
 
-def score_documents(docs: DataFrame, target: Model, background: Model, vocabulary: np.ndarray) -> DataFrame:
-    """Mean losses per token of every row and their difference.
+def score_documents(docs: DataFrame, losses: DataFrame) -> DataFrame:
+    """Mean losses per word of every row and their difference.
 
-    Returns ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and
-    ``difference`` (below 0: likelier in the target).  A text without words has
-    losses 0.
+    ``losses`` must come from a corpus that holds ``docs``.  Returns ``doc_id``,
+    ``n_tokens``, ``target_loss``, ``background_loss`` and ``difference`` (below 0:
+    likelier in the target).  A text without words has losses 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, tuple(target), tuple(background)))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, models = shared.value[0], [Model(*counts) for counts in shared.value[1:]]
-        for batch in batches:
-            row, before, word, pair = _tokens(vocabulary, batch.column(1))
-            n = np.bincount(row, minlength=len(batch))
-            losses = [
-                np.bincount(row, m.loss(before, word, pair), len(batch)) / np.maximum(n, 1) for m in models
-            ]
-            columns = [batch.column(0), *map(pa.array, (n, *losses, losses[0] - losses[1]))]
-            yield pa.RecordBatch.from_arrays(
-                columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"]
-            )
-
-    return _hashed(docs, "doc_id").mapInArrow(
-        scored, "doc_id long, n_tokens long, target_loss double, background_loss double, difference double"
+    means = [F.coalesce(F.avg(f"{m}_loss"), F.lit(0.0)).alias(f"{m}_loss") for m in MODELS]
+    return (
+        word_pairs(docs, "doc_id", F.monotonically_increasing_id().alias("row"))
+        .join(losses, ["before", "word"], "left")
+        .groupBy("row", "doc_id")
+        .agg(F.count("word").alias("n_tokens"), *means)
+        .select("doc_id", "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("difference"))
     )
 
 
 def document_losses(spark: SparkSession, tables: str) -> DataFrame:
-    """Score every document of the corpus; the target is documents labelled as good."""
+    """Score every document of the corpus; the target is all documents labelled as good."""
     docs = documents(spark, tables)
-    good = labelled_sample(labels(spark, tables).where("quality = 1"), "quality", TARGET_ROWS)
-    vocabulary = frequent_words(docs)
-    return score_documents(docs, *train(docs, good, vocabulary), vocabulary)
+    return score_documents(docs, train(docs, labelled_as(labels(spark, tables), "quality", 1)))

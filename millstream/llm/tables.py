@@ -53,6 +53,11 @@ def labelled_sample(labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     )
 
 
+def labelled_as(labels: DataFrame, label: str, value: int) -> DataFrame:
+    """``doc_id`` of every document with this label, once each; without the held-out fold."""
+    return labels.where(~held_out() & (F.col(label) == value)).select("doc_id").distinct()
+
+
 def long_array(values: list[int]) -> Column:
     """A constant array; one literal, however many values it has."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

@@ -132,12 +132,26 @@ def test_target_like_documents_lose_less_under_the_target_model(spark, docs, not
     # Made-up corpus of two word orders.
     texts = ["red fish swim far" if k % 2 else "far swim fish red" for k in range(100)]
     corpus = spark.createDataFrame([*enumerate(t + " " + t for t in texts)], "doc_id long, text string")
-    vocabulary = language_model.frequent_words(corpus)
-    assert len(vocabulary) == 4
-    target, background = language_model.train(corpus, corpus.where("doc_id % 2 = 1 AND doc_id < 50"), vocabulary)
-    rows = language_model.score_documents(corpus, target, background, vocabulary).collect()
+    losses = language_model.train(corpus, corpus.where("doc_id % 2 = 1 AND doc_id < 50"))
+    rows = language_model.score_documents(corpus, losses).collect()
+    assert len(rows) == 100
     assert all((r["difference"] < 0) == (r["doc_id"] % 2 == 1) and r["n_tokens"] == 8 for r in rows)
-    odd = language_model.score_documents(docs, target, background, vocabulary).collect()
+    odd = language_model.score_documents(docs, language_model.train(docs, nothing)).collect()
     assert len(odd) == docs.count() and all(np.isfinite(r["difference"]) for r in odd)
-    none = language_model.frequent_words(nothing)
-    assert language_model.score_documents(nothing, *language_model.train(nothing, nothing, none), none).count() == 0
+    assert language_model.score_documents(nothing, language_model.train(nothing, nothing)).count() == 0
+
+
+def test_models_count_every_word_and_pair(spark):
+    # Made-up words, more of them than a fixed vocabulary of 50,000 would hold.
+    texts = [" ".join(f"w{200 * k + i}" for i in range(200)) for k in range(300)]
+    corpus = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = language_model.score_documents(corpus, language_model.train(corpus, corpus.where("doc_id < 150"))).collect()
+    share, words = language_model.BIGRAM_SHARE, 60_000
+    first = {True: share / 150, False: 0.0}  # each text's first word follows the start
+    for row in rows:
+        good = row["doc_id"] < 150
+        alone = (1 - share) * (1 + good) / (words / 2 + words)
+        target = -(np.log(first[good] + alone) + 199 * np.log(share * good + alone)) / 200
+        alone = (1 - share) * 2 / (2 * words)
+        background = -(np.log(share / 300 + alone) + 199 * np.log(share + alone)) / 200
+        assert (row["target_loss"], row["background_loss"]) == pytest.approx((target, background))
