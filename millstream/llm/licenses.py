@@ -1,9 +1,10 @@
 """License scans: find license phrases and every text block that holds a known notice.
 
 Phrases are found where their words stand next to each other.  Notices are found
-by an exact set-similarity join.  A block (a line) matches a notice if it holds at
-least ``CONTAINED`` of the notice's distinct words, in any order and among any
-others.  The join compares few pairs and misses none:
+by an exact set-similarity join.  A block (a paragraph: lines up to a blank one)
+matches a notice if it holds at least ``CONTAINED`` of the notice's distinct words, in
+any order and among any others, and all words that tell its license from similar ones.
+The join compares few pairs and misses none:
 
 * Words are ordered by how many documents of the corpus use them, rarest first.
 * Prefix: a matching block has one of the notice's few rarest words, so blocks are
@@ -28,14 +29,46 @@ CONTAINED = 0.8
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# Label, notice, and the words of it that name the license.
 NOTICES = [
-    ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
-    ("apache", "you may not use this file except in compliance with the License"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    ("mit", "Released under the MIT License.", "mit"),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+        "and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "",
+    ),
+    ("apache", "Licensed under the Apache License, Version 2.0.", "apache"),
+    (
+        "apache",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See "
+        "the License for the specific language governing permissions and limitations under the License.",
+        "",
+    ),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3.", "gnu general public"),
+    (
+        "gpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+        "gnu general public",
+    ),
+    ("bsd", "Released under the BSD License.", "bsd"),
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:",
+        "",
+    ),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0.", "cc nc"),
+    (
+        "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "commons noncommercial",
+    ),
 ]
 
 # Everything in ASCII but digits, letters and the line feed.
@@ -57,15 +90,19 @@ def _words(plain: Column) -> Column:
     return F.array_remove(F.split(F.replace(plain, F.lit("\n"), F.lit(" ")), " "), "")
 
 
+def _paragraphs(plain: Column) -> Column:
+    return F.split(plain, r"\n(?: *\n)+")
+
+
 def _text_rows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text")).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), _plain(F.col("text")).alias("plain")
     )
 
 
-def notice_words(notices: list[tuple[str, str]]) -> list[tuple[str, list[str]]]:
-    """Label and distinct lower-case words of each notice."""
-    return [(label, sorted(set(re.findall(r"[0-9a-z]+", text.lower())))) for label, text in notices]
+def notice_words(notices: list[tuple[str, str, str]]) -> list[tuple[str, list[str], list[str]]]:
+    """Label, distinct lower-case words and naming words of each notice."""
+    return [(label, sorted(set(re.findall(r"[0-9a-z]+", text.lower()))), names.split()) for label, text, names in notices]
 
 
 def rarest_first(docs: DataFrame, words: list[str]) -> list[str]:
@@ -76,38 +113,40 @@ def rarest_first(docs: DataFrame, words: list[str]) -> list[str]:
     return sorted(words, key=lambda w: (found.get(w, 0), w))
 
 
-def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, contained: float = CONTAINED) -> DataFrame:
-    """Each block that holds ``contained`` of a notice's words.
+def find_notices(docs: DataFrame, notices: list[tuple[str, str, str]] = NOTICES, contained: float = CONTAINED) -> DataFrame:
+    """Each block that holds ``contained`` of a notice's words and all that name its license.
 
-    Returns ``doc_id``, ``text_hash``, ``block`` (line number from 0), ``label``
+    Returns ``doc_id``, ``text_hash``, ``block`` (paragraph number from 0), ``label``
     and ``share`` (of the notice's words that the block holds).  A block that
     matches several notices gives a row for each.
     """
     sets = notice_words(notices)
-    order = rarest_first(docs, sorted({w for _, words in sets for w in words}))
+    order = rarest_first(docs, sorted({w for _, words, _ in sets for w in words}))
     index = []
-    for label, words in sets:
+    for label, words, names in sets:
         words = sorted(words, key=order.index)
         needed = math.ceil(contained * len(words) - 1e-9)
-        row = {"label": label, "notice": words, "needed": needed}
+        row = {"label": label, "notice": words, "needed": needed, "names": names}
         index += [{"word": w, "at": k, **row} for k, w in enumerate(words[: len(words) - needed + 1])]
     prefixes = small_table(
-        docs.sparkSession, index, "word: string, at: int, label: string, notice: array<string>, needed: int"
+        docs.sparkSession,
+        index,
+        "word: string, at: int, label: string, notice: array<string>, needed: int, names: array<string>",
     )
     # The order of the first array stays, so each block's words come rarest first.
-    known = F.array_intersect(F.lit(order), F.split("line", " "))
+    known = F.array_intersect(F.lit(order), _words(F.col("paragraph")))
     fewest = min(row["needed"] for row in index)
     rest = F.least(F.size("notice") - F.col("at"), F.size("known") - F.col("pos"))
     shared = F.size(F.array_intersect("notice", "known"))
     return (
         _text_rows(docs)
-        .select("doc_id", "text_hash", F.posexplode(F.split("plain", "\n")).alias("block", "line"))
+        .select("doc_id", "text_hash", F.posexplode(_paragraphs(F.col("plain"))).alias("block", "paragraph"))
         .select("doc_id", "text_hash", "block", known.alias("known"))
         .where(F.size("known") >= fewest)
         .select("*", F.posexplode("known").alias("pos", "word"))
         .join(prefixes, "word")
         .where((F.size("known") >= F.col("needed")) & (rest >= F.col("needed")))
-        .where(shared >= F.col("needed"))
+        .where((shared >= F.col("needed")) & (F.size(F.array_except("names", "known")) == 0))
         .select("doc_id", "text_hash", "block", "label", "notice", (shared / F.size("notice")).alias("share"))
         .distinct()
         .drop("notice")

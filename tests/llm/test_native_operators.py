@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -98,15 +99,43 @@ def test_license_phrases_and_notices(spark):
     assert tuple(found[6][c] for c in columns) == (0, 0, None, None, "", "", 0.0)
 
 
+def test_wrapped_notices_are_found_and_similar_licenses_are_not(spark):
+    bsd = (
+        "# Redistribution and use in source and binary forms, with or without\n"
+        "# modification, are permitted provided that the following conditions\n# are met:\n#\n# 1. Keep this."
+    )
+    mit = "\n".join(textwrap.wrap(licenses.NOTICES[1][1], 60))
+    boost = (
+        "Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software "
+        "and accompanying documentation covered by\nthis license (the Software) to use, reproduce, display, distribute,\n"
+        "execute, and transmit the Software, and to prepare derivative works of the\nSoftware, and to permit third-parties "
+        "to whom the Software is furnished to\ndo so, all subject to the following:"
+    )
+    expected = {
+        bsd: "bsd",
+        mit: "mit",
+        "Licensed under\nCC BY-NC 4.0.": "cc-by-nc",
+        "Released under the BSD License.": "bsd",
+        "Released under the ISC License.": "",
+        "Licensed under CC BY 4.0.": "",
+        "This work is licensed under the GNU Free Documentation License, version 3.": "",
+        boost: "",
+        "Released under the\n\nterms of the MIT": "",
+    }
+    docs = spark.createDataFrame([*enumerate(expected)], "doc_id long, text string")
+    found = _rows(licenses.scan(docs))
+    assert [found[k]["labels"] for k in range(len(expected))] == [*expected.values()]
+
+
 def test_notice_search_finds_what_comparing_all_blocks_finds(docs):
     found = {(r["doc_id"], r["block"], r["label"], r["share"]) for r in licenses.find_notices(docs, contained=0.3).collect()}
     expected = set()
     for row in docs.collect():
-        for number, line in enumerate((row["text"] or "").split("\n")):
-            words = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line.lower()))
-            for label, notice in licenses.notice_words(licenses.NOTICES):
+        for number, paragraph in enumerate(re.split(r"\n(?:\s*\n)+", row["text"] or "")):
+            words = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", paragraph.lower()))
+            for label, notice, names in licenses.notice_words(licenses.NOTICES):
                 share = len(words & set(notice)) / len(notice)
-                if share >= 0.3:
+                if share >= 0.3 and words.issuperset(names):
                     expected.add((row["doc_id"], number, label, share))
     assert found == expected != set()
 
