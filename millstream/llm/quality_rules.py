@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from millstream.llm.tables import documents, labelled_sample, labels, whole_text, words_of
+from millstream.llm.tables import documents, labelled_as, labels, whole_text, words_of
+from millstream.session import bounded_broadcast
 
 BINS = 1 << 16
 ENDING = 3
@@ -28,7 +29,6 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_RATIO = -0.2
-TRUSTED_ROWS = 50_000
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -112,13 +112,13 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``bin`` and ``weight``: log of target probability over corpus probability.
 
     The corpus side counts the n-grams of all ``docs``, the target side those
-    of the documents named in ``trusted`` (bounded, so it is broadcast).  Each
+    of all documents named in ``trusted``, which lists each id once.  Each
     bin gets one extra count on both sides.  Without trusted documents every
     weight is 0.
     """
     counts = (
         docs.select("doc_id", words_of(whole_text()).alias("words"))
-        .join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
+        .join(bounded_broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
         .select("trusted", F.explode(_pairs(F.col("words"))).alias("pair"))
         .groupBy(_bin("pair").alias("bin"))
         .agg(F.count("*").alias("corpus"), F.count("trusted").alias("target"))
@@ -157,9 +157,9 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, min_ratio: float = MIN_
     )
 
 
-def trusted_documents(labels: DataFrame, max_rows: int = TRUSTED_ROWS) -> DataFrame:
-    """Ids of at most ``max_rows`` documents that people marked as good."""
-    return labelled_sample(labels.where(F.col("quality") == 1), "quality", max_rows).select("doc_id")
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents that people marked as good, without the held-out fold."""
+    return labelled_as(labels, "quality", 1)
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millstream.llm import fingerprint, licenses, quality_rules, sharding
-from millstream.llm.tables import whole_text
+from millstream.llm.tables import held_out, whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -80,6 +80,12 @@ def test_rules_reject_what_trusted_documents_never_do(spark):
     assert {r["doc_id"] for r in kept.collect()} == {k for k in range(60) if k % 3}
 
 
+def test_all_documents_marked_as_good_are_trusted(spark):
+    marked = spark.range(80_000).selectExpr("id AS doc_id", "1 AS quality")
+    expected = marked.where(~held_out()).count()
+    assert quality_rules.trusted_documents(marked.union(marked)).count() == expected > 60_000
+
+
 def test_license_phrases_and_notices(spark):
     rows = [
         (1, "MIT License\n(The) Apache-License; mit license mit"),
