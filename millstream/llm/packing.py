@@ -46,7 +46,8 @@ def byte_level_encoding(path: str):
     """An encoder with the ids of the byte-level BPE in a tokenizers JSON file.
 
     Such a file writes each byte as one printable character: itself where it
-    is printable, else the next free character from 256 on.
+    is printable, else the next free character from 256 on.  The file's added tokens
+    are special tokens of the encoder.
     """
     import tiktoken
 
@@ -55,13 +56,13 @@ def byte_level_encoding(path: str):
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
     with open(path, encoding="utf-8") as file:
         tokenizer = json.load(file)
-    special = {t["content"] for t in tokenizer["added_tokens"]}
+    special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
     ranks = {
         bytes(byte_of[c] for c in piece): rank
         for piece, rank in tokenizer["model"]["vocab"].items()
         if piece not in special
     }
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def differencing(sizes: list[int], windows: int) -> list[tuple[int, list[int]]]:
@@ -175,7 +176,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoding.encode_ordinary(text.as_py())
+                ids = encoding.encode(text.as_py(), allowed_special="all")
                 ids.append(END_OF_TEXT)
                 packer.add(doc_id, np.array(ids, dtype="<u4"))
                 if len(packer.rows) >= 5_000:

@@ -28,7 +28,6 @@ def test_packed_pieces_hold_every_token_once(docs, tokenizers):
 
     path = f"{tokenizers}/byte_bpe_50k.json"
     reference = Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
     pieces = packing.pack(docs, path).toPandas()
     for _, sequence in pieces.groupby("sequence_id"):
         sequence = sequence.sort_values("offset")
@@ -41,6 +40,19 @@ def test_packed_pieces_hold_every_token_once(docs, tokenizers):
         assert (own["doc_tokens"] == len(ids)).all()
 
 
+def test_added_tokens_in_a_text_keep_their_ids(tokenizers):
+    from tokenizers import Tokenizer
+
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    reference, encoding = Tokenizer.from_file(path), packing.byte_level_encoding(path)
+    markers = [token.content for token in reference.get_added_tokens_decoder().values()]
+    assert markers
+    for marker in markers:
+        # Made-up texts with the marker inside, at both ends, doubled and cut short.
+        for text in (f"one {marker} two", f"{marker}one  {marker}", f"a\n{marker}{marker} b", f"{marker[:-1]} c"):
+            assert encoding.encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_differencing_adds_windows_until_all_fit():
     assert sorted(map(sorted, packing.balanced_windows([60, 60, 60], 100))) == [[0], [1], [2]]
     sizes = np.random.default_rng(1).integers(1, 300, 400).tolist()
