@@ -12,8 +12,9 @@ their sets share is at least 80 % of what they hold together.
   which two bitmaps differ stands for at least one hash that only one set has.
 * Pairs that pass are compared hash by hash.
 
-Each group is first compared with its smallest member alone.  What that links isn't compared
-again, so a large group of near copies never gives all its pairs.
+Each group is first compared with one of its members alone, then each member with the one that
+looks nearest among those not linked to it yet, then with all of these.  What is linked isn't
+compared again, so a large group of near copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -35,9 +36,11 @@ PERCENT = 80
 SEED = 42
 TILE = 256
 GROUP_ROWS = 16_384
+# Which pairs of a group are taken, one step after the other; the last one leaves none out.
+STEPS = ("middle", "nearest", "all")
 # Hashes in so many texts of a sample are taken for common; this only sets their order.
-SAMPLE = 8192
-COMMON = 16
+SAMPLE = 4096
+COMMON = 8
 # Bits of the smallest and largest bitmaps.
 BITMAPS = (64, 8192)
 
@@ -95,8 +98,8 @@ def common_shingles(docs: DataFrame, shingle: int = SHINGLE) -> np.ndarray:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py(), shingle).view(np.int64))], ["hash"])
+            hashes = [np.empty(0, np.uint64), *(shingles(text.as_py(), shingle) for text in batch.column(0))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes).view(np.int64))], ["hash"])
 
     parts = max(1, docs.count() // SAMPLE)
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0).select(whole_text().alias("text"))
@@ -164,34 +167,47 @@ def _folded(bitmaps: list[bytes]) -> np.ndarray:
     return np.array(rows)
 
 
-def near_pairs(sizes: np.ndarray, bitmaps: np.ndarray, part: np.ndarray, percent: int, star: bool) -> tuple[np.ndarray, np.ndarray]:
+def near_pairs(sizes: np.ndarray, bitmaps: np.ndarray, part: np.ndarray, percent: int, step: str) -> np.ndarray:
     """Pairs of rows whose overlap may reach the share, as far as sizes and bitmaps tell.
 
-    Rows come in order of size.  Rows with equal ``part`` are linked already.  With
-    ``star``, only pairs with the first row are wanted.
+    Rows come in order of size.  Rows with equal ``part`` are linked already.  Step
+    "middle" takes only pairs with the row in the middle, "nearest" one pair for each row,
+    that with the highest bound.
     """
-    found = [np.empty((2, 0), np.int64)]
-    for i in range(0, 1 if star else len(sizes), TILE):
-        a = np.arange(i, i + 1 if star else min(i + TILE, len(sizes)))
-        for j in range(i, len(sizes), TILE):
+    found, best, partner = [np.empty((2, 0), np.int64)], np.zeros(len(sizes)), np.zeros(len(sizes), np.int64)
+    middle = len(sizes) // 2
+    for i in [middle] if step == "middle" else range(0, len(sizes), TILE):
+        a = np.arange(i, i + 1 if step == "middle" else min(i + TILE, len(sizes)))
+        for j in range(0 if step == "middle" else i, len(sizes), TILE):
+            b = np.arange(j, min(j + TILE, len(sizes)))
             if percent * sizes[j] > 100 * sizes[a[-1]]:
                 break  # all later tiles have still larger sets
-            b = np.arange(j, min(j + TILE, len(sizes)))
-            open_pairs = (part[a, None] != part[None, b]) & (a[:, None] < b[None])
-            if not open_pairs.any():
+            if percent * sizes[a[0]] > 100 * sizes[b[-1]]:
+                continue
+            apart = part[a, None] != part[None, b]
+            if not apart.any():
                 continue
-            differ = np.zeros(open_pairs.shape, np.int64)
+            differ = np.zeros(apart.shape, np.int64)
             for k in range(bitmaps.shape[1]):
                 differ += np.bitwise_count(bitmaps[a, None, k] ^ bitmaps[None, b, k])
             total = sizes[a, None] + sizes[None, b]
             most = (total - differ) // 2  # of what both sets hold
-            x, y = np.nonzero(open_pairs & (100 * most >= percent * (total - most)))
-            found.append(np.array([a[x], b[y]]))
-    pairs = np.concatenate(found, axis=1)
-    return pairs[0], pairs[1]
+            apart &= 100 * most >= percent * (total - most)
+            if step != "nearest":
+                x, y = np.nonzero(apart)
+                found.append(np.array([a[x], b[y]]))
+                continue
+            share = np.where(apart, most / (total - most), 0)
+            for rows, others, shares in ((a, b, share), (b, a, share.T)):
+                at = np.argmax(shares, axis=1)
+                share_at = shares[np.arange(len(rows)), at]
+                better = share_at > best[rows]
+                best[rows[better]], partner[rows[better]] = share_at[better], others[at[better]]
+    near = np.flatnonzero(best)
+    return np.concatenate([*found, np.array([near, partner[near]])], axis=1)
 
 
-def candidates(rows: DataFrame, percent: int, star: bool) -> DataFrame:
+def candidates(rows: DataFrame, percent: int, step: str) -> DataFrame:
     """Distinct pairs ``a`` > ``b`` of nodes to compare hash by hash.
 
     ``rows`` has ``group``, ``size``, ``node``, ``part`` (nodes linked so far have one in
@@ -206,8 +222,8 @@ def candidates(rows: DataFrame, percent: int, star: bool) -> DataFrame:
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
                 if end - start > 1:
                     bitmaps = _folded(batch.column(4).slice(start, end - start).to_pylist())
-                    a, b = near_pairs(size[start:end].astype(np.int64), bitmaps, part[start:end], percent, star)
-                    found.append(np.array([node[start:end][a], node[start:end][b]]))
+                    pairs = near_pairs(size[start:end].astype(np.int64), bitmaps, part[start:end], percent, step)
+                    found.append(node[start:end][pairs])
             pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[1]), pa.array(pairs[0])], ["a", "b"])
 
@@ -219,24 +235,29 @@ def candidates(rows: DataFrame, percent: int, star: bool) -> DataFrame:
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, shingle: int) -> DataFrame:
     """The ``pairs`` of documents whose sets overlap by ``percent`` or more."""
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([shingles(text.as_py(), shingle).tobytes() for text in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "hashes"])
+
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, known = None, np.empty(0, np.uint64)
         for batch in batches:
             near = []
-            for a, text, other in zip(batch.column(0), batch.column(2), batch.column(3), strict=True):
-                if a != last:
-                    last, known = a, shingles(text.as_py(), shingle)
-                hashes = shingles(other.as_py(), shingle)
-                common = len(np.intersect1d(known, hashes, assume_unique=True))
-                near.append(100 * common >= percent * (len(known) + len(hashes) - common))
+            for pair in zip(batch.column(2), batch.column(3), strict=True):
+                one, other = (np.frombuffer(hashes.as_buffer(), np.uint64) for hashes in pair)
+                both = np.concatenate([one, other])
+                both.sort(kind="stable")  # merges the two sorted runs
+                common = int((both[1:] == both[:-1]).sum())
+                near.append(100 * common >= percent * (len(both) - common))
             kept = pa.array(near, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(kept) for k in range(2)], ["a", "b"])
 
     asked = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    texts = docs.select("doc_id", whole_text().alias("text")).join(asked, "doc_id", "left_semi").checkpoint()
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("b", "a", "text_b", "text_a").mapInArrow(checked, "b long, a long").select("a", "b")
+    texts = docs.select("doc_id", whole_text().alias("text")).join(asked, "doc_id", "left_semi")
+    sets = texts.mapInArrow(hashed, "doc_id long, hashes binary").checkpoint()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.toDF(side, f"hashes_{side}"), side)
+    return pairs.select("a", "b", "hashes_a", "hashes_b").mapInArrow(checked, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
@@ -261,22 +282,26 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     # A crowded group is dealt to parts, in another way for each group.
     crowded = groups.groupBy("group").count().where(F.col("count") > GROUP_ROWS)
     crowded = crowded.select("group", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts"))
-    groups = groups.join(crowded, "group", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     dealt = F.pmod(F.xxhash64("group", "node"), "parts").cast("int")
-    stars = groups.withColumn("group", F.xxhash64("group", dealt)).withColumn("part", F.col("node"))
-    links = confirmed(candidates(stars, percent, star=True), docs, percent, shingle).checkpoint()
-    # What is left are groups whose members aren't all linked; each pair of their parts is compared.
-    linked = components(links).withColumnRenamed("component", "part")
-    groups = groups.join(linked, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    mixed = groups.groupBy("group").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    rest = (
-        groups.join(mixed, "group", "left_semi")
-        .select("*", dealt.alias("own"), other.alias("other"))
-        .withColumn("group", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")))
-    )
-    links = links.union(confirmed(candidates(rest, percent, star=False), docs, percent, shingle))
-    component_of = nodes.join(components(links), "node", "left").select(
+    groups = groups.join(crowded, "group", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    groups = groups.withColumn("own", dealt)
+    links = linked = None
+    for step in STEPS:
+        rows = groups.withColumn("part", F.col("node"))
+        if linked is not None:
+            # Only groups whose members aren't all linked are of interest.
+            rows = groups.join(linked.withColumnRenamed("component", "part"), "node", "left")
+            rows = rows.withColumn("part", F.coalesce("part", "node"))
+            open_groups = rows.groupBy("group").agg(F.min("part").alias("least"), F.max("part").alias("most"))
+            rows = rows.join(open_groups.where("least < most"), "group", "left_semi")
+        # In the last step, every two parts of a crowded group meet.
+        other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)) if step == "all" else F.col("own")
+        rows = rows.withColumn("other", other)
+        rows = rows.withColumn("group", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")))
+        new = confirmed(candidates(rows, percent, step), docs, percent, shingle)
+        links = new if links is None else linked.toDF("a", "b").union(new)
+        linked = components(links)
+    component_of = nodes.join(linked, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id"), F.lit(1).alias("n_least")
     )
     joined = stored.join(component_of, (stored.set_key == component_of.set_key) & (F.col("n_shingles") >= F.col("n_least")), "left")
