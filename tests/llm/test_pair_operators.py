@@ -226,7 +226,7 @@ def test_negatives_equal_scoring_every_row(spark, vectors, monkeypatch):
 
 def test_threshold_join_omits_ends_and_finds_every_pair():
     rng = np.random.default_rng(8)
-    rows = np.floor(rng.normal(0, 60, (500, 40)) * np.linspace(2, 0.1, 40))
+    rows = np.floor(rng.normal(0, 60, (500, 40)) * np.r_[np.full(32, 1.2), np.full(8, 0.1)])
     anchors, least = rows[:30], np.full(30, 60_000)
     a, r, score = hard_negatives.threshold_join(anchors, rows, least)
     exact = (anchors @ rows.T).astype(int)
