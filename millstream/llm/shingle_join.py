@@ -42,7 +42,7 @@ STEPS = ("middle", "nearest", "all")
 SAMPLE = 4096
 COMMON = 8
 # Bits of the smallest and largest bitmaps.
-BITMAPS = (64, 8192)
+BITMAPS = (64, 2048)
 
 PRINTS = "doc_id long, n_shingles int, set_key long, bitmap binary, groups array<long>"
 
@@ -208,28 +208,28 @@ def near_pairs(sizes: np.ndarray, bitmaps: np.ndarray, part: np.ndarray, percent
 
 
 def candidates(rows: DataFrame, percent: int, step: str) -> DataFrame:
-    """Distinct pairs ``a`` > ``b`` of nodes to compare hash by hash.
+    """Pairs ``a`` > ``b`` of nodes to compare hash by hash, with the ``home`` group of each.
 
     ``rows`` has ``group``, ``size``, ``node``, ``part`` (nodes linked so far have one in
-    common) and ``bitmap``.
+    common), ``bitmap`` and ``home``, which is the same within a group.
     """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches):
             group, size, node, part = (column.to_numpy() for column in batch.columns[:4])
             bounds = np.r_[np.flatnonzero(np.r_[True, group[1:] != group[:-1]]), len(group)]
-            found = [np.empty((2, 0), np.int64)]
+            found, home = [np.empty((3, 0), np.int64)], batch.column(5).to_numpy()
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
                 if end - start > 1:
                     bitmaps = _folded(batch.column(4).slice(start, end - start).to_pylist())
                     pairs = near_pairs(size[start:end].astype(np.int64), bitmaps, part[start:end], percent, step)
-                    found.append(node[start:end][pairs])
-            pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[1]), pa.array(pairs[0])], ["a", "b"])
+                    ends = np.sort(node[start:end][pairs], axis=0)
+                    found.append(np.array([np.full(pairs.shape[1], home[start]), ends[1], ends[0]]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["home", "a", "b"])
 
-    sorted_rows = rows.select("group", "size", "node", "part", "bitmap").repartition("group")
+    sorted_rows = rows.select("group", "size", "node", "part", "bitmap", "home").repartition("group")
     sorted_rows = sorted_rows.sortWithinPartitions("group", "size", "node")
-    return sorted_rows.mapInArrow(compared, "a long, b long").distinct()
+    return sorted_rows.mapInArrow(compared, "home long, a long, b long")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, shingle: int) -> DataFrame:
@@ -275,16 +275,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
         stored.where("doc_id IS NOT NULL AND n_shingles > 0")
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "bitmap", "groups")])
-        .checkpoint()
     )
-    shown = nodes.select("node", F.col("n_shingles").alias("size"), "bitmap")
-    groups = shared_groups(nodes).join(shown, "node").checkpoint()
+    groups = shared_groups(nodes).checkpoint()
     # A crowded group is dealt to parts, in another way for each group.
     crowded = groups.groupBy("group").count().where(F.col("count") > GROUP_ROWS)
     crowded = crowded.select("group", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts"))
-    dealt = F.pmod(F.xxhash64("group", "node"), "parts").cast("int")
     groups = groups.join(crowded, "group", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    groups = groups.withColumn("own", dealt)
+    dealt = F.pmod(F.xxhash64("group", "node"), "parts").cast("int")
+    groups = groups.select("node", F.col("group").alias("home"), "parts", dealt.alias("own"))
     links = linked = None
     for step in STEPS:
         rows = groups.withColumn("part", F.col("node"))
@@ -292,13 +290,19 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
             # Only groups whose members aren't all linked are of interest.
             rows = groups.join(linked.withColumnRenamed("component", "part"), "node", "left")
             rows = rows.withColumn("part", F.coalesce("part", "node"))
-            open_groups = rows.groupBy("group").agg(F.min("part").alias("least"), F.max("part").alias("most"))
-            rows = rows.join(open_groups.where("least < most"), "group", "left_semi")
+            open_groups = rows.groupBy("home").agg(F.min("part").alias("least"), F.max("part").alias("most"))
+            rows = rows.join(open_groups.where("least < most"), "home", "left_semi")
         # In the last step, every two parts of a crowded group meet.
         other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)) if step == "all" else F.col("own")
         rows = rows.withColumn("other", other)
-        rows = rows.withColumn("group", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")))
-        new = confirmed(candidates(rows, percent, step), docs, percent, shingle)
+        rows = rows.withColumn("group", F.xxhash64("home", F.least("own", "other"), F.greatest("own", "other")))
+        rows = rows.join(nodes.select("node", F.col("n_shingles").alias("size"), "bitmap"), "node")
+        pairs = candidates(rows, percent, step).checkpoint()
+        if step == "nearest":
+            # A group in which no two members look near now has none later, either.
+            near = pairs.select("home").union(groups.where("parts > 1").select("home")).distinct()
+            groups = groups.join(near, "home", "left_semi")
+        new = confirmed(pairs.select("a", "b").distinct(), docs, percent, shingle)
         links = new if links is None else linked.toDF("a", "b").union(new)
         linked = components(links)
     component_of = nodes.join(linked, "node", "left").select(
