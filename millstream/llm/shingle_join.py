@@ -12,9 +12,10 @@ their sets share is at least 80 % of what they hold together.
   which two bitmaps differ stands for at least one hash that only one set has.
 * Pairs that pass are compared hash by hash.
 
-Each group is first compared with one of its members alone, then each member with the one that
-looks nearest among those not linked to it yet, then with all of these.  What is linked isn't
-compared again, so a large group of near copies never gives all its pairs.
+Each member of a group is first compared with the one that looks nearest, or in large groups
+with the one in the middle; then with the nearest of those not linked to it yet; then with all
+of these.  What is linked isn't compared again, so a large group of near copies never gives all
+its pairs.
 """
 
 from __future__ import annotations
@@ -35,14 +36,16 @@ SHINGLE = 5
 PERCENT = 80
 SEED = 42
 TILE = 256
+# Pairs of rows whose bounds are worked out at once; small groups share such a stack of tiles.
+STACKED = 1 << 18
 GROUP_ROWS = 16_384
 # Which pairs of a group are taken, one step after the other; the last one leaves none out.
-STEPS = ("middle", "nearest", "all")
+STEPS = ("first", "nearest", "all")
 # Hashes in so many texts of a sample are taken for common; this only sets their order.
 SAMPLE = 4096
 COMMON = 8
 # Bits of the smallest and largest bitmaps.
-BITMAPS = (64, 2048)
+BITMAPS = (64, 16_384)
 
 PRINTS = "doc_id long, n_shingles int, set_key long, bitmap binary, groups array<long>"
 
@@ -88,7 +91,7 @@ def print_of(text: str, common: np.ndarray, percent: int, shingle: int) -> tuple
     band = (size.bit_length() - 1) // 2
     bands = [band] + [band + 1] * (100 * size >= percent * 4 ** (band + 1))
     groups = np.concatenate([_mixed(first + np.uint64(b)) for b in bands])
-    bits = min(max(4 ** (bands[-1] + 1) // 2, BITMAPS[0]), BITMAPS[1])
+    bits = min(max(4 ** (bands[-1] + 1), BITMAPS[0]), BITMAPS[1])
     key = np.uint64(xxh64_intdigest(hashes.tobytes(), SEED)).astype(np.int64)
     return size, int(key), bitmap_of(hashes, bits), groups.view(np.int64)
 
@@ -157,54 +160,79 @@ def shared_groups(nodes: DataFrame) -> DataFrame:
     return placed.sortWithinPartitions("group", "node").mapInArrow(kept, "group long, node long").distinct()
 
 
-def _folded(bitmaps: list[bytes]) -> np.ndarray:
-    """The bitmaps as rows of 64-bit numbers, all as short as the shortest.
+def stacked_bitmaps(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """The bitmaps that lie at ``starts`` in ``words``, as rows of ``width`` 64-bit numbers.
 
     Halves of a bitmap laid over each other are the bitmap of half the length.
     """
-    width = min(map(len, bitmaps)) // 8
-    rows = [np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width), axis=0) for b in bitmaps]
-    return np.array(rows)
+    out = np.zeros((len(starts), width), np.uint64)
+    for length in np.unique(lengths[lengths > 0]):
+        at = np.flatnonzero(lengths == length)
+        whole = words[starts[at, None] + np.arange(length)]
+        out[at] = np.bitwise_xor.reduce(whole.reshape(len(at), -1, width), axis=1)
+    return out
 
 
-def near_pairs(sizes: np.ndarray, bitmaps: np.ndarray, part: np.ndarray, percent: int, step: str) -> np.ndarray:
-    """Pairs of rows whose overlap may reach the share, as far as sizes and bitmaps tell.
+def highest_shares(one: list[np.ndarray], other: list[np.ndarray], percent: int) -> np.ndarray:
+    """For stacked tiles: the share that each pair of their rows can reach at most.
 
-    Rows come in order of size.  Rows with equal ``part`` are linked already.  Step
-    "middle" takes only pairs with the row in the middle, "nearest" one pair for each row,
-    that with the highest bound.
+    It is 0 where that is below ``percent`` or the rows are linked already.
     """
-    found, best, partner = [np.empty((2, 0), np.int64)], np.zeros(len(sizes)), np.zeros(len(sizes), np.int64)
-    middle = len(sizes) // 2
-    for i in [middle] if step == "middle" else range(0, len(sizes), TILE):
-        a = np.arange(i, i + 1 if step == "middle" else min(i + TILE, len(sizes)))
-        for j in range(0 if step == "middle" else i, len(sizes), TILE):
-            b = np.arange(j, min(j + TILE, len(sizes)))
-            if percent * sizes[j] > 100 * sizes[a[-1]]:
+    (sizes_a, part_a, bits_a), (sizes_b, part_b, bits_b) = one, other
+    sizes_a, sizes_b = sizes_a[:, :, None], sizes_b[:, None, :]
+    total, differ = sizes_a + sizes_b, 0
+    for k in range(bits_a.shape[2]):
+        differ = differ + np.bitwise_count(bits_a[:, :, None, k] ^ bits_b[:, None, :, k]).astype(np.int32)
+    most = np.minimum((total - differ) // 2, np.minimum(sizes_a, sizes_b))  # of what both sets hold
+    near = (part_a[:, :, None] != part_b[:, None, :]) & (most > 0) & (100 * most >= percent * (total - most))
+    return np.where(near, most / np.maximum(total - most, 1), 0)
+
+
+def near_pairs(sizes: np.ndarray, part: np.ndarray, bitmaps: np.ndarray, percent: int, step: str) -> list[np.ndarray]:
+    """Pairs of rows that may reach the share, as (place in the stack, row, row).
+
+    Groups of one height are stacked: each has a line of ``sizes``, in ascending order and
+    filled up with 0 in front.  Step "nearest" takes one pair for each row, that with the
+    highest bound.  So does "first", but of large groups it takes the pairs with the row in
+    the middle.
+    """
+    columns, (stack, height) = (sizes, part, bitmaps), sizes.shape
+    if step == "first" and height > TILE:
+        middle = height - ((sizes > 0).sum(axis=1) + 1) // 2
+        share = highest_shares([c[np.arange(stack), middle][:, None] for c in columns], columns, percent)
+        place, _, row = np.nonzero(share)
+        return [place, middle[place], row]
+    found, best, partner = [], np.zeros(sizes.shape), np.zeros(sizes.shape, np.int64)
+    for i in range(0, height, TILE):
+        a = [c[:, i : i + TILE] for c in columns]
+        for j in range(i, height, TILE):
+            b = [c[:, j : j + TILE] for c in columns]
+            if (percent * b[0][:, 0] > 100 * a[0][:, -1]).all():
                 break  # all later tiles have still larger sets
-            if percent * sizes[a[0]] > 100 * sizes[b[-1]]:
-                continue
-            apart = part[a, None] != part[None, b]
-            if not apart.any():
-                continue
-            differ = np.zeros(apart.shape, np.int64)
-            for k in range(bitmaps.shape[1]):
-                differ += np.bitwise_count(bitmaps[a, None, k] ^ bitmaps[None, b, k])
-            total = sizes[a, None] + sizes[None, b]
-            most = (total - differ) // 2  # of what both sets hold
-            apart &= 100 * most >= percent * (total - most)
-            if step != "nearest":
-                x, y = np.nonzero(apart)
-                found.append(np.array([a[x], b[y]]))
+            share = highest_shares(a, b, percent)
+            if step == "all":
+                place, x, y = np.nonzero(share)
+                found.append([place, x + i, y + j])
                 continue
-            share = np.where(apart, most / (total - most), 0)
-            for rows, others, shares in ((a, b, share), (b, a, share.T)):
-                at = np.argmax(shares, axis=1)
-                share_at = shares[np.arange(len(rows)), at]
-                better = share_at > best[rows]
-                best[rows[better]], partner[rows[better]] = share_at[better], others[at[better]]
-    near = np.flatnonzero(best)
-    return np.concatenate([*found, np.array([near, partner[near]])], axis=1)
+            for start, other, shares in ((i, j, share), (j, i, share.transpose(0, 2, 1))):
+                rows, highest = slice(start, start + TILE), shares.max(axis=2)
+                better = highest > best[:, rows]
+                partner[:, rows][better] = shares.argmax(axis=2)[better] + other
+                best[:, rows][better] = highest[better]
+    if step == "all":
+        return [np.concatenate(column) for column in zip(*found, strict=True)]
+    place, row = np.nonzero(best)
+    return [place, row, partner[place, row]]
+
+
+def stacks(starts: np.ndarray, counts: np.ndarray, widths: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Groups to compare at once, with their common height and the width of their bitmaps."""
+    heights = np.where(counts > TILE, counts, 1 << np.ceil(np.log2(counts)).astype(np.int64))
+    for height, width in np.unique(np.array([heights, widths]), axis=1).T:
+        chosen = np.flatnonzero((heights == height) & (widths == width))
+        at_once = max(1, STACKED // min(height, TILE) ** 2)
+        for k in range(0, len(chosen), at_once):
+            yield chosen[k : k + at_once], int(height), int(width)
 
 
 def candidates(rows: DataFrame, percent: int, step: str) -> DataFrame:
@@ -217,14 +245,24 @@ def candidates(rows: DataFrame, percent: int, step: str) -> DataFrame:
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches):
             group, size, node, part = (column.to_numpy() for column in batch.columns[:4])
+            bitmap, home = batch.column(4).cast(pa.large_binary()), batch.column(5).to_numpy()
+            ends = np.frombuffer(bitmap.buffers()[1], np.int64)[bitmap.offset :][: len(batch) + 1] // 8
+            words = np.frombuffer(bitmap.buffers()[2], np.uint64, int(ends[-1]))
             bounds = np.r_[np.flatnonzero(np.r_[True, group[1:] != group[:-1]]), len(group)]
-            found, home = [np.empty((3, 0), np.int64)], batch.column(5).to_numpy()
-            for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-                if end - start > 1:
-                    bitmaps = _folded(batch.column(4).slice(start, end - start).to_pylist())
-                    pairs = near_pairs(size[start:end].astype(np.int64), bitmaps, part[start:end], percent, step)
-                    ends = np.sort(node[start:end][pairs], axis=0)
-                    found.append(np.array([np.full(pairs.shape[1], home[start]), ends[1], ends[0]]))
+            widths = np.minimum.reduceat(np.diff(ends), bounds[:-1])
+            several = np.diff(bounds) > 1
+            starts, counts = bounds[:-1][several], np.diff(bounds)[several]
+            found = [np.empty((3, 0), np.int64)]
+            for chosen, height, width in stacks(starts, counts, widths[several]):
+                at = (starts + counts)[chosen, None] + np.arange(-height, 0)
+                filled = at >= starts[chosen, None]
+                at[~filled] = 0
+                lengths = np.where(filled, np.diff(ends)[at], 0)
+                bits = stacked_bitmaps(words, ends[at.ravel()], lengths.ravel(), width).reshape(*at.shape, width)
+                sizes = np.where(filled, size[at], 0).astype(np.int64)
+                place, *pair = near_pairs(sizes, part[at], bits, percent, step)
+                nodes = np.sort([node[at[place, row]] for row in pair], axis=0)
+                found.append(np.array([home[starts[chosen[place]]], nodes[1], nodes[0]]))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["home", "a", "b"])
 
     sorted_rows = rows.select("group", "size", "node", "part", "bitmap", "home").repartition("group")
@@ -268,19 +306,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     Rows without a ``doc_id`` join the documents with an equal set but link none; with no
     such document, their component is NULL.
     """
-    folder = run_folder(docs.sparkSession, "shingle_join")
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "shingle_join")
     prints(docs, percent, shingle).write.parquet(folder)
-    stored = docs.sparkSession.read.parquet(folder)
-    nodes = (
-        stored.where("doc_id IS NOT NULL AND n_shingles > 0")
-        .groupBy("set_key")
-        .agg(F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "bitmap", "groups")])
-    )
+    # Of texts with equal sets, the one with the smallest id stands for all.
+    stored = spark.read.parquet(folder)
+    copied = stored.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    copied = bounded_broadcast(copied.where("n > 1").select("set_key", "first_id").checkpoint())
+    stored = stored.join(copied, "set_key", "left").withColumn("node", F.coalesce("first_id", "doc_id"))
+    nodes = stored.where("n_shingles > 0 AND doc_id = node")
     groups = shared_groups(nodes).checkpoint()
+    large = groups.groupBy("group").count().where(F.col("count") > TILE)
+    groups = groups.join(large, "group", "left").withColumn("parts", F.ceil(F.coalesce("count", F.lit(1)) / GROUP_ROWS).cast("int"))
     # A crowded group is dealt to parts, in another way for each group.
-    crowded = groups.groupBy("group").count().where(F.col("count") > GROUP_ROWS)
-    crowded = crowded.select("group", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts"))
-    groups = groups.join(crowded, "group", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     dealt = F.pmod(F.xxhash64("group", "node"), "parts").cast("int")
     groups = groups.select("node", F.col("group").alias("home"), "parts", dealt.alias("own"))
     links = linked = None
@@ -298,19 +335,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
         rows = rows.withColumn("group", F.xxhash64("home", F.least("own", "other"), F.greatest("own", "other")))
         rows = rows.join(nodes.select("node", F.col("n_shingles").alias("size"), "bitmap"), "node")
         pairs = candidates(rows, percent, step).checkpoint()
-        if step == "nearest":
+        if step != "all":
             # A group in which no two members look near now has none later, either.
-            near = pairs.select("home").union(groups.where("parts > 1").select("home")).distinct()
-            groups = groups.join(near, "home", "left_semi")
+            unsure = large.select("group") if step == "first" else groups.where("parts > 1").select("home")
+            groups = groups.join(pairs.select("home").union(unsure).distinct(), "home", "left_semi")
         new = confirmed(pairs.select("a", "b").distinct(), docs, percent, shingle)
         links = new if links is None else linked.toDF("a", "b").union(new)
         linked = components(links)
-    component_of = nodes.join(linked, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component_id"), F.lit(1).alias("n_least")
-    )
-    joined = stored.join(component_of, (stored.set_key == component_of.set_key) & (F.col("n_shingles") >= F.col("n_least")), "left")
-    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-    return joined.select("doc_id", "n_shingles", F.coalesce("component_id", alone).alias("component_id"))
+    component = F.coalesce("component", "node").alias("component_id")
+    return stored.join(linked, "node", "left").select("doc_id", "n_shingles", component)
 
 
 def document_overlaps(spark: SparkSession, tables: str) -> DataFrame:

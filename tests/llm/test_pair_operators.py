@@ -86,8 +86,8 @@ def test_tiles_skip_other_sizes_and_bitmaps_never_lose_a_pair():
     sets.sort(key=len)
     sizes = np.array([len(s) for s in sets])
     bitmaps = np.array([np.frombuffer(shingle_join.bitmap_of(s, 512), np.uint64) for s in sets])
-    pairs = shingle_join.near_pairs(sizes, bitmaps, np.arange(len(sets)), 80, "all")
-    found = {tuple(sorted(p)) for p in pairs.T.tolist()}
+    _, *pairs = shingle_join.near_pairs(sizes[None], np.arange(len(sets))[None], bitmaps[None], 80, "all")
+    found = {tuple(sorted(p)) for p in np.array(pairs).T.tolist()}
     near = {
         (a, b)
         for a in range(len(sets))
