@@ -1,89 +1,185 @@
 """Language-model scoring: how much better a target model predicts a text than a background model.
 
-Both models are interpolated bigram models with the same smoothing over all words of
-the corpus.  The background model counts the whole corpus, the target model all
-documents marked as good.  A document's score is the mean difference of the two models'
-losses (negative log probabilities) over its words, so texts of any length compare.
-
-The models are tables with one row per pair of neighbouring words, and texts are joined
-to them.  Nothing that grows with the corpus reaches the driver or has to fit in a task.
+Both are interpolated bigram models over the tokens of one tokenizer, which cover every
+text.  The background model counts the whole corpus, the target model all documents marked
+as good.  A document's score is the mean difference of the two models' losses (negative log
+probabilities) over its tokens, so texts of any length compare.
+
+The corpus is dealt to two halves by a hash of each text, and each half is scored by what the
+other half counts.  So a text never meets its own counts, nor those of its exact copies, and
+scores don't tell whether the target holds a document, only whether it reads like one.
+
+What depends on single tokens has the size of the vocabulary and goes to every task.  Pairs of
+tokens grow with the corpus: a fixed number of the commonest goes to every task, and what
+else a text holds is joined to the stored table of all pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.tables import documents, labelled_as, labels, whole_text, words_of
-from millstream.session import bounded_broadcast
+from millstream.llm.packing import byte_level_encoding
+from millstream.llm.tables import documents, labelled_as, labels, whole_text
+from millstream.session import bounded_broadcast, run_folder
 
-# Weight of the bigram estimate; single words have the rest.
+# Weight of the bigram estimate; single tokens have the rest.
 BIGRAM_SHARE = 0.7
-MODELS = ("target", "background")
-# Stands before a text's first word.
-START = 0
-
-
-def word_pairs(docs: DataFrame, *columns: str | Column) -> DataFrame:
-    """``columns`` with each word's hash (``word``) and that of the word before it (``before``).
-
-    A text without words gives one row, whose ``word`` is NULL.
-    """
-    words = F.transform(words_of(F.lower(whole_text())), lambda w: F.xxhash64(w))
-    earlier = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))
-    pairs = F.arrays_zip(F.concat(F.array(F.lit(START).cast("long")), earlier).alias("before"), F.col("words").alias("word"))
-    listed = docs.select(*columns, words.alias("words"))
-    return listed.select(*listed.columns[:-1], F.inline(pairs).alias("before", "word"))
-
-
-def train(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``before``, ``word`` and the loss of the word under each model, for every pair in ``docs``.
-
-    The background counts every row of ``docs``, the target those whose ``doc_id``
-    is in ``target``, which lists each id once.
-    """
-    chosen = bounded_broadcast(target.select("doc_id", F.lit(1).alias("chosen")))
-    pairs = (
-        word_pairs(docs.join(chosen, "doc_id", "left"), "chosen")
-        .where("word IS NOT NULL")
-        .groupBy("before", "word")
-        .agg(F.count("chosen").alias("target"), F.count(F.lit(1)).alias("background"))
-    )
-    earlier = pairs.groupBy("before").agg(*[F.sum(m).alias(f"{m}_before") for m in MODELS])
-    single = pairs.groupBy("word").agg(*[F.sum(m).alias(f"{m}_word") for m in MODELS])
-    totals = single.agg(F.count(F.lit(1)).alias("n_words"), *[F.sum(f"{m}_word").alias(f"{m}_all") for m in MODELS])
-
-    def loss(model: str) -> Column:
-        alone = (F.col(f"{model}_word") + 1) / (F.col(f"{model}_all") + F.col("n_words"))
-        after = F.col(model) / F.greatest(F.col(f"{model}_before"), F.lit(1))
-        return -F.log(BIGRAM_SHARE * after + (1 - BIGRAM_SHARE) * alone)
-
-    return (
-        pairs.join(earlier, "before")
-        .join(single, "word")
-        .crossJoin(F.broadcast(totals))
-        .select("before", "word", *[loss(m).alias(f"{m}_loss") for m in MODELS])
-    )
-
-
-def score_documents(docs: DataFrame, losses: DataFrame) -> DataFrame:
-    """Mean losses per word of every row and their difference.
-
-    ``losses`` must come from a corpus that holds ``docs``.  Returns ``doc_id``,
-    ``n_tokens``, ``target_loss``, ``background_loss`` and ``difference`` (below 0:
-    likelier in the target).  A text without words has losses 0.
+# Token ids are below this; a pair's key is ((half * IDS) + token before) * IDS + token.
+IDS = 1 << 16
+# Stands before a text's first token.
+START = IDS - 1
+# At most so many pairs go to every task, 24 bytes each.
+COMMON_PAIRS = 1 << 20
+
+PAIRS = "key long, target long, background long"
+GAINS = "key long, background long, target_gain double, background_gain double"
+SCORED = "doc_id long, row long, n_tokens long, target_loss double, background_loss double, others array<long>"
+
+
+def half_of(text: str = "text"):
+    """0 or 1; equal texts have the same."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
+
+
+def pair_keys(texts: pa.Array, halves: np.ndarray, encoding) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all pairs of neighbouring tokens, text by text, and the tokens of each text."""
+    ids = [np.array(encoding.encode(text.as_py(), allowed_special="all"), np.int64) for text in texts]
+    sizes = np.array([len(i) for i in ids], np.int64)
+    tokens = np.concatenate([*ids, np.empty(0, np.int64)])
+    before = np.r_[START, tokens[:-1]][: len(tokens)]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+    return (np.repeat(halves, sizes) * IDS + before) * IDS + tokens, sizes
+
+
+def count_pairs(docs: DataFrame, target: DataFrame, tokenizer: str) -> DataFrame:
+    """How often each half has each pair, in all documents and in those that ``target`` lists."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = byte_level_encoding(tokenizer)
+        for batch in batches:
+            keys, sizes = pair_keys(batch.column(0), batch.column(1).to_numpy(), encoding)
+            chosen = np.repeat(batch.column(2).to_numpy(), sizes)
+            found, place = np.unique(keys, return_inverse=True)
+            columns = [found, np.bincount(place[chosen > 0], minlength=len(found)), np.bincount(place, minlength=len(found))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "target", "background"])
+
+    chosen = bounded_broadcast(target.select("doc_id", F.lit(1).alias("in_target")))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id", "left")
+    texts = texts.select("text", half_of(), F.coalesce("in_target", F.lit(0)))
+    return texts.mapInArrow(counted, PAIRS).groupBy("key").agg(*[F.sum(m).alias(m) for m in ("target", "background")])
+
+
+class Models:
+    """Both models of each half, as stored pair counts and arrays over the vocabulary."""
+
+    def __init__(self, pairs: DataFrame):
+        self.pairs = pairs
+        # Of each model and half: how often a token stands before another, and its loss on its own.
+        self.before, self.alone = np.zeros((2, 2 * IDS)), np.zeros((2, 2 * IDS))
+        token, before = F.col("key") % IDS, F.floor(F.col("key") / IDS) % IDS
+        half = F.floor(F.col("key") / IDS**2) * IDS
+        for counts, place in ((self.before, half + before), (self.alone, half + token)):
+            sums = pairs.groupBy(place.alias("place")).agg(F.sum("target"), F.sum("background")).toArrow()
+            for model in range(2):
+                counts[model, sums[0].to_numpy()] = sums[model + 1].to_numpy()
+        known = int((self.alone[1].reshape(2, IDS).sum(axis=0) > 0).sum())
+        for model in range(2):
+            halves = self.alone[model].reshape(2, IDS)
+            halves[:] = -np.log((1 - BIGRAM_SHARE) * (halves + 1) / (halves.sum(axis=1, keepdims=True) + max(known, 1)))
+
+    def gains(self) -> DataFrame:
+        """How much each model's loss falls where it has seen the pair, beside the pair's count."""
+        shared = self.pairs.sparkSession.sparkContext.broadcast((self.before, self.alone))
+
+        def gained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            before, alone = shared.value
+            for batch in batches:
+                key, *counts = (column.to_numpy() for column in batch.columns)
+                earlier, single = key // IDS, key // IDS**2 * IDS + key % IDS
+                gain = [
+                    np.log1p(BIGRAM_SHARE * counts[m] / np.maximum(before[m, earlier], 1) * np.exp(alone[m, single]))
+                    for m in range(2)
+                ]
+                columns = [key, counts[1], *gain]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in GAINS.split(", ")])
+
+        return self.pairs.mapInArrow(gained, GAINS)
+
+
+def train(docs: DataFrame, target: DataFrame, tokenizer: str) -> Models:
+    """Count the pairs of all ``docs`` and of those whose ``doc_id`` is in ``target``, once each."""
+    folder = run_folder(docs.sparkSession, "language_model")
+    count_pairs(docs, target, tokenizer).write.parquet(folder)
+    return Models(docs.sparkSession.read.schema(PAIRS).parquet(folder))
+
+
+def least_common(pairs: DataFrame, most: int = COMMON_PAIRS) -> int:
+    """The smallest power of 2 such that at most ``most`` pairs occur so often."""
+    sizes = pairs.groupBy((F.length(F.bin("background")) - 1).alias("power")).count().orderBy(F.desc("power")).collect()
+    least, total = 1 << (sizes[0]["power"] + 1 if sizes else 0), 0
+    for power, count in sizes:
+        total += count
+        if total > most:
+            break
+        least = 1 << power
+    return least
+
+
+def score_documents(docs: DataFrame, models: Models, tokenizer: str, common_pairs: int = COMMON_PAIRS) -> DataFrame:
+    """Mean losses per token of every row and their difference.
+
+    Returns ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``difference``
+    (below 0: reads more like the target).  Texts that are NULL or empty have no tokens and
+    losses 0.  Rows with equal texts have equal scores.
     """
-    means = [F.coalesce(F.avg(f"{m}_loss"), F.lit(0.0)).alias(f"{m}_loss") for m in MODELS]
-    return (
-        word_pairs(docs, "doc_id", F.monotonically_increasing_id().alias("row"))
-        .join(losses, ["before", "word"], "left")
-        .groupBy("row", "doc_id")
-        .agg(F.count("word").alias("n_tokens"), *means)
-        .select("doc_id", "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("difference"))
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "language_model_scores")
+    gains, least = models.gains(), least_common(models.pairs, common_pairs)
+    common = gains.where(F.col("background") >= least).orderBy("key").toArrow()
+    known = [common[name].to_numpy() for name in ("key", "target_gain", "background_gain")]
+    shared = spark.sparkContext.broadcast((models.alone, known))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = byte_level_encoding(tokenizer)
+        alone, (common_keys, *common_gains) = shared.value
+        for batch in batches:
+            # Each text meets the counts of the other half.
+            keys, sizes = pair_keys(batch.column(2), 1 - batch.column(3).to_numpy(), encoding)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.searchsorted(common_keys, keys)
+            at[at == len(common_keys)] = 0
+            hit = common_keys[at] == keys if len(common_keys) else np.zeros(len(keys), bool)
+            losses = []
+            for model in range(2):
+                loss = alone[model, keys // IDS**2 * IDS + keys % IDS]
+                loss[hit] -= common_gains[model][at[hit]]
+                losses.append(np.bincount(text, loss, minlength=len(sizes)))
+            # Where all pairs are common, a missing one was never seen.
+            rest = ~hit & (least > 1)
+            ends = np.r_[0, np.cumsum(np.bincount(text[rest], minlength=len(sizes)))].astype(np.int32)
+            columns = [*batch.columns[:2], pa.array(sizes), *map(pa.array, losses), pa.ListArray.from_arrays(ends, keys[rest])]
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SCORED.split(", ")])
+
+    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
+    texts.withColumn("half", half_of()).mapInArrow(scored, SCORED).write.parquet(folder)
+    stored = spark.read.schema(SCORED).parquet(folder)
+    others = stored.select("row", F.explode("others").alias("key")).join(gains.where(F.col("background") < least), "key")
+    gained = others.groupBy("row").agg(*[F.sum(f"{m}_gain").alias(f"{m}_gain") for m in ("target", "background")])
+    target, background = (
+        ((F.col(f"{m}_loss") - F.coalesce(f"{m}_gain", F.lit(0.0))) / F.greatest("n_tokens", F.lit(1))).alias(f"{m}_loss")
+        for m in ("target", "background")
     )
+    means = stored.join(gained, "row", "left").select("doc_id", "n_tokens", target, background)
+    return means.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 
 def document_losses(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document of the corpus; the target is all documents labelled as good."""
-    docs = documents(spark, tables)
-    return score_documents(docs, train(docs, labelled_as(labels(spark, tables), "quality", 1)))
+    docs, tokenizer = documents(spark, tables), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    models = train(docs, labelled_as(labels(spark, tables), "quality", 1), tokenizer)
+    return score_documents(docs, models, tokenizer)

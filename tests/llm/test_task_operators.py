@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millstream.llm import language_model, packing, quality_model, sentencepieces, simhash, toxicity
 
@@ -140,30 +146,65 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [scores[k] >= 0.5 for k in range(len(odd))] == [True] * 5 + [False] * 3
 
 
-def test_target_like_documents_lose_less_under_the_target_model(spark, docs, nothing):
-    # Made-up corpus of two word orders.
-    texts = ["red fish swim far" if k % 2 else "far swim fish red" for k in range(100)]
-    corpus = spark.createDataFrame([*enumerate(t + " " + t for t in texts)], "doc_id long, text string")
-    losses = language_model.train(corpus, corpus.where("doc_id % 2 = 1 AND doc_id < 50"))
-    rows = language_model.score_documents(corpus, losses).collect()
-    assert len(rows) == 100
-    assert all((r["difference"] < 0) == (r["doc_id"] % 2 == 1) and r["n_tokens"] == 8 for r in rows)
-    odd = language_model.score_documents(docs, language_model.train(docs, nothing)).collect()
-    assert len(odd) == docs.count() and all(np.isfinite(r["difference"]) for r in odd)
-    assert language_model.score_documents(nothing, language_model.train(nothing, nothing)).count() == 0
-
-
-def test_models_count_every_word_and_pair(spark):
-    # Made-up words, more of them than a fixed vocabulary of 50,000 would hold.
-    texts = [" ".join(f"w{200 * k + i}" for i in range(200)) for k in range(300)]
-    corpus = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
-    rows = language_model.score_documents(corpus, language_model.train(corpus, corpus.where("doc_id < 150"))).collect()
-    share, words = language_model.BIGRAM_SHARE, 60_000
-    first = {True: share / 150, False: 0.0}  # each text's first word follows the start
-    for row in rows:
-        good = row["doc_id"] < 150
-        alone = (1 - share) * (1 + good) / (words / 2 + words)
-        target = -(np.log(first[good] + alone) + 199 * np.log(share * good + alone)) / 200
-        alone = (1 - share) * 2 / (2 * words)
-        background = -(np.log(share / 300 + alone) + 199 * np.log(share + alone)) / 200
-        assert (row["target_loss"], row["background_loss"]) == pytest.approx((target, background))
+def plain_losses(rows: list[tuple], target: set, halves: dict, encoding) -> dict:
+    """(target loss, background loss) per token of each text, by plain counts of the other half."""
+    ids = {i: encoding.encode(text) for i, text in rows}
+    known = len({t for i in ids for t in ids[i]})
+    out = {}
+    for i, _ in rows:
+        losses = []
+        for chosen in (target, set(ids)):
+            others = [[None, *ids[k]] for k in ids if halves[k] != halves[i] and k in chosen]
+            pairs = Counter(p for o in others for p in pairwise(o))
+            before, single = Counter(p[0] for p in pairs.elements()), Counter(p[1] for p in pairs.elements())
+            total = 0.0
+            for b, t in pairwise([None, *ids[i]]):
+                alone = (single[t] + 1) / (single.total() + known)
+                total -= math.log(0.7 * pairs[b, t] / max(before[b], 1) + 0.3 * alone)
+            losses.append(total / max(len(ids[i]), 1))
+        out[i] = losses
+    return out
+
+
+@pytest.fixture(scope="module")
+def corpus(spark):
+    """Made-up texts of two kinds: rows below 200 speak of presses, the others of gardens."""
+    rng = random.Random(7)
+    kinds = (["press", "warm", "steel", "runs", "oil"], ["garden", "rose", "grows", "rain", "soil"])
+    shared = ["the", "a", "today", "and", "is", "was"]
+    texts = [" ".join(rng.choice(kinds[k // 200] + shared) for _ in range(40)) for k in range(400)]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("in_target", F.lit(1)).cache()
+
+
+@pytest.mark.parametrize("common", [0, 40, 1 << 20])
+def test_losses_equal_plain_counts_however_pairs_are_looked_up(corpus, tokenizers, common):
+    tokenizer, rows = f"{tokenizers}/byte_bpe_50k.json", corpus.where("doc_id % 10 = 0")
+    models = language_model.train(rows, rows.where("doc_id < 100"), tokenizer)
+    found = language_model.score_documents(rows, models, tokenizer, common).collect()
+    halves = {r[0]: r[1] for r in rows.select("doc_id", language_model.half_of()).collect()}
+    texts = [(r["doc_id"], r["text"]) for r in rows.collect()]
+    expected = plain_losses(texts, {i for i in halves if i < 100}, halves, packing.byte_level_encoding(tokenizer))
+    assert len(found) == len(expected) and len(set(halves.values())) == 2
+    for row in found:
+        assert [row["target_loss"], row["background_loss"]] == pytest.approx(expected[row["doc_id"]])
+
+
+def test_loss_difference_tells_how_a_text_reads_not_whether_it_was_counted(corpus, tokenizers):
+    tokenizer = f"{tokenizers}/byte_bpe_50k.json"
+    models = language_model.train(corpus, corpus.where("doc_id < 100"), tokenizer)
+    score = {r["doc_id"]: r["difference"] for r in language_model.score_documents(corpus, models, tokenizer).collect()}
+    counted, alike, others = ([score[i] for i in range(k, k + n)] for k, n in ((0, 100), (100, 100), (200, 200)))
+    assert max(counted + alike) < min(others)
+    above = sum(a > b for a in counted for b in alike) / len(counted) / len(alike)
+    assert 0.35 < above < 0.65
+
+
+def test_losses_of_odd_rows(docs, nothing, tokenizers):
+    tokenizer = f"{tokenizers}/byte_bpe_50k.json"
+    rows = language_model.score_documents(docs, language_model.train(docs, nothing, tokenizer), tokenizer).collect()
+    found = {r["doc_id"]: r for r in rows}
+    assert len(rows) == docs.count()
+    assert found[0][1:] == found[10][1:]
+    assert (found[20]["n_tokens"], found[20]["difference"]) == (found[30]["n_tokens"], found[30]["difference"]) == (0, 0)
+    empty = language_model.train(nothing, nothing, tokenizer)
+    assert language_model.score_documents(nothing, empty, tokenizer).count() == 0
