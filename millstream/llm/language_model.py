@@ -9,7 +9,7 @@ The corpus is dealt to two halves by a hash of each text, and each half is score
 other half counts.  So a text never meets its own counts, nor those of its exact copies, and
 scores don't tell whether the target holds a document, only whether it reads like one.
 
-What depends on single tokens has the size of the vocabulary and goes to every task.  Pairs of
+Texts are tokenized once and their token ids are stored.  What depends on single tokens has the size of the vocabulary and goes to every task.  Pairs of
 tokens grow with the corpus: a fixed number of the commonest goes to every task, and what
 else a text holds is joined to the stored table of all pairs.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,10 @@ IDS = 1 << 16
 START = IDS - 1
 # At most so many pairs go to every task, 24 bytes each.
 COMMON_PAIRS = 1 << 20
+# Tokens worked on at a time; a longer text is worked on alone.
+TOKENS = 1 << 20
 
+IDS_OF = "doc_id long, row long, half int, ids binary"
 PAIRS = "key long, target long, background long"
 GAINS = "key long, background long, target_gain double, background_gain double"
 SCORED = "doc_id long, row long, n_tokens long, target_loss double, background_loss double, others array<long>"
@@ -47,32 +51,53 @@ def half_of(text: str = "text"):
     return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
 
-def pair_keys(texts: pa.Array, halves: np.ndarray, encoding) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all pairs of neighbouring tokens, text by text, and the tokens of each text."""
-    ids = [np.array(encoding.encode(text.as_py(), allowed_special="all"), np.int64) for text in texts]
-    sizes = np.array([len(i) for i in ids], np.int64)
-    tokens = np.concatenate([*ids, np.empty(0, np.int64)])
+def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The stored token ids (unsigned 16-bit) of every row, with a ``row`` number and the text's half."""
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = byte_level_encoding(tokenizer)
+        for batch in batches:
+            ids = [encoding.encode_to_numpy(t.as_py(), allowed_special="all").astype(np.uint16).tobytes() for t in batch.column(3)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())], ["doc_id", "row", "half", "ids"])
+
+    folder = run_folder(docs.sparkSession, "language_model_ids")
+    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
+    texts.select("doc_id", "row", half_of().alias("half"), "text").mapInArrow(encoded, IDS_OF).write.parquet(folder)
+    return docs.sparkSession.read.schema(IDS_OF).parquet(folder)
+
+
+def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The same rows, few at a time, with the number of tokens of each and all their tokens; ids come last."""
+    for batch in batches:
+        ids = batch.column(batch.num_columns - 1)
+        sizes = np.array([len(i.as_buffer()) // 2 for i in ids], np.int64)
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // TOKENS)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            tokens = np.frombuffer(b"".join(i.as_buffer() for i in ids[start:end]), np.uint16)
+            yield batch.slice(start, end - start), sizes[start:end], tokens.astype(np.int64)
+
+
+def pair_keys(tokens: np.ndarray, sizes: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """The keys of all pairs of neighbouring tokens, text by text."""
     before = np.r_[START, tokens[:-1]][: len(tokens)]
     before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
-    return (np.repeat(halves, sizes) * IDS + before) * IDS + tokens, sizes
+    return (np.repeat(halves, sizes) * IDS + before) * IDS + tokens
 
 
-def count_pairs(docs: DataFrame, target: DataFrame, tokenizer: str) -> DataFrame:
+def count_pairs(encoded: DataFrame, target: DataFrame) -> DataFrame:
     """How often each half has each pair, in all documents and in those that ``target`` lists."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer)
-        for batch in batches:
-            keys, sizes = pair_keys(batch.column(0), batch.column(1).to_numpy(), encoding)
-            chosen = np.repeat(batch.column(2).to_numpy(), sizes)
-            found, place = np.unique(keys, return_inverse=True)
-            columns = [found, np.bincount(place[chosen > 0], minlength=len(found)), np.bincount(place, minlength=len(found))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "target", "background"])
+        for batch, sizes, tokens in in_portions(batches):
+            halves, chosen = (batch.column(k).to_numpy() for k in range(2))
+            keys = pair_keys(tokens, sizes, halves) * 2 + np.repeat(chosen, sizes)
+            found, counts = np.unique(keys, return_counts=True)
+            columns = [pa.array(c) for c in (found // 2, found % 2 * counts, counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "target", "background"])
 
     chosen = bounded_broadcast(target.select("doc_id", F.lit(1).alias("in_target")))
-    texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id", "left")
-    texts = texts.select("text", half_of(), F.coalesce("in_target", F.lit(0)))
-    return texts.mapInArrow(counted, PAIRS).groupBy("key").agg(*[F.sum(m).alias(m) for m in ("target", "background")])
+    rows = encoded.join(chosen, "doc_id", "left").select("half", F.coalesce("in_target", F.lit(0)), "ids")
+    return rows.mapInArrow(counted, PAIRS).groupBy("key").agg(*[F.sum(m).alias(m) for m in ("target", "background")])
 
 
 class Models:
@@ -112,11 +137,11 @@ class Models:
         return self.pairs.mapInArrow(gained, GAINS)
 
 
-def train(docs: DataFrame, target: DataFrame, tokenizer: str) -> Models:
-    """Count the pairs of all ``docs`` and of those whose ``doc_id`` is in ``target``, once each."""
-    folder = run_folder(docs.sparkSession, "language_model")
-    count_pairs(docs, target, tokenizer).write.parquet(folder)
-    return Models(docs.sparkSession.read.schema(PAIRS).parquet(folder))
+def train(encoded: DataFrame, target: DataFrame) -> Models:
+    """Count the pairs of all texts and of those whose ``doc_id`` is in ``target``, which lists each once."""
+    folder = run_folder(encoded.sparkSession, "language_model")
+    count_pairs(encoded, target).write.parquet(folder)
+    return Models(encoded.sparkSession.read.schema(PAIRS).parquet(folder))
 
 
 def least_common(pairs: DataFrame, most: int = COMMON_PAIRS) -> int:
@@ -131,42 +156,38 @@ def least_common(pairs: DataFrame, most: int = COMMON_PAIRS) -> int:
     return least
 
 
-def score_documents(docs: DataFrame, models: Models, tokenizer: str, common_pairs: int = COMMON_PAIRS) -> DataFrame:
-    """Mean losses per token of every row and their difference.
+def score_documents(encoded: DataFrame, models: Models, common_pairs: int = COMMON_PAIRS) -> DataFrame:
+    """Mean losses per token of every row of ``encode`` and their difference.
 
     Returns ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``difference``
     (below 0: reads more like the target).  Texts that are NULL or empty have no tokens and
     losses 0.  Rows with equal texts have equal scores.
     """
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "language_model_scores")
+    spark, folder = encoded.sparkSession, run_folder(encoded.sparkSession, "language_model_scores")
     gains, least = models.gains(), least_common(models.pairs, common_pairs)
     common = gains.where(F.col("background") >= least).orderBy("key").toArrow()
     known = [common[name].to_numpy() for name in ("key", "target_gain", "background_gain")]
     shared = spark.sparkContext.broadcast((models.alone, known))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer)
         alone, (common_keys, *common_gains) = shared.value
-        for batch in batches:
+        for batch, sizes, tokens in in_portions(batches):
             # Each text meets the counts of the other half.
-            keys, sizes = pair_keys(batch.column(2), 1 - batch.column(3).to_numpy(), encoding)
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            at = np.searchsorted(common_keys, keys)
-            at[at == len(common_keys)] = 0
+            keys, place = np.unique(pair_keys(tokens, sizes, 1 - batch.column(2).to_numpy()), return_inverse=True)
+            at = np.minimum(np.searchsorted(common_keys, keys), max(len(common_keys) - 1, 0))
             hit = common_keys[at] == keys if len(common_keys) else np.zeros(len(keys), bool)
-            losses = []
+            text, losses = np.repeat(np.arange(len(sizes)), sizes), []
             for model in range(2):
                 loss = alone[model, keys // IDS**2 * IDS + keys % IDS]
                 loss[hit] -= common_gains[model][at[hit]]
-                losses.append(np.bincount(text, loss, minlength=len(sizes)))
+                losses.append(np.bincount(text, loss[place], minlength=len(sizes)))
             # Where all pairs are common, a missing one was never seen.
-            rest = ~hit & (least > 1)
+            rest = (~hit & (least > 1))[place]
             ends = np.r_[0, np.cumsum(np.bincount(text[rest], minlength=len(sizes)))].astype(np.int32)
-            columns = [*batch.columns[:2], pa.array(sizes), *map(pa.array, losses), pa.ListArray.from_arrays(ends, keys[rest])]
+            columns = [*batch.columns[:2], pa.array(sizes), *map(pa.array, losses), pa.ListArray.from_arrays(ends, keys[place[rest]])]
             yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SCORED.split(", ")])
 
-    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
-    texts.withColumn("half", half_of()).mapInArrow(scored, SCORED).write.parquet(folder)
+    encoded.mapInArrow(scored, SCORED).write.parquet(folder)
     stored = spark.read.schema(SCORED).parquet(folder)
     others = stored.select("row", F.explode("others").alias("key")).join(gains.where(F.col("background") < least), "key")
     gained = others.groupBy("row").agg(*[F.sum(f"{m}_gain").alias(f"{m}_gain") for m in ("target", "background")])
@@ -181,5 +202,5 @@ def score_documents(docs: DataFrame, models: Models, tokenizer: str, common_pair
 def document_losses(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document of the corpus; the target is all documents labelled as good."""
     docs, tokenizer = documents(spark, tables), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    models = train(docs, labelled_as(labels(spark, tables), "quality", 1), tokenizer)
-    return score_documents(docs, models, tokenizer)
+    encoded = encode(docs, tokenizer)
+    return score_documents(encoded, train(encoded, labelled_as(labels(spark, tables), "quality", 1)))

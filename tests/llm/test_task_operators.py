@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,11 +177,21 @@ def corpus(spark):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("in_target", F.lit(1)).cache()
 
 
+def test_portions_hold_all_tokens_and_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS", 10)
+    ids = [np.arange(n, dtype=np.uint16) for n in (4, 0, 5, 3, 25, 0, 1, 2)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array([i.tobytes() for i in ids])], ["row", "ids"])
+    portions = list(language_model.in_portions([batch, batch.slice(0, 0)]))
+    assert [r for part, _, _ in portions for r in part.column(0).to_pylist()] == list(range(8))
+    assert np.array_equal(np.concatenate([tokens for _, _, tokens in portions]), np.concatenate(ids))
+    assert all(len(tokens) == sizes.sum() and sizes[:-1].sum() <= 10 for _, sizes, tokens in portions)
+
+
 @pytest.mark.parametrize("common", [0, 40, 1 << 20])
 def test_losses_equal_plain_counts_however_pairs_are_looked_up(corpus, tokenizers, common):
     tokenizer, rows = f"{tokenizers}/byte_bpe_50k.json", corpus.where("doc_id % 10 = 0")
-    models = language_model.train(rows, rows.where("doc_id < 100"), tokenizer)
-    found = language_model.score_documents(rows, models, tokenizer, common).collect()
+    encoded = language_model.encode(rows, tokenizer)
+    found = language_model.score_documents(encoded, language_model.train(encoded, rows.where("doc_id < 100")), common).collect()
     halves = {r[0]: r[1] for r in rows.select("doc_id", language_model.half_of()).collect()}
     texts = [(r["doc_id"], r["text"]) for r in rows.collect()]
     expected = plain_losses(texts, {i for i in halves if i < 100}, halves, packing.byte_level_encoding(tokenizer))
@@ -190,9 +201,9 @@ def test_losses_equal_plain_counts_however_pairs_are_looked_up(corpus, tokenizer
 
 
 def test_loss_difference_tells_how_a_text_reads_not_whether_it_was_counted(corpus, tokenizers):
-    tokenizer = f"{tokenizers}/byte_bpe_50k.json"
-    models = language_model.train(corpus, corpus.where("doc_id < 100"), tokenizer)
-    score = {r["doc_id"]: r["difference"] for r in language_model.score_documents(corpus, models, tokenizer).collect()}
+    encoded = language_model.encode(corpus, f"{tokenizers}/byte_bpe_50k.json")
+    models = language_model.train(encoded, corpus.where("doc_id < 100"))
+    score = {r["doc_id"]: r["difference"] for r in language_model.score_documents(encoded, models).collect()}
     counted, alike, others = ([score[i] for i in range(k, k + n)] for k, n in ((0, 100), (100, 100), (200, 200)))
     assert max(counted + alike) < min(others)
     above = sum(a > b for a in counted for b in alike) / len(counted) / len(alike)
@@ -201,10 +212,11 @@ def test_loss_difference_tells_how_a_text_reads_not_whether_it_was_counted(corpu
 
 def test_losses_of_odd_rows(docs, nothing, tokenizers):
     tokenizer = f"{tokenizers}/byte_bpe_50k.json"
-    rows = language_model.score_documents(docs, language_model.train(docs, nothing, tokenizer), tokenizer).collect()
+    encoded = language_model.encode(docs, tokenizer)
+    rows = language_model.score_documents(encoded, language_model.train(encoded, nothing)).collect()
     found = {r["doc_id"]: r for r in rows}
     assert len(rows) == docs.count()
     assert found[0][1:] == found[10][1:]
     assert (found[20]["n_tokens"], found[20]["difference"]) == (found[30]["n_tokens"], found[30]["difference"]) == (0, 0)
-    empty = language_model.train(nothing, nothing, tokenizer)
-    assert language_model.score_documents(nothing, empty, tokenizer).count() == 0
+    empty = language_model.encode(nothing, tokenizer)
+    assert language_model.score_documents(empty, language_model.train(empty, nothing)).count() == 0
