@@ -247,3 +247,14 @@ def reading_rate(envelopes: DataFrame) -> DataFrame:
     return envelopes.groupBy(
         F.col("key").cast("string").alias("key"), hour_start("timestamp").alias("hour_start")
     ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def count_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows that two tables hold in different numbers, with ``expected`` and ``found`` counts.
+
+    Both have the same columns.  NULL equals NULL and NaN equals NaN.  Rows are counted
+    within each task before they are shuffled.
+    """
+    both = expected.withColumn("_side", F.lit(0)).unionByName(found.withColumn("_side", F.lit(1)))
+    counts = [F.count_if(F.col("_side") == side).alias(name) for side, name in enumerate(("expected", "found"))]
+    return both.groupBy(*expected.columns).agg(*counts).where("expected <> found")

@@ -31,7 +31,7 @@ received AS (SELECT timezone('UTC', timestamp)::DATE AS day, count(*) AS records
 SELECT day, records, records - rejected - loaded AS repeats, rejected, loaded FROM received JOIN judged USING (day)"""
 
 
-def _replace_days(rows: DataFrame, path: str) -> None:
+def replace_days(rows: DataFrame, path: str) -> None:
     """Write ``rows`` so that only the days they hold are replaced."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day").parquet(path)
@@ -57,7 +57,7 @@ def load_days(
         F.first(F.struct(*columns)).alias("reading"), F.count(F.lit(1)).alias("copies")
     )
     stored = once.select("timestamp", "reading.*", "copies", day.alias("day"))
-    _replace_days(stored.hint("rebalance", "day"), f"{folder}/readings")
+    replace_days(stored.hint("rebalance", "day"), f"{folder}/readings")
 
     loaded = _stored(spark, folder)
     if days is not None:
@@ -68,7 +68,7 @@ def load_days(
         F.count("reason").alias("rejected"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("loaded"),
     )
-    _replace_days(ledger.coalesce(1), f"{folder}/ledger")
+    replace_days(ledger.coalesce(1), f"{folder}/ledger")
 
 
 def _stored(spark: SparkSession, folder: str) -> DataFrame:

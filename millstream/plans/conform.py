@@ -71,6 +71,27 @@ judged AS (
     FROM sel LEFT JOIN sensors c ON sel.s = c.sensor LEFT JOIN counted k ON sel.feed_id = k.feed_id
 )
 SELECT feed_id, status, CASE WHEN status = 'ok' THEN n ELSE 0 END AS n_sensors FROM judged"""
+FEED_LOAD_SQL = f"""WITH {_SELECTORS},
+runs AS (
+    SELECT epoch_us(launched) AS begun, seconds, coalesce(loops, 2) AS loops, k.n AS sensors,
+           CASE WHEN TRY_CAST(rate AS DOUBLE) > 0 AND isfinite(TRY_CAST(rate AS DOUBLE)) THEN TRY_CAST(rate AS DOUBLE) END AS rate
+    FROM feeds JOIN (SELECT feed_id, count(*) AS n FROM chosen GROUP BY feed_id) k USING (feed_id)
+    WHERE coalesce(seconds, loops, 2) > 0
+),
+timed AS (
+    SELECT *, begun + coalesce(seconds::DOUBLE, loops / rate, 0) * 1000000 AS until,
+           CASE WHEN seconds IS NULL THEN loops ELSE rate * seconds END * sensors AS readings
+    FROM runs
+),
+hours AS (
+    SELECT *, unnest(generate_series(begun // 3600000000, greatest(begun // 3600000000, ceil(until / 3600000000)::BIGINT - 1))) AS hour
+    FROM timed
+)
+SELECT timezone('UTC', make_timestamp(hour * 3600000000)) AS hour_start,
+       coalesce(sum(readings * CASE WHEN until > begun THEN (least(until, (hour + 1) * 3600000000) - greatest(begun, hour * 3600000000))
+                                                         / (until - begun) ELSE 1 END), 0) AS planned,
+       count(*) FILTER (readings IS NULL) AS unthrottled
+FROM hours GROUP BY hour"""
 CONFORM_READINGS_SQL = f"""{C}
 SELECT key, sensor, machine, units, time, value, timestamp, label, mean, stddev, plant FROM valid"""
 REJECT_READINGS_SQL = f"""{C}
@@ -167,6 +188,11 @@ def feed_selection(spark: SparkSession, tables: str) -> DataFrame:
     return fd.feed_selection(common.feeds(spark, tables), common.catalog(spark, tables))
 
 
+def feed_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings expected from the launched feeds in each hour, to plan the topic's capacity."""
+    return fd.feed_load(common.feeds(spark, tables), common.catalog(spark, tables))
+
+
 def feed_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Each producer feed's selector status and number of selected sensors."""
     return fd.feed_validation(common.feeds(spark, tables), common.catalog(spark, tables))

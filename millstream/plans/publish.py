@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millstream.functions.decode import decode_readings, with_label
 from millstream.functions.encode import encode_reading, epoch_millis, message_key, round_value, to_envelopes
+from millstream.operators.quality import count_differences
 from millstream.plans import common
 from millstream.session import run_folder
 from millstream.sources.topic import read_envelopes, write_envelopes
@@ -109,3 +110,15 @@ def conformed_republish(spark: SparkSession, tables: str) -> DataFrame:
     out = run_folder(spark, "conformed_republish") + "/envelopes"
     write_envelopes(clean_envelopes(common.envelopes(spark, tables), common.catalog(spark, tables)), out)
     return read_envelopes(spark, out).select("key", "value", "timestamp")
+
+
+def clean_topic_audit(published: DataFrame, archive: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Records that a clean topic lost or holds too often, measured by the raw archive.
+
+    Compares what ``published`` holds with what republishing the whole ``archive`` gives.
+    Records are the same if their timestamp and decoded fields are, however they are spelt.
+    """
+    expected, found = (decode_readings(side).drop("key") for side in (clean_envelopes(archive, catalog), published))
+    return count_differences(expected, found).select(
+        "timestamp", "sensor", "machine", "units", "time", "value", "expected", "found"
+    )

@@ -107,7 +107,7 @@ def write_topic(
     """Publish ``key``/``value`` (and ``timestamp`` if present) records to Kafka.
 
     A stream of records is published continuously: its running query is returned
-    and resumes from ``checkpoint``.
+    and resumes from ``checkpoint``, which it must have.
 
     The write job succeeds only once the brokers acknowledged every record;
     Spark's Kafka sink is at-least-once, so a retried task can publish a
@@ -115,6 +115,8 @@ def write_topic(
     """
     options = kafka_write_options(brokers, topic, **extra)
     if envelopes.isStreaming:
+        if not checkpoint:
+            raise ValueError("publishing a stream needs a checkpoint folder, or a restart would repeat or skip records")
         return envelopes.writeStream.format("kafka").options(**options, checkpointLocation=checkpoint).start()
     envelopes.write.format("kafka").options(**options).save()
     return None

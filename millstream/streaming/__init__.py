@@ -9,7 +9,6 @@ from millstream.streaming.sinks import (
     add_totals,
     batch_folder_sink,
     changelog_sink,
-    late_rows_sink,
     read_batch_folders,
     read_changelog,
     read_latest_version,
@@ -23,7 +22,6 @@ __all__ = [
     "await_caught_up",
     "batch_folder_sink",
     "changelog_sink",
-    "late_rows_sink",
     "read_batch_folders",
     "read_changelog",
     "read_latest_version",

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millstream.functions.decode import decode_readings, payload_time, record_digest, with_label
-from millstream.functions.encode import to_envelopes
-from millstream.operators.aggregate import average_by, windowed_average, with_lateness
+from millstream.functions.encode import floor_div, to_envelopes
+from millstream.operators.aggregate import average_by, is_number, windowed_average, with_lateness
 from millstream.operators.catalog import conform, rejected_readings, valid_readings
 from millstream.streaming.runner import start_query
 from millstream.streaming.sinks import (
     add_totals,
     batch_folder_sink,
     changelog_sink,
-    late_rows_sink,
     replace_rows,
     snapshot_sink,
     versioned_merge_sink,
@@ -62,9 +61,9 @@ def run_running_average(
 def windowed_stream(
     envelopes: DataFrame, size: str = "10 minutes", slide: str | None = "5 minutes", delay: str = "1 minute"
 ) -> DataFrame:
-    """Sliding-window mean per label on envelope time with ``delay`` of lateness."""
+    """Sliding-window mean and row count per label on envelope time with ``delay`` of lateness."""
     series = with_lateness(labelled_series(envelopes), "timestamp", delay)
-    return windowed_average(series, size, slide)
+    return windowed_average(series, size, slide, with_count=True)
 
 
 def run_windowed_average(
@@ -94,12 +93,6 @@ def run_windowed_average(
     raise ValueError(f"unknown output mode {mode!r}")
 
 
-def run_late_rows(envelopes: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
-    """Store what ``run_windowed_average`` drops as late when fed the same batches."""
-    raw = envelopes.select("key", "value", "timestamp")
-    return start_query(raw, late_rows_sink(folder), mode="append", checkpoint=f"{folder}/checkpoint", trigger=trigger)
-
-
 def run_republish(
     envelopes: DataFrame, catalog: DataFrame, folder: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -214,3 +207,83 @@ def average_table(table: DataFrame) -> DataFrame:
     """``key, n, total, value`` from stored totals; value is NULL while n is 0."""
     value = F.when(F.col("n") > 0, F.col("total") / F.col("n"))
     return table.select("key", F.col("n").cast("long").alias("n"), "total", value.alias("value"))
+
+
+def _valid_stream(envelopes: DataFrame, catalog: DataFrame, delay: str) -> DataFrame:
+    """Valid readings of a stream on which every record, valid or not, moves the watermark."""
+    return valid_readings(conform(with_label(decode_readings(with_lateness(envelopes, "timestamp", delay))), catalog))
+
+
+def reporting_sessions(
+    envelopes: DataFrame, catalog: DataFrame, keys: tuple[str, ...], gap_ms: int = 600_000, delay: str = "1 minute"
+) -> DataFrame:
+    """Stretches in which the readings of a group follow each other within ``gap_ms``.
+
+    Returns ``keys, started, ended, n_sensors, n``.  A session is out once the watermark is
+    more than the gap past its last reading; a late reading can still join two open ones.
+    """
+    # Record times are whole milliseconds, so one microsecond more takes in readings at the very gap.
+    session = F.session_window("timestamp", f"{gap_ms * 1000 + 1} microseconds")
+    grouped = _valid_stream(envelopes, catalog, delay).groupBy(session.alias("session"), *keys)
+    sessions = grouped.agg(
+        F.min("timestamp").alias("started"),
+        F.max("timestamp").alias("ended"),
+        F.collect_set("sensor").alias("sensors"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return sessions.select(*keys, "started", "ended", F.size("sensors").cast("long").alias("n_sensors"), "n")
+
+
+def run_machine_sessions(
+    envelopes: DataFrame, catalog: DataFrame, folder: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append each machine's operating sessions as they close."""
+    sessions = reporting_sessions(envelopes, catalog, ("machine",))
+    return _append(sessions, folder, trigger)
+
+
+def run_silence_alarms(
+    envelopes: DataFrame, catalog: DataFrame, folder: str, gap_ms: int = 600_000, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append an alarm once a sensor has sent nothing for ``gap_ms``, whether or not it reports again."""
+    sessions = reporting_sessions(envelopes, catalog, ("sensor", "machine"), gap_ms)
+    raised = F.timestamp_micros(F.unix_micros("ended") + gap_ms * 1000)
+    return _append(sessions.select("sensor", "machine", F.col("ended").alias("last_seen"), raised.alias("raised")), folder, trigger)
+
+
+def paired_readings(envelopes: DataFrame, catalog: DataFrame, within_s: int = 30, delay: str = "1 day") -> DataFrame:
+    """Pairs of readings that two sensors of one machine took within ``within_s`` seconds.
+
+    Counts distinct numeric readings in the catalog's unit.  Readings meet by machine and
+    time slot, so the state of a busy machine spreads over tasks, and each is forgotten once
+    no record within ``delay`` can match it.
+    """
+
+    def side(name: str) -> DataFrame:
+        usable = _valid_stream(envelopes, catalog, delay).where((F.col("units") == F.col("catalog_units")) & is_number("value"))
+        once = usable.select("machine", "sensor", "timestamp", "value").dropDuplicates()
+        slot = floor_div(F.unix_seconds("timestamp"), within_s)
+        # One reading stands in its own slot, the other one also in those beside it.
+        slots = F.array(slot) if name == "a" else F.array(slot - 1, slot, slot + 1)
+        columns = [F.col(c).alias(f"{c}_{name}") for c in ("machine", "sensor", "timestamp", "value")]
+        return once.select(*columns, F.explode(slots).alias(f"slot_{name}"))
+
+    near = f"timestamp_b BETWEEN timestamp_a - INTERVAL {within_s} SECONDS AND timestamp_a + INTERVAL {within_s} SECONDS"
+    same = "machine_a = machine_b AND slot_a = slot_b AND sensor_a < sensor_b"
+    pairs = side("a").join(side("b"), F.expr(f"{same} AND {near}"))
+    return pairs.select(
+        F.col("machine_a").alias("machine"), "sensor_a", "timestamp_a", "value_a", "sensor_b", "timestamp_b", "value_b"
+    )
+
+
+def run_paired_readings(
+    envelopes: DataFrame, catalog: DataFrame, folder: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append each pair of readings taken at nearly the same time on one machine."""
+    return _append(paired_readings(envelopes, catalog), folder, trigger)
+
+
+def _append(rows: DataFrame, folder: str, trigger: dict | None) -> StreamingQuery:
+    return start_query(
+        rows, "parquet", mode="append", checkpoint=f"{folder}/checkpoint", trigger=trigger, path=f"{folder}/table"
+    )

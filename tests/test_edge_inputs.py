@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from unittest.mock import MagicMock
 
 import pytest
 
 from millstream.functions.decode import decode_readings, record_digest
 from millstream.plans import conform, publish, quality, stats
 from millstream.schemas import ENVELOPE_SCHEMA
-from millstream.sources.topic import kafka_read_options, kafka_write_options
+from millstream.sources.topic import kafka_read_options, kafka_write_options, write_topic
 
 NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
 
@@ -67,3 +68,16 @@ def test_broker_options_pass_through():
     secure = {"kafka.security.protocol": "SSL"}
     assert secure.items() <= kafka_read_options("b:9092", "t", **secure).items()
     assert secure.items() <= kafka_write_options("b:9092", "t", **secure).items()
+
+
+def test_a_published_stream_needs_a_checkpoint_and_waits_for_all_brokers():
+    stream = MagicMock(isStreaming=True)
+    with pytest.raises(ValueError, match="checkpoint"):
+        write_topic(stream, "b:9092", "clean")
+    query = write_topic(stream, "b:9092", "clean", "hdfs:///ck", **{"kafka.security.protocol": "SSL"})
+    stream.writeStream.format.assert_called_once_with("kafka")
+    writer = stream.writeStream.format.return_value.options
+    expected = kafka_write_options("b:9092", "clean", **{"kafka.security.protocol": "SSL"})
+    assert writer.call_args.kwargs == expected | {"checkpointLocation": "hdfs:///ck"}
+    assert expected["kafka.acks"] == "all"
+    assert query is writer.return_value.start.return_value

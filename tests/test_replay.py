@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from millstream.plans import archive, common, conform, series, streams
+from millstream.plans import archive, common, conform, late_windows, series, streams
 from millstream.schemas import ENVELOPE_SCHEMA
 from tests.conftest import assert_matches_sql
 
@@ -47,7 +47,12 @@ def test_late_rows_follow_the_order_of_arrival(spark, tmp_path):
         _record(6, 392, 1.0),  # one window is closed, the other ends after the watermark
     ]
     tables = _tables(spark, tmp_path, rows)
-    assert assert_matches_sql(streams.stream_late_rows(spark, tables), streams.STREAM_LATE_ROWS_SQL, tables) == 5
+    folder = str(tmp_path / "late")
+    for _ in range(2):  # a second run over the same records replaces the counts
+        late = late_windows.stream_late_rows(spark, tables, folder)
+        assert assert_matches_sql(late, late_windows.STREAM_LATE_ROWS_SQL, tables) == 5
+    repaired = late_windows.late_window_repair(spark, tables)
+    assert assert_matches_sql(repaired, late_windows.LATE_WINDOW_REPAIR_SQL, tables) == 5
 
 
 def test_reloading_a_day_replaces_it_and_leaves_the_others(spark, tmp_path):

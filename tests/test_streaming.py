@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from millstream.functions.decode import decode_readings, with_label
 from millstream.operators.aggregate import average_by
 from millstream.operators.views import query_view
+from millstream.plans import late_windows
 from millstream.schemas import ENVELOPE_SCHEMA
 from millstream.session import run_folder
 from millstream.sources.topic import read_envelope_stream
@@ -112,18 +113,57 @@ def test_append_mode_drops_a_late_reading_and_emits_closed_windows_once(spark, f
     assert table.count() == table.dropDuplicates(["window_start", "key"]).count()
 
 
-def test_late_readings_are_counted_one_by_one_across_a_restart(spark, feed):
+def test_stored_windows_are_repaired_once_and_for_all(spark, feed):
+    _late_input(feed)
+    feed.add([_record(3, 5.0, sensor="speed", offset=23), _record(40, 1.0, offset=24)])  # a label with late readings only
+    feed.add([_record(40, 1.0, offset=25)])
+    folder, store = _folder(spark), _folder(spark)
+    await_caught_up(jobs.run_windowed_average(feed.stream(), folder, "append", trigger=CATCH_UP))
+    late_windows.store_windows(spark.read.parquet(f"{folder}/table"), store)
+    right = late_windows.closed_windows(feed.table())
+    mended = late_windows.repair_windows(store, right).collect()
+    found = {(r["key"], r["n_late"], r["streamed"]) for r in mended}
+    assert found == {("mass (kg)", 1, 1.0), ("speed (kg)", 1, None)} and len(mended) == 4
+    columns = ["window_start", "window_end", "key", "value", "n"]
+    stored = spark.read.parquet(store).select(*columns)
+    assert sorted(stored.collect()) == sorted(right.select(*columns).collect())
+    assert late_windows.repair_windows(store, right).count() == 0
+    assert sorted(spark.read.parquet(store).select(*columns).collect()) == sorted(right.select(*columns).collect())
+
+
+@pytest.fixture()
+def catalog(spark):
+    rows = [("mass", "press", "kg", 1.0, 1.0, "p"), ("speed", "press", "kg", 1.0, 1.0, "p")]
+    return spark.createDataFrame(rows, "sensor string, machine string, units string, mean double, stddev double, plant string")
+
+
+def test_a_late_reading_joins_two_sessions_across_a_restart(spark, feed, catalog):
+    folder = _folder(spark)
+    feed.add([_record(0, 1.0), _record(10.5, 1.0, sensor="speed")])
+    await_caught_up(jobs.run_machine_sessions(feed.stream(), catalog, folder, CATCH_UP))
+    feed.add([_record(5, 1.0, sensor="speed"), _record(20, 1.0)])
+    await_caught_up(jobs.run_machine_sessions(feed.stream(), catalog, folder, CATCH_UP))
+    assert spark.read.parquet(f"{folder}/table").count() == 0  # all is one open session
+    feed.add([_record(50, 1.0, sensor="unknown")])  # not valid, but it moves the watermark
+    await_caught_up(jobs.run_machine_sessions(feed.stream(), catalog, folder, CATCH_UP))
+    (session,) = spark.read.parquet(f"{folder}/table").collect()
+    assert (session["ended"] - session["started"], session["n_sensors"], session["n"]) == (dt.timedelta(minutes=20), 2, 4)
+
+
+def test_pairs_meet_across_batches_and_old_readings_are_forgotten(spark, feed, catalog):
     folder = _folder(spark)
-    feed.add([_record(m, 1.0, offset=m) for m in range(21)])
-    await_caught_up(jobs.run_late_rows(feed.stream(), folder, CATCH_UP))
-    # The restarted query learns the watermark (00:19) from what the first run stored.
-    feed.add([_record(2, 100.0, offset=21 + k) for k in range(50)] + [_record(12, 1.0, offset=80)])
-    await_caught_up(jobs.run_late_rows(feed.stream(), folder, CATCH_UP))
-    late = read_batch_folders(spark, f"{folder}/late").groupBy("window_start", "key").count().collect()
-    starts = {r["window_start"].replace(tzinfo=dt.timezone.utc): r["count"] for r in late}
-    assert starts == {T0 - dt.timedelta(minutes=5): 50, T0: 50, T0 + dt.timedelta(minutes=5): 1}
-    marks = spark.read.parquet(f"{folder}/marks").orderBy("batch_id").collect()
-    assert [m["n"] for m in marks] == [0, 101]
+    for rows in (
+        [_record(0, 1.0), _record(0.5, 2.0)],
+        [_record(0.5, 3.0, sensor="speed"), _record(0.5, 3.0, sensor="speed"), _record(1.01, 4.0, sensor="speed")],
+        [_record(5000, 1.0)],
+        [_record(5001, 1.0)],
+    ):
+        feed.add(rows)
+        query = await_caught_up(jobs.run_paired_readings(feed.stream(), catalog, folder, CATCH_UP))
+    pairs = spark.read.parquet(f"{folder}/table").select("value_a", "value_b").collect()
+    assert sorted(map(tuple, pairs)) == [(1.0, 3.0), (2.0, 3.0)]
+    join = next(o for o in query.recentProgress[-1]["stateOperators"] if o["operatorName"] == "symmetricHashJoin")
+    assert join["numRowsTotal"] <= 8  # only the last two readings, in up to four slots each
 
 
 def test_running_mean_is_shown_up_to_the_row_limit_at_full_width(spark, feed, capsys):
