@@ -57,21 +57,14 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty if it does not exist)."""
+def list_names(spark: SparkSession, path: str, folders_only: bool = False) -> list[str]:
+    """Names of what lies in the folder ``path`` (empty if it does not exist)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() or not folders_only]
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
@@ -84,12 +77,11 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote earlier in the same run."""
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; readers of tables pass over names that begin with ``_``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
 
 
 def ship_with_tasks(module_name: str) -> None:

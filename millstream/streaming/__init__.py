@@ -7,9 +7,7 @@ from millstream.streaming.runner import (
 )
 from millstream.streaming.sinks import (
     add_totals,
-    batch_folder_sink,
     changelog_sink,
-    read_batch_folders,
     read_changelog,
     read_latest_version,
     replace_rows,
@@ -20,9 +18,7 @@ from millstream.streaming.sinks import (
 __all__ = [
     "add_totals",
     "await_caught_up",
-    "batch_folder_sink",
     "changelog_sink",
-    "read_batch_folders",
     "read_changelog",
     "read_latest_version",
     "replace_rows",

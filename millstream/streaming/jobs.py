@@ -9,7 +9,7 @@ process what is there and stop, or leave it out to run until stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,6 @@ from millstream.operators.catalog import conform, rejected_readings, valid_readi
 from millstream.streaming.runner import start_query
 from millstream.streaming.sinks import (
     add_totals,
-    batch_folder_sink,
     changelog_sink,
     replace_rows,
     snapshot_sink,
@@ -29,6 +28,10 @@ from millstream.streaming.sinks import (
 
 CONFORMED = ["key", "sensor", "machine", "units", "time", "value", "timestamp", "label", "mean", "stddev", "plant"]
 REJECTED = ["key", "sensor", "machine", "units", "time", "value", "timestamp", "reason"]
+JUDGED = (
+    "key string, sensor string, machine string, units string, time long, value double, timestamp timestamp, "
+    "label string, mean double, stddev double, plant string, reason string, rejected boolean"
+)
 
 
 def labelled_series(envelopes: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def run_windowed_average(
     if mode == "append":
         return start_query(df, "parquet", mode="append", checkpoint=ck, trigger=trigger, path=table)
     if mode == "update":
-        return start_query(df, changelog_sink(table), mode="update", checkpoint=ck, trigger=trigger)
+        return start_query(df, changelog_sink(table, ["window_start", "key"]), mode="update", checkpoint=ck, trigger=trigger)
     if mode == "complete":
         return start_query(df, snapshot_sink(table), mode="complete", checkpoint=ck, trigger=trigger)
     raise ValueError(f"unknown output mode {mode!r}")
@@ -141,16 +144,20 @@ def run_hourly_distinct_keys(
 def run_conform(
     envelopes: DataFrame, catalog: DataFrame, folder: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Conform continuously: valid rows to ``folder/valid``, rejects to ``folder/quarantine``."""
+    """Conform continuously: each reading is written once, beside the valid or the rejected ones."""
     tagged = conform(with_label(decode_readings(envelopes)), catalog)
-    sink = batch_folder_sink(
-        {
-            "valid": lambda b: valid_readings(b).select(*CONFORMED),
-            "quarantine": lambda b: rejected_readings(b).select(*REJECTED),
-        },
-        folder,
-    )
-    return start_query(tagged, sink, mode="append", checkpoint=f"{folder}/checkpoint", trigger=trigger)
+    judged = tagged.select(*CONFORMED, "reason", F.col("reason").isNotNull().alias("rejected"))
+    return _append(judged, folder, trigger, partition_by="rejected")
+
+
+def stored_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid readings that ``run_conform`` stored under ``folder``."""
+    return spark.read.schema(JUDGED).parquet(f"{folder}/table").where("NOT rejected").select(*CONFORMED)
+
+
+def stored_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected readings that ``run_conform`` stored under ``folder``, with the reason."""
+    return spark.read.schema(JUDGED).parquet(f"{folder}/table").where("rejected").select(*REJECTED)
 
 
 def run_machine_average(
@@ -283,7 +290,13 @@ def run_paired_readings(
     return _append(paired_readings(envelopes, catalog), folder, trigger)
 
 
-def _append(rows: DataFrame, folder: str, trigger: dict | None) -> StreamingQuery:
+def _append(rows: DataFrame, folder: str, trigger: dict | None, partition_by: str | None = None) -> StreamingQuery:
     return start_query(
-        rows, "parquet", mode="append", checkpoint=f"{folder}/checkpoint", trigger=trigger, path=f"{folder}/table"
+        rows,
+        "parquet",
+        mode="append",
+        checkpoint=f"{folder}/checkpoint",
+        trigger=trigger,
+        path=f"{folder}/table",
+        partition_by=partition_by,
     )

@@ -1,9 +1,9 @@
-"""Exactly-once ``foreachBatch`` sinks built on idempotent folder writes.
+"""Exactly-once ``foreachBatch`` sinks with a fixed number of stored versions.
 
-Spark replays an unfinished micro-batch with the same batch id after a
-failure or restart.  Each sink below writes a batch to a folder named by its
-id with overwrite, so a replay replaces its own partial output instead of
-adding to it, and the checkpoint's offset log makes sure no batch is skipped.
+Spark replays an unfinished micro-batch with the same batch id after a failure or restart.
+Batch ids count up by one, so each sink below deals batches to a fixed ring of folders.  A
+replayed batch overwrites its own folder, and a later one that of a batch no longer needed.
+What is stored stays bounded however long the stream runs and however often it restarts.
 """
 
 from __future__ import annotations
@@ -13,30 +13,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.session import list_subfolders, path_exists, remove_own_folder
+from millstream.session import list_names, make_marker
 
-_VERSION = "version="
-_BATCH = "batch_id="
+VERSIONS = 3
+# Batches between two summaries of a changelog.
+COMPACT_EVERY = 16
+_MARKER = "_batch-"
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    out = []
-    for name in list_subfolders(spark, path):
-        if name.startswith(_VERSION) and path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            out.append(int(name[len(_VERSION):]))
-    return sorted(out)
+def _store(rows: DataFrame, slot: str, batch_id: int) -> None:
+    """Overwrite a folder of the ring; readers see it once it has the marker of its batch."""
+    rows.write.mode("overwrite").parquet(slot)
+    make_marker(rows.sparkSession, f"{slot}/{_MARKER}{batch_id}")
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folder of each complete version by batch id."""
+    slots = [f"{path}/{name}" for name in list_names(spark, path)]
+    marked = [(name, slot) for slot in slots for name in list_names(spark, slot) if name.startswith(_MARKER)]
+    return {int(name[len(_MARKER):]): slot for name, slot in marked}
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest committed version of a versioned table, or ``None``."""
     versions = _versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/{_VERSION}{versions[-1]}")
+    return spark.read.parquet(versions[max(versions)]) if versions else None
 
 
 def snapshot_sink(path: str, show_rows: int = 0) -> Callable[[DataFrame, int], None]:
-    """Store each batch's complete result as a new version of the table at ``path``.
+    """Store each batch's complete result as the current version of the table at ``path``.
 
     Meant for complete output mode, where every batch carries the whole
     result; ``read_latest_version`` returns the current one.  Up to ``show_rows`` rows of
@@ -44,8 +49,8 @@ def snapshot_sink(path: str, show_rows: int = 0) -> Callable[[DataFrame, int], N
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = f"{path}/{_VERSION}{batch_id}"
-        batch.write.mode("overwrite").parquet(version)
+        version = f"{path}/slot={batch_id % VERSIONS}"
+        _store(batch, version, batch_id)
         if show_rows:
             batch.sparkSession.read.schema(batch.schema).parquet(version).show(show_rows, truncate=False)
 
@@ -53,29 +58,21 @@ def snapshot_sink(path: str, show_rows: int = 0) -> Callable[[DataFrame, int], N
 
 
 def versioned_merge_sink(
-    path: str,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    keep: int = 2,
+    path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
-    """Merge each batch into a stored table, one version per batch id.
+    """Merge each batch into a stored table.
 
     Batch ``k`` reads the newest version below ``k``, merges the batch into
     it with ``merge(previous, batch)`` and writes version ``k``.  A replayed
     batch finds the same previous version and rewrites the same result, so a
-    batch is applied once however often it runs.  Versions this sink wrote
-    more than ``keep`` batches ago are removed.
+    batch is applied once however often it runs.
     """
-    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        older = [v for v in _versions(spark, path) if v < batch_id]
-        previous = spark.read.parquet(f"{path}/{_VERSION}{older[-1]}") if older else None
-        merge(previous, batch).write.mode("overwrite").parquet(f"{path}/{_VERSION}{batch_id}")
-        if batch_id not in written:
-            written.append(batch_id)
-        while len(written) > keep + 1:
-            remove_own_folder(spark, f"{path}/{_VERSION}{written.pop(0)}")
+        older = {k: slot for k, slot in _versions(spark, path).items() if k < batch_id}
+        previous = spark.read.parquet(older[max(older)]) if older else None
+        _store(merge(previous, batch), f"{path}/slot={batch_id % VERSIONS}", batch_id)
 
     return write
 
@@ -129,61 +126,32 @@ def add_totals(
     return merge
 
 
-def batch_folder_sink(
-    outputs: dict[str, Callable[[DataFrame], DataFrame]], root: str
-) -> Callable[[DataFrame, int], None]:
-    """Write several tables per batch: ``root/<name>/batch_id=<id>``.
+def changelog_sink(path: str, keys: list[str], every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """Store each batch's changed rows (update mode); ``read_changelog`` gives the current table.
 
-    Each output function selects its rows from the batch (for example the
-    valid and the rejected side of a validation).  The batch is cached once
-    so both outputs read it a single time.
+    Only the rows a batch revised are written, so a batch costs what it changed, not the size
+    of the table.  Every ``every`` batches the current table is written as a summary, and the
+    changes in it make room for new ones.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, select in outputs.items():
-                select(batch).write.mode("overwrite").parquet(f"{root}/{name}/{_BATCH}{batch_id}")
-        finally:
-            batch.unpersist()
+        _store(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{path}/changes={batch_id % every}", batch_id)
+        if batch_id % every == 0:
+            summary = f"{path}/summary={batch_id // every % 2}"
+            others = [slot for slot in _versions(batch.sparkSession, path).values() if slot != summary]
+            # A number below 0 keeps the summary apart from the batch's own changes.
+            _store(_newest(batch.sparkSession.read.parquet(*others), keys), summary, -1 - batch_id)
 
     return write
 
 
-def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """Append each batch's changed rows as ``path/batch_id=<id>`` (update mode).
-
-    Only the rows a batch revised are written, so a batch costs what it
-    changed, not the size of the table; a replayed batch overwrites its own
-    folder.  ``read_changelog`` gives the current table.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{_BATCH}{batch_id}")
-
-    return write
-
-
-def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current table of a ``changelog_sink``: each key's row from its newest batch.
-
-    One aggregate over the stored changes; NULL key parts form their own
-    groups, as in the stream.
-    """
-    log = spark.read.option("basePath", path).parquet(path)
-    rest = [c for c in log.columns if c not in (*keys, "batch_id")]
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's row from its newest batch; NULL key parts form their own groups, as in the stream."""
+    rest = [c for c in log.columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
-def read_batch_folders(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All batches a ``batch_folder_sink`` output holds, without the batch id."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    names = [n for n in list_subfolders(spark, path) if n.startswith(_BATCH)]
-    if not names:
-        if schema is None:
-            raise ValueError(f"no batches stored under {path}")
-        return spark.createDataFrame([], schema)
-    return reader.option("basePath", path).parquet(*[f"{path}/{n}" for n in names]).drop("batch_id")
+def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current table of a ``changelog_sink``, from its newest summary and the changes since."""
+    return _newest(spark.read.parquet(*_versions(spark, path).values()), keys).drop("batch_id")

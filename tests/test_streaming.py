@@ -23,7 +23,8 @@ from millstream.session import run_folder
 from millstream.sources.topic import read_envelope_stream
 from millstream.streaming import jobs
 from millstream.streaming.runner import await_caught_up, start_query, to_console
-from millstream.streaming.sinks import read_batch_folders, read_changelog, read_latest_version, snapshot_sink
+from millstream.session import list_names
+from millstream.streaming.sinks import changelog_sink, read_changelog, read_latest_version, snapshot_sink, versioned_merge_sink
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
 CATCH_UP = {"availableNow": True}
@@ -215,13 +216,34 @@ def test_conform_stream_splits_every_row_once(spark, feed):
     feed.add([(b"mass", b"not json", "readings", 0, 9, T0, 0)])
     folder = _folder(spark)
     await_caught_up(jobs.run_conform(feed.stream(), catalog, folder, CATCH_UP))
-    valid = read_batch_folders(spark, f"{folder}/valid").collect()
-    rejected = read_batch_folders(spark, f"{folder}/quarantine").collect()
+    valid = jobs.stored_valid(spark, folder).collect()
+    rejected = jobs.stored_quarantine(spark, folder).collect()
     assert sorted(r["value"] for r in valid) == [1.0, 2.0]
     assert sorted(r["reason"] for r in rejected) == ["unknown_sensor", "unknown_sensor"]
     assert len(valid) + len(rejected) == feed.n
 
 
+def test_stored_versions_stay_few_over_many_batches_restarts_and_replays(spark, tmp_path):
+    log, merged, newest = str(tmp_path / "log"), str(tmp_path / "merged"), {}
+
+    def sinks():
+        return changelog_sink(log, ["k"], every=3), versioned_merge_sink(merged, lambda old, new: new if old is None else old.union(new))
+
+    changes, merge = sinks()
+    for batch_id in range(11):
+        rows = [(k, batch_id) for k in {None, batch_id, batch_id // 2}] if batch_id != 4 else []
+        newest |= dict(rows)
+        batch = spark.createDataFrame(rows, "k int, v int").coalesce(1)
+        if batch_id == 6:
+            changes, merge = sinks()  # as after a restart
+        for _ in range(1 + (batch_id in (3, 7))):  # some batches are replayed
+            changes(batch, batch_id)
+            merge(batch, batch_id)
+        assert dict(read_changelog(spark, log, ["k"]).collect()) == newest
+    assert (len(list_names(spark, log)), len(list_names(spark, merged))) == (5, 3)
+    assert read_latest_version(spark, merged).count() == 3 * 10 - 1  # batch 0 changed two keys
+
+
 def test_sql_over_a_streaming_view(spark, feed):
     feed.add([_record(m, float(m)) for m in range(4)])
     feed.add([_record(5, 10.0, units="g")])
