@@ -129,8 +129,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["label", "row"])
 
     sample = (
-        docs.join(F.broadcast(labelled_sample(labels, "quality", max_rows)), "doc_id")
-        .select("label", whole_text().alias("text"))
+        docs.select("doc_id", whole_text().alias("text"))
+        .join(F.broadcast(labelled_sample(labels, "quality", max_rows)), "doc_id")
+        .select("label", "text")
         .mapInArrow(measured, "label int, row array<double>")
         .toPandas()
     )

@@ -158,6 +158,8 @@ class PieceCoder:
         if not text:
             return []
         normal = self._normal(text)
+        if not normal:  # blanks only, under a model that trims them
+            return []
         if not self.model.dummy_prefix:
             return self.part.findall(normal)
         if self.splits and MARKER * 2 not in normal and normal[-1] != MARKER:

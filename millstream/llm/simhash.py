@@ -7,7 +7,7 @@ have it set.  Every pair of fingerprints within the distance is found, exactly:
 * Two fingerprints that differ in at most ``d`` bits agree in one of ``d + 1`` blocks
   of bits, so only nodes with an equal block are compared.
 * Nodes with an equal block are compared in tiles with numpy's exclusive or and bit
-  counts.  Tiles are filled in order of the number of set bits; two tiles whose
+  counts.  A tile holds nodes with about the same number of set bits; two tiles whose
   numbers differ by more than the distance can't hold a pair and are skipped.
 * A crowded block is cut into parts, and each pair of parts is a group of its own.
 
@@ -32,6 +32,8 @@ SHINGLE = 3
 DISTANCE = 3
 SEED = 42
 TILE = 512
+# Pairs of rows compared at a time, about.
+PAIRS = 1 << 20
 GROUP_ROWS = 16_384
 
 
@@ -78,21 +80,37 @@ def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = joined[root]
 
 
-def connected(bits: np.ndarray, distance: int = DISTANCE) -> np.ndarray:
-    """For each of the fingerprints ``bits``, the index of the first one it is connected to."""
-    root = np.arange(len(bits))
-    order = np.argsort(np.bitwise_count(bits), kind="stable")
-    ones = np.bitwise_count(bits[order]).astype(int)
-    for i in range(0, len(bits), TILE):
-        for j in range(i, len(bits), TILE):
-            if ones[j] - ones[min(i + TILE, len(bits)) - 1] > distance:
-                break  # all later tiles have still more ones
-            rows, columns = order[i : i + TILE], order[j : j + TILE]
-            near = np.bitwise_count(bits[rows, None] ^ bits[None, columns]) <= distance
-            near &= root[rows, None] != root[None, columns]
-            a, b = np.nonzero(near)
-            if len(a):
-                root = _merge(root, rows[a], columns[b])
+def connected(group: np.ndarray, bits: np.ndarray, distance: int = DISTANCE) -> np.ndarray:
+    """For each of the fingerprints ``bits``, the index of the first one of its group it is connected to.
+
+    A tile holds rows of one group whose numbers of set bits lie in one band.  Two tiles are
+    compared only if those numbers come as near as ``distance``.
+    """
+    root, ones = np.arange(len(bits)), np.bitwise_count(bits).astype(np.int64)
+    order = np.lexsort((ones, group))
+    group, ones, bits = group[order], ones[order], bits[order]
+    band, place = ones // (distance + 1), np.arange(len(bits))
+    new = np.r_[True, (group[1:] != group[:-1]) | (band[1:] != band[:-1])][: len(bits)]
+    new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % TILE == 0
+    starts = np.flatnonzero(new)
+    ends = np.r_[starts[1:], len(bits)]
+    one, step = np.arange(len(starts)), 0
+    while len(one):
+        other = one + step
+        near = group[starts[one]] == group[starts[other]]
+        near &= ones[starts[other]] - ones[ends[one] - 1] <= distance
+        # All later tiles of the group have still more ones.
+        one, other = one[near], other[near]
+        pairs = (ends[one] - starts[one]) * (ends[other] - starts[other])
+        cuts = np.flatnonzero(np.diff(np.cumsum(pairs) // PAIRS)) + 1
+        for x, y, n in zip(np.split(one, cuts), np.split(other, cuts), np.split(pairs, cuts), strict=True):
+            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            width = np.repeat(ends[y] - starts[y], n)
+            a, b = np.repeat(starts[x], n) + at // width, np.repeat(starts[y], n) + at % width
+            close = np.bitwise_count(bits[a] ^ bits[b]) <= distance
+            root = _merge(root, order[a[close]], order[b[close]])
+        step += 1
+        one = one[one + step < len(starts)]
     return root
 
 
@@ -101,17 +119,7 @@ def _links(group: np.ndarray, bits: np.ndarray, node: np.ndarray, distance: int)
 
     Rows come sorted by group and then node.
     """
-    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-    sizes = np.diff(np.r_[starts, len(group)])
-    root = np.arange(len(group))
-    large = sizes > 32
-    for start, size in zip(starts[large], sizes[large], strict=True):
-        root[start : start + size] = start + connected(bits[start : start + size], distance)
-    small = np.repeat(~large, sizes)
-    for step in range(1, int(sizes[~large].max(initial=1))):
-        a = np.flatnonzero(small[:-step] & (group[step:] == group[:-step]))
-        a = a[np.bitwise_count(bits[a] ^ bits[a + step]) <= distance]
-        root = _merge(root, a, a + step)
+    root = connected(group, bits, distance)
     found = np.flatnonzero(root != np.arange(len(root)))
     return node[found], node[root[found]]
 

@@ -4,7 +4,9 @@ Words can be disguised by digits and signs in place of letters (``1d10t``), by
 letters set apart (``i d i o t``, ``i.d.i.o.t``) or by repetition (``idiooot``).  Such a
 word is seen as the noisy form of a plain one.  Its characters span a lattice of
 readings, and the Viterbi algorithm finds the likeliest under a character trigram
-model of the whole corpus.  Words with one reading only are taken as they are.
+model of the whole corpus.  A run of letters set apart can hold several words.  Words with
+one reading only are taken as they are, and plain words with a doubled letter count in both
+forms.
 
 The score comes from a lexicon: whole words and word beginnings that labelled
 documents use almost only when they are toxic.
@@ -35,22 +37,26 @@ BEGINNINGS = (4, 5, 6)
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
-}
+}
 SEPARATORS = ".-_*"
 # Log probabilities that a writer replaces, repeats, merely doubles or sets apart a letter.
 REPLACED, REPEATED, UNDOUBLED, SET_APART = -1.0, -1.0, -3.0, -0.5
+# The same for a blank between letters set apart that also ends a word.
+NEXT_WORD = -1.0
 
 # Classes of characters: 0 between words, 1 to 26 for a to z, 27 for any other letter.
 CLASSES = 28
 _OTHER = CLASSES - 1
 
-_APART = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
-_RUN = re.compile(r"(\w)\1\1")
+_APART = re.compile(r"(?<!\S)\w(?: \w){2,}\b")
+_RUN, _PAIR = re.compile(r"(\w)\1\1"), re.compile(r"(\w)\1")
 _PLAIN_EDGE = ".,;:?!\"'()[]{}<>#%&*=~`^/\\"
+# Signs that can be a word's first letter stay there.
+_PLAIN_START = "".join(set(_PLAIN_EDGE) - set(LOOKALIKES))
 
 
 def _class(letter: str) -> int:
-    return ord(letter) - 96 if "a" <= letter <= "z" else _OTHER
+    return ord(letter) - 96 if "a" <= letter <= "z" else _OTHER if letter != " " else 0
 
 
 def character_model(docs: DataFrame) -> np.ndarray:
@@ -79,7 +85,7 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore_word(word: str, model: list[list[list[float]]]) -> str:
-    """The likeliest plain reading of a lower-case word.
+    """The likeliest plain reading of a lower-case word, or of letters with blanks between them.
 
     ``model`` is the character model as nested lists.  Each step of the lattice is a
     run of equal characters, which stands for one letter or two, or for nothing
@@ -98,6 +104,8 @@ def restore_word(word: str, model: list[list[list[float]]]) -> str:
         options += [(letter * 2, own + REPEATED * (run > 2)) for letter in letters if run > 1]
         if sign in SEPARATORS:
             options = [("", SET_APART)]
+        elif sign == " ":
+            options = [("", SET_APART), (" ", NEXT_WORD)]
         longer: dict[tuple[int, int], tuple] = {}
         for (a, b), (score, path) in paths.items():
             for text, cost in options:
@@ -126,18 +134,24 @@ class Restorer:
     def words(self, text: str) -> set[str]:
         """The distinct restored words of a text, in lower case."""
         text = text.lower()
-        found = set(text.split())
-        found.update(m[0].replace(" ", ".") for m in _APART.finditer(text))
-        return {self._word(word) for word in found}
+        found = {self._word(word) for word in set(text.split())}
+        for word in [word for word in found if _PAIR.search(word)]:
+            found.add(self._restored(word))
+        for letters in {m[0] for m in _APART.finditer(text)}:
+            found.update(self._restored(letters).split())
+        return found
 
     def _word(self, word: str) -> str:
         if word.isalpha() and not _RUN.search(word):
             return word
-        core = word.strip(_PLAIN_EDGE)
+        core = word.lstrip(_PLAIN_START).rstrip(_PLAIN_EDGE)
         if core.isalpha() and not _RUN.search(core):
             return core
         if not any(map(str.isalpha, core)):
             return ""
+        return self._restored(core)
+
+    def _restored(self, core: str) -> str:
         if core not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
@@ -207,8 +221,10 @@ def learn_lexicon(
             columns = [pa.array(own.keys(), pa.string()), pa.array([toxic] * len(own), pa.int32()), pa.array(own.values(), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["feature", "toxic", "n"])
 
-    sample = docs.join(F.broadcast(labelled_sample(labels, "toxic", max_rows)), "doc_id").select(
-        "label", whole_text().alias("text")
+    sample = (
+        docs.select("doc_id", whole_text().alias("text"))
+        .join(F.broadcast(labelled_sample(labels, "toxic", max_rows)), "doc_id")
+        .select("label", "text")
     )
     suspects = (
         sample.mapInArrow(counted, "feature string, toxic int, n long")

@@ -23,9 +23,9 @@ TEXTS = [
 
 @pytest.fixture(scope="session")
 def docs(spark):
-    """Documents with an extra column; the last one has no id."""
-    rows = [(10 * k, text, "extra") for k, text in enumerate(TEXTS)] + [(None, "no id at all here", None)]
-    return spark.createDataFrame(rows, "doc_id long, text string, bits string").repartition(3).cache()
+    """Documents with extra columns; the last one has no id."""
+    rows = [(10 * k, text, *["extra"] * 3) for k, text in enumerate(TEXTS)] + [(None, "no id at all here", *[None] * 3)]
+    return spark.createDataFrame(rows, "doc_id long, text string, bits string, label string, chosen string").repartition(3).cache()
 
 
 @pytest.fixture(scope="session")

@@ -95,7 +95,7 @@ def close_bits() -> np.ndarray:
 
 def test_tiles_find_every_component(close_bits, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 16)
-    assert simhash.connected(close_bits, 3).tolist() == _brute_components(close_bits, 3)
+    assert simhash.connected(np.zeros(len(close_bits)), close_bits, 3).tolist() == _brute_components(close_bits, 3)
 
 
 @pytest.mark.parametrize("group_rows", [simhash.GROUP_ROWS, 1])
@@ -147,6 +147,58 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [scores[k] >= 0.5 for k in range(len(odd))] == [True] * 5 + [False] * 3
 
 
+def test_tiles_of_unlike_bit_counts_are_never_compared(monkeypatch):
+    bits = np.array([0, 1, 3, 2**20 - 1, 2**21 - 1, 2**50 - 1], np.uint64)
+    compared = []
+    monkeypatch.setattr(simhash, "_merge", lambda root, a, b: compared.extend(zip(a, b)) or root)
+    count = simhash.np.bitwise_count
+    seen = []
+    monkeypatch.setattr(simhash.np, "bitwise_count", lambda x: seen.append(len(x)) or count(x))
+    simhash.connected(np.array([1, 1, 1, 1, 1, 1]), bits, 3)
+    assert {(int(a), int(b)) for a, b in compared if a != b} >= {(0, 1), (3, 4)}
+    assert sum(seen[1:]) == 3 * 3 + 2 * 2 + 1  # of 36 pairs, only those of tiles that may hold a near one
+
+
+def readings(word: str) -> list[tuple[str, float]]:
+    """Every plain reading of a disguised word with the cost of its disguise, one by one."""
+    if not word:
+        return [("", 0.0)]
+    run = len(word) - len(word.lstrip(word[0]))
+    options = [("", toxicity.SET_APART)] if word[0] in toxicity.SEPARATORS else []
+    options += [("", toxicity.SET_APART), (" ", toxicity.NEXT_WORD)] * (word[0] == " ")
+    for letter in toxicity.LOOKALIKES.get(word[0], word[0]) if not options else "":
+        cost = toxicity.REPLACED * (letter != word[0]) + toxicity.REPEATED * (run > 2)
+        options += [(letter, cost + toxicity.UNDOUBLED * (run == 2))] + [(2 * letter, cost)] * (run > 1)
+    return [(text + rest, cost + more) for text, cost in options for rest, more in readings(word[run:])]
+
+
+@pytest.fixture(scope="module")
+def letters(spark):
+    """A character model of made-up prose that has the words to be restored."""
+    text = "you are such a stupid idiot and a loser but the idiot is not a stupid loser at all " * 50
+    return toxicity.character_model(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+
+
+@pytest.mark.parametrize("word", ["1d10t", "st00pid", "i.d.i.o.t", "looooser", "!diot", "s t u p i d", "a l o s e r", "5tt|"])
+def test_restored_word_is_the_likeliest_of_all_readings(letters, word):
+    def likelihood(text: str, cost: float) -> float:
+        c = [0, 0, *(0 if x == " " else ord(x) - 96 for x in text), 0]
+        return cost + sum(letters[c[k], c[k + 1], c[k + 2]] for k in range(len(c) - 2))
+
+    best = toxicity.restore_word(word, letters.tolist())
+    found = {text: likelihood(text, cost) for text, cost in sorted(readings(word), key=lambda r: r[1])}
+    assert found[best] == pytest.approx(max(found.values()))
+
+
+@pytest.mark.parametrize(
+    ("text", "words"),
+    [("sttupid", "stupid"), ("iddiot", "idiot"), ("!diot", "idiot"), ("i d i o t.", "idiot"), ("l o s e r!", "loser"),
+     ("such a l o s e r", "loser"), ("s t u p i d i d i o t", "stupid idiot"), ("good", "good")],
+)
+def test_disguised_words_are_restored(letters, text, words):
+    assert set(words.split()) <= toxicity.Restorer(letters).words(text)
+
+
 def plain_losses(rows: list[tuple], target: set, halves: dict, encoding) -> dict:
     """(target loss, background loss) per token of each text, by plain counts of the other half."""
     ids = {i: encoding.encode(text) for i, text in rows}
