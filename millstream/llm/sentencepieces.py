@@ -96,7 +96,7 @@ def _merges(model: PieceModel) -> list[tuple[str, str]]:
     joined = [
         (-score, cut, text) for text, score in scores.items() for cut in range(1, len(text))
         if text[:cut] in scores and text[cut:] in scores
-    ]
+    ]
     return [(text[:cut], text[cut:]) for _, cut, text in sorted(joined)]
 
 
