@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from millstream.plans import archive, common, conform, late_windows, series, streams
+from millstream.plans import archive, common, conform, late_windows, publish, series, streams
 from millstream.schemas import ENVELOPE_SCHEMA
 from tests.conftest import assert_matches_sql
 
@@ -86,6 +86,16 @@ def test_clean_topic_gives_back_the_conformed_readings(spark, tmp_path):
     assert sorted(str(r[1:]) for r in got) == sorted(str(tuple(r)) for r in want)
 
 
+def test_audit_reports_one_lost_and_one_doubled_record(spark, tmp_path):
+    tables = _tables(spark, tmp_path, [_record(k, k, float("nan") if k == 2 else k / 8) for k in range(5)] + [_record(5, 1, 0.125)])
+    archive_rows, catalog = common.envelopes(spark, tables), common.catalog(spark, tables)
+    clean = streams.stream_republish(spark, tables)
+    assert publish.clean_topic_audit(clean, archive_rows, catalog).count() == 0
+    faulty = clean.where("NOT value LIKE '%0.375%'").union(clean.where("value LIKE '%0.5%'"))
+    found = publish.clean_topic_audit(faulty, archive_rows, catalog).select("value", "expected", "found").collect()
+    assert sorted(map(tuple, found)) == [(0.375, 1, 0), (0.5, 1, 2)]
+
+
 def test_spells_and_levels_reach_across_silent_hours(spark, tmp_path):
     minutes = [(0, 1.0), (50, 2.0), (55, 1.0), (170, 1.0), (171, 3.0), (171, 1.0), (172, 1.0), (240, 1.0)]
     tables = _tables(spark, tmp_path, [_record(k, m, v) for k, (m, v) in enumerate(minutes)])
