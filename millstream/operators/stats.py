@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millstream.functions.encode import floor_div
 from millstream.operators.aggregate import is_number
-from millstream.session import bounded_broadcast, run_folder
+from millstream.session import bounded_broadcast, run_folder, spread
 
 
 def catalog_drift(valid: DataFrame) -> DataFrame:
@@ -267,30 +267,31 @@ def anomaly_model(
     return scored.where(F.abs(F.col("z")) > limit).select("sensor", "timestamp", "value", "mu", "sigma", "z")
 
 
-def sensor_correlation(valid: DataFrame, catalog: DataFrame) -> DataFrame:
+def sensor_correlation(valid: DataFrame) -> DataFrame:
     """Pearson correlation of per-minute means for each sensor pair on a machine.
 
-    Pairs come from the catalog (bounded by the fleet, not the data); each
-    per-minute mean meets its partner's on (sensor, minute).  ``r`` is NULL
-    when either series is constant over the shared minutes.
+    Readings are dealt once by machine and minute, where all means that can meet lie
+    together.  ``r`` is NULL when either series is constant over the shared minutes.
     """
     minute = floor_div(F.unix_micros("timestamp"), 60_000_000)
-    means = valid.where(is_number("value")).groupBy("sensor", minute.alias("minute")).agg(
-        F.avg("value").alias("v")
-    )
-    a = catalog.select("machine", F.col("sensor").alias("sensor_a"))
-    b = catalog.select("machine", F.col("sensor").alias("sensor_b"))
-    pairs = a.join(b, "machine").where(F.col("sensor_a") < F.col("sensor_b"))
-    left = means.select(F.col("sensor").alias("sensor_a"), "minute", F.col("v").alias("va"))
-    right = means.select(F.col("sensor").alias("sensor_b"), "minute", F.col("v").alias("vb"))
-    joined = left.join(bounded_broadcast(pairs), "sensor_a").join(right, ["sensor_b", "minute"])
-    g = joined.groupBy("machine", "sensor_a", "sensor_b").agg(
-        F.count(F.lit(1)).alias("n_minutes"),
-        F.corr("va", "vb").alias("_r"),
-        (F.min("va") == F.max("va")).alias("_ca"),
-        (F.min("vb") == F.max("vb")).alias("_cb"),
+    readings = valid.where(is_number("value")).select("machine", minute.alias("minute"), "sensor", "value")
+    # A computed mean of equal values can be off by a last bit, which would make a constant series vary.
+    mean = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value"))
+    means = spread(readings, "machine", "minute").groupBy("machine", "minute", "sensor").agg(mean.alias("v"))
+    left = means.select("machine", "minute", F.col("sensor").alias("sensor_a"), F.col("v").alias("va"))
+    right = means.select("machine", "minute", F.col("sensor").alias("sensor_b"), F.col("v").alias("vb"))
+    g = (
+        left.join(right, ["machine", "minute"])
+        .where(F.col("sensor_a") < F.col("sensor_b"))
+        .groupBy("machine", "sensor_a", "sensor_b")
+        .agg(
+            F.count(F.lit(1)).alias("n_minutes"),
+            F.covar_pop("va", "vb").alias("_both"),
+            (F.stddev_pop("va") * F.stddev_pop("vb")).alias("_apart"),
+            ((F.min("va") == F.max("va")) | (F.min("vb") == F.max("vb"))).alias("_constant"),
+        )
     )
-    r = F.when(F.col("_ca") | F.col("_cb"), F.lit(None).cast("double")).otherwise(F.col("_r"))
+    r = F.when(~F.col("_constant"), F.try_divide("_both", "_apart"))
     return g.where(F.col("n_minutes") >= 2).select("machine", "sensor_a", "sensor_b", "n_minutes", r.alias("r"))
 
 

@@ -55,7 +55,8 @@ scored AS (
 SELECT * FROM scored WHERE abs(z) > 4"""
 SENSOR_CORRELATION_SQL = f"""{C},
 means AS (
-    SELECT sensor, epoch_us(timestamp) // 60000000 AS minute, avg(value) AS v
+    SELECT sensor, epoch_us(timestamp) // 60000000 AS minute,
+           CASE WHEN min(value) = max(value) THEN min(value) ELSE avg(value) END AS v
     FROM valid WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY sensor, minute
 ),
 pairs AS (
@@ -113,4 +114,4 @@ def anomaly_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def sensor_correlation(spark: SparkSession, tables: str) -> DataFrame:
     """Correlation of per-minute means for sensor pairs on the same machine."""
-    return stats.sensor_correlation(common.valid(spark, tables), common.catalog(spark, tables))
+    return stats.sensor_correlation(common.valid(spark, tables))

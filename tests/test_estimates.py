@@ -174,3 +174,11 @@ def test_forecast_matches_holt_on_window_means(spark, tables):
         ws, f, n = want[(r["key"] if r["key"] is not None else "<null>", r["step"])]
         assert (r["ws"], r["n_windows"]) == (ws, n)
         assert r["forecast"] == pytest.approx(f, rel=1e-9, abs=1e-9)
+
+
+def test_sensors_that_never_change_have_no_correlation(spark):
+    # Made-up readings: the computed mean of three times 0.1 is not exactly 0.1.
+    rows = [("press", s, minute, v) for minute, n in ((0, 3), (1, 1), (2, 1)) for s, v in (("a", 0.1), ("b", float(minute))) for _ in range(n)]
+    valid = spark.createDataFrame(rows, "machine string, sensor string, minute int, value double")
+    (pair,) = stats_operators.sensor_correlation(valid.withColumn("timestamp", F.timestamp_seconds(F.col("minute") * 60))).collect()
+    assert (pair["sensor_a"], pair["sensor_b"], pair["n_minutes"], pair["r"]) == ("a", "b", 3, None)
