@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millstream.functions.encode import floor_div
 from millstream.operators.aggregate import is_number
-from millstream.session import bounded_broadcast
+from millstream.session import bounded_broadcast, spread
 
 HOUR_US = 3_600_000_000
 
@@ -31,18 +31,17 @@ def stuck_spells(valid: DataFrame, at_least_us: int = HOUR_US) -> DataFrame:
 
     Runs are found inside buckets as wide as the shortest spell wanted.  A run with
     another run of its bucket on both sides is too short to count, so only the first
-    and last run of each bucket are put together along the sensor's history.
+    and last run of each bucket are put together along the sensor's history.  Readings are
+    dealt by bucket before anything is grouped, as nearly all timestamps differ.
     """
+    readings = valid.where(is_number("value")).select(
+        "sensor", _bucket("timestamp", at_least_us).alias("bucket"), "timestamp", "value"
+    )
     stamps = (
-        valid.where(is_number("value"))
-        .groupBy("sensor", "timestamp")
+        spread(readings, "sensor", "bucket")
+        .groupBy("sensor", "bucket", "timestamp")
         .agg(F.min("value").alias("low"), F.max("value").alias("high"))
-        .select(
-            "sensor",
-            "timestamp",
-            _bucket("timestamp", at_least_us).alias("bucket"),
-            F.when(F.col("low") == F.col("high"), F.col("low")).alias("value"),
-        )
+        .select("sensor", "timestamp", "bucket", F.when(F.col("low") == F.col("high"), F.col("low")).alias("value"))
     )
     in_bucket = Window.partitionBy("sensor", "bucket").orderBy("timestamp")
     same = F.coalesce(F.col("value") == F.lag("value").over(in_bucket), F.lit(False))
@@ -63,7 +62,8 @@ def stuck_spells(valid: DataFrame, at_least_us: int = HOUR_US) -> DataFrame:
     history = Window.partitionBy("sensor").orderBy("started")
     goes_on = (F.col("run") == 0) & F.coalesce(F.col("value") == F.lag("value").over(history), F.lit(False))
     spells = (
-        outer.withColumn("turns", F.when(goes_on, 0).otherwise(1))
+        spread(outer, "sensor")
+        .withColumn("turns", F.when(goes_on, 0).otherwise(1))
         .withColumn("spell", F.sum("turns").over(history))
         .groupBy("sensor", "spell")
         .agg(

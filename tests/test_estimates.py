@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millstream.functions.decode import sensor_label
+from millstream.operators import series
 from millstream.operators import stats as stats_operators
 from millstream.operators.trends import level_shifts
 from millstream.plans import common, quality, stats, trends, windows
@@ -182,3 +183,9 @@ def test_sensors_that_never_change_have_no_correlation(spark):
     valid = spark.createDataFrame(rows, "machine string, sensor string, minute int, value double")
     (pair,) = stats_operators.sensor_correlation(valid.withColumn("timestamp", F.timestamp_seconds(F.col("minute") * 60))).collect()
     assert (pair["sensor_a"], pair["sensor_b"], pair["n_minutes"], pair["r"]) == ("a", "b", 3, None)
+
+
+def test_stuck_spells_deal_readings_before_they_group_them(spark, tiny):
+    plan = series.stuck_spells(common.valid(spark, tiny))._jdf.queryExecution().sparkPlan().toString()
+    first_deal = plan.rindex("REPARTITION_BY_NUM")
+    assert "HashAggregate" not in plan[first_deal:]
