@@ -136,8 +136,8 @@ def changelog_sink(path: str, keys: list[str], every: int = COMPACT_EVERY) -> Ca
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _store(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{path}/changes={batch_id % every}", batch_id)
-        if batch_id % every == 0:
-            summary = f"{path}/summary={batch_id // every % 2}"
+        if (batch_id + 1) % every == 0:
+            summary = f"{path}/summary={(batch_id + 1) // every % 2}"
             others = [slot for slot in _versions(batch.sparkSession, path).values() if slot != summary]
             # A number below 0 keeps the summary apart from the batch's own changes.
             _store(_newest(batch.sparkSession.read.parquet(*others), keys), summary, -1 - batch_id)

@@ -283,3 +283,10 @@ def test_hourly_distinct_keys_resume_from_the_checkpoint(spark, feed):
     hours = {r["hour_start"].replace(tzinfo=dt.timezone.utc): (r["n_keys"], r["n"]) for r in table}
     # Readings reach 02:09, so the watermark (02:08) has closed the first two hours.
     assert hours == {T0: (7, 60), T0 + dt.timedelta(hours=1): (7, 60)}
+
+
+def test_first_changes_are_stored_once(spark, tmp_path):
+    log = str(tmp_path / "log")
+    changelog_sink(log, ["k"])(spark.createDataFrame([(1, 2)], "k int, v int"), 0)
+    assert list_names(spark, log) == ["changes=0"]
+    assert read_changelog(spark, log, ["k"]).collect() == [(1, 2)]
