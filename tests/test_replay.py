@@ -105,3 +105,18 @@ def test_spells_and_levels_reach_across_silent_hours(spark, tmp_path):
     hours = assert_matches_sql(series.time_weighted_average(spark, tables), series.TIME_WEIGHTED_AVERAGE_SQL, tables)
     assert hours == 4
     assert assert_matches_sql(series.outlier_context(spark, tables), series.OUTLIER_CONTEXT_SQL, tables) == 8
+
+
+def test_pairs_are_found_piece_by_piece_with_little_state(spark, tmp_path, monkeypatch):
+    rows = []
+    for day in (1, 0):  # the archive isn't in order of time
+        rows.append(_record(2 * day, 1440 * day + 1439.9, float(day)))
+        _, body, *rest = _record(2 * day + 1, 1440 * day + 1440.2, float(day), units="rpm")
+        rows.append((b"speed", body.replace(b"Mass", b"Speed"), *rest))
+    tables, folder = _tables(spark, tmp_path, rows), str(tmp_path / "pairs")
+    for records in (1, 1000):  # a second run over the same records adds nothing
+        monkeypatch.setattr(streams, "PIECE_RECORDS", records)
+        pairs = streams.paired_readings(spark, tables, folder)
+        assert assert_matches_sql(pairs, streams.PAIRED_READINGS_SQL, tables) == 2
+    state = spark.read.format("statestore").option("batchId", 0).option("joinSide", "left").load(f"{folder}/checkpoint")
+    assert state.count() == 1  # the first day's reading, not those of the whole archive
