@@ -7,13 +7,14 @@ the archive, whatever batches the stream ran in.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.decode import decode_readings, sensor_label
 from millstream.functions.encode import floor_div
 from millstream.operators.aggregate import utc_day, window_column, windowed_average
-from millstream.operators.quality import earlier_high_marks
+from millstream.operators.quality import LATE_BLOCK_OFFSETS
 from millstream.plans import common
 from millstream.plans.archive import replace_days
 from millstream.session import bounded_broadcast, run_folder
@@ -52,23 +53,45 @@ FROM placed GROUP BY ws, key HAVING n_late > 0"""
 
 def label_series(envelopes: DataFrame, *keep: str) -> DataFrame:
     """``timestamp``, ``key`` (the label) and ``value`` of every record, with the columns in ``keep``."""
-    return decode_readings(envelopes, *keep).select("timestamp", sensor_label().alias("key"), "value", *keep)
+    return decode_readings(envelopes, *keep, fields=("units", "value")).select("timestamp", sensor_label().alias("key"), "value", *keep)
+
+
+def _arrived(records: DataFrame, spans: DataFrame) -> DataFrame:
+    """``records`` beside the span of offsets that each lies in."""
+    part = ["topic", "partition", "block"]
+    placed = records.withColumn("block", floor_div("offset", LATE_BLOCK_OFFSETS)).join(bounded_broadcast(spans), part)
+    return placed.where("offset >= first AND (next IS NULL OR offset < next)").drop("first", "next")
+
+
+def arrival_spans(envelopes: DataFrame, hours: int = ARRIVAL_HOURS) -> DataFrame:
+    """The offsets that arrived in each ``period`` of ``hours`` (UTC), with the period's ``watermark``.
+
+    A record arrives when the newest record up to it in its partition was stamped.  So a new
+    period can begin only at the first record stamped in it, and a few spans per block of
+    offsets stand for all records.  Bodies aren't read.
+    """
+    part, stamped = ["topic", "partition"], floor_div(F.unix_seconds("timestamp"), hours * 3600)
+    records = envelopes.select(*part, "offset", "timestamp")
+    blocks = records.groupBy(*part, floor_div("offset", LATE_BLOCK_OFFSETS).alias("block"), stamped.alias("stamped"))
+    so_far, in_block = (Window.partitionBy(*keys).orderBy("first") for keys in (part, [*part, "block"]))
+    period, following = F.max("stamped").over(so_far), F.lead("first").over(in_block)
+    firsts = blocks.agg(F.min("offset").alias("first"))
+    spans = firsts.select(*part, "block", "first", following.alias("next"), period.alias("period")).checkpoint()
+
+    earlier = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)  # a few rows a day
+    newest = _arrived(records, spans).groupBy("period").agg(F.max("timestamp").alias("newest"))
+    watermark = F.max("newest").over(earlier) - F.expr(f"INTERVAL '{DELAY}'")
+    return spans.join(newest.select("period", watermark.alias("watermark")), "period").checkpoint()
 
 
 def placed_by_arrival(envelopes: DataFrame, hours: int = ARRIVAL_HOURS) -> DataFrame:
     """Every reading once for each of its windows, with ``period`` and whether it came too ``late``.
 
-    A record arrives when the newest record up to it in its partition was stamped.  What
-    arrives in the same ``hours`` (UTC) is one batch of the stream, and what was stamped
+    What arrives in the same ``hours`` (UTC) is one batch of the stream, and what was stamped
     before the batch sets its watermark.
     """
-    marked = earlier_high_marks(label_series(envelopes, "topic", "partition", "offset"), "key", "value")
-    period = floor_div(F.unix_seconds(F.greatest("timestamp", "high_mark")), hours * 3600)
-    arrived = marked.select("timestamp", "key", "value", period.alias("period"))
-    earlier = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)  # a few rows a day
-    newest = arrived.groupBy("period").agg(F.max("timestamp").alias("newest"))
-    watermark = F.max("newest").over(earlier) - F.expr(f"INTERVAL '{DELAY}'")
-    placed = arrived.join(bounded_broadcast(newest.select("period", watermark.alias("watermark"))), "period")
+    arrived = _arrived(label_series(envelopes, "topic", "partition", "offset"), arrival_spans(envelopes, hours))
+    placed = arrived.select("timestamp", "key", "value", "period", "watermark")
     late = F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
     return placed.withColumn("window", window_column("timestamp", SIZE, SLIDE)).withColumn("late", late)
 
@@ -98,6 +121,12 @@ def closed_windows(envelopes: DataFrame) -> DataFrame:
     return windowed_average(label_series(envelopes), SIZE, SLIDE, with_count=True).where(F.col("window_end") <= newest)
 
 
+def _same_window(start: Column, key: Column, other_start: Column, other_key: Column) -> Column:
+    """Whether two tables' rows are of one window and label; joins sort by the hash, not by long labels."""
+    hashed = F.xxhash64(start, key) == F.xxhash64(other_start, other_key)
+    return hashed & (start == other_start) & key.eqNullSafe(other_key)
+
+
 def missed_rows(stored: DataFrame, windows: DataFrame) -> DataFrame:
     """The ``windows`` of which a ``stored`` table has fewer rows or none.
 
@@ -105,7 +134,7 @@ def missed_rows(stored: DataFrame, windows: DataFrame) -> DataFrame:
     are missing, the stored mean, the right one, and the number of all rows.
     """
     old = stored.select("window_start", F.col("key").alias("stored_key"), F.col("value").alias("streamed"), F.col("n").alias("n_stored"))
-    same = (windows["window_start"] == old["window_start"]) & windows["key"].eqNullSafe(old["stored_key"])
+    same = _same_window(windows["window_start"], windows["key"], old["window_start"], old["stored_key"])
     missing = windows["n"] - F.coalesce("n_stored", F.lit(0))
     return (
         windows.join(old, same, "left")
@@ -116,7 +145,8 @@ def missed_rows(stored: DataFrame, windows: DataFrame) -> DataFrame:
 
 def store_windows(windows: DataFrame, path: str) -> None:
     """Store windows with their row counts, one partition per UTC day; replaces the days it gets."""
-    replace_days(windows.select("window_start", "window_end", "key", "value", "n", utc_day("window_start").alias("day")), path)
+    rows = windows.select("window_start", "window_end", "key", "value", "n", utc_day("window_start").alias("day"))
+    replace_days(rows.hint("rebalance", "day"), path)  # else every task would open a file for every day
 
 
 def repair_windows(path: str, windows: DataFrame) -> DataFrame:
@@ -128,13 +158,15 @@ def repair_windows(path: str, windows: DataFrame) -> DataFrame:
     """
     stored = windows.sparkSession.read.schema(STORED_WINDOWS).parquet(path)
     missed = missed_rows(stored, windows).checkpoint()
-    days = bounded_broadcast(missed.select(utc_day("window_start").alias("day")).distinct())
+    day = utc_day("window_start").alias("day")
+    days = bounded_broadcast(missed.select(day).distinct())
     mended = missed.select("window_start", F.col("key").alias("mended_key"))
-    same = (stored["window_start"] == mended["window_start"]) & stored["key"].eqNullSafe(mended["mended_key"])
+    same = _same_window(stored["window_start"], stored["key"], mended["window_start"], mended["mended_key"])
     kept = stored.join(days, "day", "left_semi").join(mended, same, "left_anti")
     corrected: Column = F.col("corrected").alias("value")
-    whole = kept.drop("day").unionByName(missed.select("window_start", "window_end", "key", corrected, "n"))
-    store_windows(whole.checkpoint(), path)
+    right = missed.select("window_start", "window_end", "key", corrected, "n", day).hint("rebalance", "day")
+    # What is kept comes day by day already, and old files stay in place until the new ones are complete.
+    replace_days(kept.unionByName(right), path)
     return missed.drop("n")
 
 
@@ -145,9 +177,19 @@ def late_window_repair(spark: SparkSession, tables: str, folder: str | None = No
     """
     folder = folder or run_folder(spark, "late_window_repair")
     envelopes = common.envelopes(spark, tables)
-    in_time = placed_by_arrival(envelopes).where("NOT late").groupBy("window", "key")
-    means = _window_columns(in_time.agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n")), "value", "n")
-    closed = closed_windows(envelopes)
     newest = envelopes.select(F.max("timestamp") - F.expr(f"INTERVAL '{DELAY}'")).scalar()
-    store_windows(means.where(F.col("window_end") <= newest), folder)
-    return repair_windows(folder, closed)
+    in_time = F.when(~F.col("late"), F.struct("value"))
+    # One pass over the archive gives both what the stream kept and what is right.
+    windows = placed_by_arrival(envelopes).groupBy("window", "key").agg(
+        F.avg(in_time["value"]).alias("streamed"),
+        F.count(in_time).alias("n_streamed"),
+        F.avg("value").alias("value"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    closed = _window_columns(windows, "streamed", "n_streamed", "value", "n").where(F.col("window_end") <= newest)
+    closed = closed.persist(StorageLevel.DISK_ONLY)
+    kept = closed.where("n_streamed > 0").select("window_start", "window_end", "key", F.col("streamed").alias("value"), F.col("n_streamed").alias("n"))
+    store_windows(kept, folder)
+    missed = repair_windows(folder, closed.drop("streamed", "n_streamed"))
+    closed.unpersist()
+    return missed

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from millstream.plans import archive, common, conform, late_windows, publish, series, streams
 from millstream.schemas import ENVELOPE_SCHEMA
 from tests.conftest import assert_matches_sql
@@ -55,6 +57,23 @@ def test_late_rows_follow_the_order_of_arrival(spark, tmp_path):
     assert assert_matches_sql(repaired, late_windows.LATE_WINDOW_REPAIR_SQL, tables) == 5
 
 
+def test_late_windows_are_mended_reading_each_body_once(spark, tmp_path, monkeypatch):
+    rows = [_record(0, 300, 1.0), _record(1, 2, 1.0), _record(2, 400, 2.0), _record(3, 20, 3.0), _record(3, 20, 3.0)]
+    rows += [_record(4, 391, 5.0), _record(5, 355, 4.0), _record(7, 800, 1.0), _record(8, 392, 6.0), _record(0, 730, 1.0, partition=1)]
+    tables, bodies = _tables(spark, tmp_path, rows), spark.sparkContext.accumulator(0)
+
+    def seen(body):
+        bodies.add(1)
+        return body
+
+    records = common.envelopes(spark, tables).withColumn("value", F.udf(seen, "binary")("value"))
+    monkeypatch.setattr(common, "envelopes", lambda *_: records)
+    monkeypatch.setattr(late_windows, "LATE_BLOCK_OFFSETS", 2)  # periods reach across blocks and change within them
+    repaired = late_windows.late_window_repair(spark, tables)
+    assert bodies.value == len(rows)
+    assert assert_matches_sql(repaired, late_windows.LATE_WINDOW_REPAIR_SQL, tables) == 3
+
+
 def test_reloading_a_day_replaces_it_and_leaves_the_others(spark, tmp_path):
     rows = [_record(0, 0, 1.0), _record(1, 0, 1.0), _record(2, 5, 2.0), _record(3, 1500, 3.0)]
     tables = _tables(spark, tmp_path, rows)
