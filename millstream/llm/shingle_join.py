@@ -142,7 +142,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_groups(nodes: DataFrame) -> DataFrame:
-    """``group`` and ``node`` of the groups with two nodes or more; groups with equal members are one."""
+    """``group``, ``node`` and ``count`` (of the group's nodes) where it is two or more; groups with equal members are one."""
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches):
@@ -153,11 +153,11 @@ def shared_groups(nodes: DataFrame) -> DataFrame:
             first = np.zeros(len(starts), bool)
             first[np.unique(members, return_index=True)[1]] = True
             chosen = np.repeat(first & (sizes > 1), sizes)
-            columns = [pa.array(np.repeat(members, sizes)[chosen]), pa.array(node[chosen])]
-            yield pa.RecordBatch.from_arrays(columns, ["group", "node"])
+            columns = [np.repeat(members, sizes), node, np.repeat(sizes, sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(c[chosen]) for c in columns], ["group", "node", "count"])
 
     placed = nodes.select(F.explode("groups").alias("group"), "node").repartition("group")
-    return placed.sortWithinPartitions("group", "node").mapInArrow(kept, "group long, node long").distinct()
+    return placed.sortWithinPartitions("group", "node").mapInArrow(kept, "group long, node long, count long").distinct()
 
 
 def stacked_bitmaps(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
@@ -271,7 +271,7 @@ def candidates(rows: DataFrame, percent: int, step: str) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, shingle: int) -> DataFrame:
-    """The ``pairs`` of documents whose sets overlap by ``percent`` or more."""
+    """The distinct ``pairs`` of documents whose sets overlap by ``percent`` or more."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -293,6 +293,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, shingle: int) ->
     asked = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.select("doc_id", whole_text().alias("text")).join(asked, "doc_id", "left_semi")
     sets = texts.mapInArrow(hashed, "doc_id long, hashes binary").checkpoint()
+    pairs = pairs.distinct()
     for side in ("a", "b"):
         pairs = pairs.join(sets.toDF(side, f"hashes_{side}"), side)
     return pairs.select("a", "b", "hashes_a", "hashes_b").mapInArrow(checked, "a long, b long")
@@ -315,11 +316,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     stored = stored.join(copied, "set_key", "left").withColumn("node", F.coalesce("first_id", "doc_id"))
     nodes = stored.where("n_shingles > 0 AND doc_id = node")
     groups = shared_groups(nodes).checkpoint()
-    large = groups.groupBy("group").count().where(F.col("count") > TILE)
-    groups = groups.join(large, "group", "left").withColumn("parts", F.ceil(F.coalesce("count", F.lit(1)) / GROUP_ROWS).cast("int"))
     # A crowded group is dealt to parts, in another way for each group.
+    groups = groups.withColumn("parts", F.ceil(F.col("count") / GROUP_ROWS).cast("int"))
     dealt = F.pmod(F.xxhash64("group", "node"), "parts").cast("int")
-    groups = groups.select("node", F.col("group").alias("home"), "parts", dealt.alias("own"))
+    groups = groups.select("node", F.col("group").alias("home"), "count", "parts", dealt.alias("own"))
     links = linked = None
     for step in STEPS:
         rows = groups.withColumn("part", F.col("node"))
@@ -337,9 +337,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
         pairs = candidates(rows, percent, step).checkpoint()
         if step != "all":
             # A group in which no two members look near now has none later, either.
-            unsure = large.select("group") if step == "first" else groups.where("parts > 1").select("home")
-            groups = groups.join(pairs.select("home").union(unsure).distinct(), "home", "left_semi")
-        new = confirmed(pairs.select("a", "b").distinct(), docs, percent, shingle)
+            unsure = (F.col("parts") > 1) | (F.col("count") > TILE if step == "first" else F.lit(False))
+            groups = groups.join(pairs.select("home").union(groups.where(unsure).select("home")).distinct(), "home", "left_semi")
+        new = confirmed(pairs.select("a", "b"), docs, percent, shingle)
         links = new if links is None else linked.toDF("a", "b").union(new)
         linked = components(links)
     component = F.coalesce("component", "node").alias("component_id")

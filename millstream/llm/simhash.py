@@ -23,7 +23,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millstream.llm.tables import documents, whole_text
@@ -177,6 +177,14 @@ def near_links(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return grouped.repartition("group").sortWithinPartitions("group", "node").mapInArrow(compare, "a long, b long")
 
 
+def are_stars(links: DataFrame) -> bool:
+    """Whether every node of ``links`` has links to one smaller node only, and that one has none to a smaller one."""
+    ends = F.array(F.struct(F.col("a").alias("node"), "b"), F.struct(F.col("b").alias("node"), F.lit(None).cast("long").alias("b")))
+    nodes = links.select(F.inline(ends)).groupBy("node")
+    nodes = nodes.agg(F.min("b").alias("least"), F.max("b").alias("most"), F.count_if(F.isnull("b")).alias("larger"))
+    return nodes.where("least < most OR (least IS NOT NULL AND larger > 0)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest member) of each linked node but the smallest.
 
@@ -184,18 +192,16 @@ def components(links: DataFrame) -> DataFrame:
     smallest neighbour, first those of larger nodes, then those of smaller ones,
     until only links to components' smallest members are left.
     """
-    links, before = links.distinct().checkpoint(), None
-    while True:
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = smaller.union(least).distinct().checkpoint()
+    links = links.select("a", "b").checkpoint()
+    by_node = Window.partitionBy("a").orderBy("b")
+    while not are_stars(links):
+        least = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least"))
+        larger = links.join(least, "b", "left").select("a", F.coalesce("least", "b").alias("b"))
+        smaller = larger.select("a", "b", F.first("b").over(by_node).alias("least"), F.lag("b").over(by_node).alias("before"))
+        smaller = smaller.where("before IS NULL OR before < b")  # each link once
+        links = smaller.select(F.when(F.col("b") > F.col("least"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("least").alias("b"))
+        links = links.checkpoint()
+    return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:

@@ -107,6 +107,23 @@ def test_links_join_up_across_groups(spark, close_bits, group_rows, monkeypatch)
     assert [found.get(k, k) for k in range(len(rows))] == _brute_components(close_bits, 3)
 
 
+def test_chains_and_stars_are_joined_in_few_stages(spark):
+    """Each stage writes files for every task, however few links there are."""
+    chain, star = [(k + 1, k) for k in range(40)], [(k, 100) for k in range(101, 160)]
+    links = spark.createDataFrame([*chain, *chain, *star, (205, 203), (205, 201)], "a long, b long").repartition(4)
+    tracker, stages = spark.sparkContext.statusTracker(), []
+    for group, linked in (("all links", links), ("star", links.where("b = 100"))):
+        spark.sparkContext.setJobGroup(group, group)
+        found = sorted(map(tuple, simhash.components(linked).collect()))
+        spark.sparkContext.setJobGroup("", "")
+        expected = [(k, 0) for k in range(1, 41)] + [(k, 100) for k in range(101, 160)] + [(203, 201), (205, 201)]
+        assert found == [x for x in expected if group != "star" or x[1] == 100]
+        run = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+        stages.append(sum(tracker.getStageInfo(s) is not None and tracker.getStageInfo(s).numCompletedTasks > 0 for s in run))
+    assert stages[1] <= 8
+    assert stages[0] <= 60
+
+
 def test_one_of_each_near_duplicate_stays(docs):
     found = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(docs).collect()}
     assert found[10] == 0 and found[30] == found[40] == 20  # copies; texts without words
