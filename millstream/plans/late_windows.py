@@ -20,6 +20,7 @@ from millstream.plans.archive import replace_days
 from millstream.session import bounded_broadcast, run_folder
 
 SIZE, SLIDE, DELAY = "10 minutes", "5 minutes", "1 minute"
+SLIDE_S = 300
 ARRIVAL_HOURS = 6
 LATE_COUNTS = "window_start timestamp, window_end timestamp, key string, n long, period long"
 STORED_WINDOWS = "window_start timestamp, window_end timestamp, key string, value double, n long, day date"
@@ -68,29 +69,36 @@ def arrival_spans(envelopes: DataFrame, hours: int = ARRIVAL_HOURS) -> DataFrame
 
     A record arrives when the newest record up to it in its partition was stamped.  So a new
     period can begin only at the first record stamped in it, and a few spans per block of
-    offsets stand for all records.  Bodies aren't read.
+    offsets stand for all records.  Windows end at full slides, so watermarks are rounded down
+    to those, and the first record that reaches each slide tells when its windows close.
+    ``reached`` is the watermark that a span's own records lead to.  Bodies aren't read.
     """
     part, stamped = ["topic", "partition"], floor_div(F.unix_seconds("timestamp"), hours * 3600)
-    records = envelopes.select(*part, "offset", "timestamp")
-    blocks = records.groupBy(*part, floor_div("offset", LATE_BLOCK_OFFSETS).alias("block"), stamped.alias("stamped"))
+    slide = floor_div(F.unix_seconds(F.col("timestamp") - F.expr(f"INTERVAL '{DELAY}'")), SLIDE_S)
+    block = floor_div("offset", LATE_BLOCK_OFFSETS)
+    slides = envelopes.groupBy(*part, block.alias("block"), stamped.alias("stamped"), slide.alias("slide"))
     so_far, in_block = (Window.partitionBy(*keys).orderBy("first") for keys in (part, [*part, "block"]))
-    period, following = F.max("stamped").over(so_far), F.lead("first").over(in_block)
-    firsts = blocks.agg(F.min("offset").alias("first"))
-    spans = firsts.select(*part, "block", "first", following.alias("next"), period.alias("period")).checkpoint()
+    # Each block is reduced to its own changes of period before whole partitions are put in order.
+    changes = slides.agg(F.min("offset").alias("first")).withColumn("newest", F.max("stamped").over(in_block))
+    reached = F.timestamp_seconds(F.max("slide") * SLIDE_S).alias("reached")
+    firsts = changes.groupBy(*part, "block", "newest").agg(F.min("first").alias("first"), reached)
+    period, following = F.max("newest").over(so_far), F.lead("first").over(in_block)
+    spans = firsts.select(*part, "block", "first", following.alias("next"), period.alias("period"), "reached").checkpoint()
 
     earlier = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)  # a few rows a day
-    newest = _arrived(records, spans).groupBy("period").agg(F.max("timestamp").alias("newest"))
-    watermark = F.max("newest").over(earlier) - F.expr(f"INTERVAL '{DELAY}'")
-    return spans.join(newest.select("period", watermark.alias("watermark")), "period").checkpoint()
+    periods = spans.groupBy("period").agg(F.max("reached").alias("reached"))
+    return spans.join(periods.select("period", F.max("reached").over(earlier).alias("watermark")), "period").checkpoint()
 
 
-def placed_by_arrival(envelopes: DataFrame, hours: int = ARRIVAL_HOURS) -> DataFrame:
+def placed_by_arrival(envelopes: DataFrame, hours: int = ARRIVAL_HOURS, spans: DataFrame | None = None) -> DataFrame:
     """Every reading once for each of its windows, with ``period`` and whether it came too ``late``.
 
     What arrives in the same ``hours`` (UTC) is one batch of the stream, and what was stamped
-    before the batch sets its watermark.
+    before the batch sets its watermark.  ``spans`` are the archive's ``arrival_spans`` if
+    they are known already.
     """
-    arrived = _arrived(label_series(envelopes, "topic", "partition", "offset"), arrival_spans(envelopes, hours))
+    spans = arrival_spans(envelopes, hours) if spans is None else spans
+    arrived = _arrived(label_series(envelopes, "topic", "partition", "offset"), spans.drop("reached"))
     placed = arrived.select("timestamp", "key", "value", "period", "watermark")
     late = F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
     return placed.withColumn("window", window_column("timestamp", SIZE, SLIDE)).withColumn("late", late)
@@ -177,10 +185,11 @@ def late_window_repair(spark: SparkSession, tables: str, folder: str | None = No
     """
     folder = folder or run_folder(spark, "late_window_repair")
     envelopes = common.envelopes(spark, tables)
-    newest = envelopes.select(F.max("timestamp") - F.expr(f"INTERVAL '{DELAY}'")).scalar()
+    spans = arrival_spans(envelopes)
+    newest = spans.select(F.max("reached")).scalar()
     in_time = F.when(~F.col("late"), F.struct("value"))
     # One pass over the archive gives both what the stream kept and what is right.
-    windows = placed_by_arrival(envelopes).groupBy("window", "key").agg(
+    windows = placed_by_arrival(envelopes, spans=spans).groupBy("window", "key").agg(
         F.avg(in_time["value"]).alias("streamed"),
         F.count(in_time).alias("n_streamed"),
         F.avg("value").alias("value"),

@@ -74,6 +74,29 @@ def test_late_windows_are_mended_reading_each_body_once(spark, tmp_path, monkeyp
     assert assert_matches_sql(repaired, late_windows.LATE_WINDOW_REPAIR_SQL, tables) == 3
 
 
+def test_order_of_arrival_takes_one_pass_over_the_archive(spark, tmp_path, monkeypatch):
+    rows = [_record(0, 300, 1.0), _record(1, 2, 1.0), _record(2, 361, 2.0), _record(3, 359.5, 3.0), _record(4, 20, 3.0)]
+    # The newest record of the first period comes after the second one began, so it doesn't count for that one's watermark.
+    rows += [_record(5, 292, 5.0), _record(6, 296, 5.0), _record(7, 721, 1.0), _record(8, 350, 6.0), _record(9, 726, 6.0)]
+    rows += [_record(0, 306, 1.0, partition=1), _record(1, 301, 1.0, partition=1), _record(2, 720, 4.0, partition=1)]
+    tables, stamps = _tables(spark, tmp_path, rows), spark.sparkContext.accumulator(0)
+
+    def seen(at):
+        stamps.add(1)
+        return at
+
+    once = F.udf(seen, "long").asNondeterministic()  # so that filters don't call it again
+    stamp = F.timestamp_micros(once(F.unix_micros("timestamp")))
+    records = common.envelopes(spark, tables).withColumn("timestamp", stamp)
+    monkeypatch.setattr(common, "envelopes", lambda *_: records)
+    for size in (1, 3, 1 << 16):
+        monkeypatch.setattr(late_windows, "LATE_BLOCK_OFFSETS", size)
+        before = stamps.value
+        repaired = late_windows.late_window_repair(spark, tables)
+        assert stamps.value - before == 2 * len(rows)  # one pass for the order of arrival, one for the readings
+        assert assert_matches_sql(repaired, late_windows.LATE_WINDOW_REPAIR_SQL, tables) > 0
+
+
 def test_reloading_a_day_replaces_it_and_leaves_the_others(spark, tmp_path):
     rows = [_record(0, 0, 1.0), _record(1, 0, 1.0), _record(2, 5, 2.0), _record(3, 1500, 3.0)]
     tables = _tables(spark, tmp_path, rows)
